@@ -20,6 +20,7 @@ TOPICS = (
     "campaigns",
     "estimates",
     "streaming",
+    "learning",
 )
 
 

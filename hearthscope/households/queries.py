@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscope.households import history, links, states, weights
+from hearthscope.households import history, identities, links, states, weights
 from hearthscope.plans.market import Market
 from hearthscope.settings import DEFAULTS, Settings
 
@@ -30,6 +30,12 @@ def linked_household_clusters(spark: SparkSession, data_dir: str, settings: Sett
     return links.linked_clusters(Market.open(spark, data_dir, settings).members)
 
 
+def resolve_household_identities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A home id that lasts through renames, splits and merges, with each shared device settled in one home."""
+    market = Market.open(spark, data_dir, settings)
+    return identities.resolve_identities(market.members, market.latest_affluence, market.networks, market.snapshots)
+
+
 def fill_unknown_states(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A home state for households that lack one, voted by where their devices are seen."""
     market = Market.open(spark, data_dir, settings)
