@@ -28,7 +28,7 @@ from hearthscope.segments.rules import RuleSet
 from hearthscope.session import build_session
 from hearthscope.settings import BAND_COLUMNS, Settings
 from hearthscope.sources.layout import lay_out
-from hearthscope.sources.readers import Sources, open_sources
+from hearthscope.sources.readers import FolderSources, Sources, open_sources
 from hearthscope.sources.schemas import ALL_SOURCES
 from hearthscope.sources.stored import StoredTable
 from hearthscope.streaming.devices import CarrierAffluence, LatestAffluence, MultiSimDevices
@@ -97,7 +97,7 @@ def backfill(sources: Sources, settings: Settings, args: argparse.Namespace) ->
 
 def validate(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
     """Split household rows into accepted and quarantined ones."""
-    _show(run_validation(sources, args.output).groupBy("reason").count(), args)
+    _show(run_validation(sources, f"{args.output}/validated_households").groupBy("reason").count(), args)
 
 
 def export(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
@@ -148,6 +148,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         command.add_argument("--data", required=True, help="the root of the delivery folders or flat tables")
+        if handler is not query:
+            command.add_argument(
+                "--source",
+                action="append",
+                metavar="NAME=PATH",
+                help="a source whose period folders lie elsewhere, such as ages=s3a://feeds/{country}/age",
+            )
         command.add_argument("--output", required=handler is not query, help="the folder for stored tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print per table")
         if reads_segments:
@@ -202,13 +209,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hearthscope").setLevel(logging.INFO)
     try:
         settings = parse_settings(args)
-        args.handler(open_sources(build_session(), args.data), settings, args)
+        args.handler(_open_sources(args), settings, args)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"hearthscope: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _open_sources(args: argparse.Namespace) -> Sources:
+    spark = build_session()
+    if elsewhere := getattr(args, "source", None):
+        return FolderSources(spark, args.data, dict(entry.partition("=")[::2] for entry in elsewhere))
+    return open_sources(spark, args.data)
+
+
 def _segments_path(args: argparse.Namespace) -> str:
     return args.segments or f"{args.output}/segments"
 

@@ -28,8 +28,9 @@ def is_type(connection_type: str) -> Column:
 
 def explode_networks(telco: DataFrame, record_columns: Sequence[str]) -> DataFrame:
     """One row per network in a record's list, with its values as delivered. A null element gives a row of nulls."""
-    networks = telco.select(*record_columns, F.explode("status_quintuples").alias("network"))
-    return networks.select(*record_columns, *(f"network.{name}" for name in NETWORK_COLUMNS))
+    # Spark can't prune several fields through an explode, so they are picked before it.
+    networks = F.arrays_zip(*(f"status_quintuples.{name}" for name in NETWORK_COLUMNS))
+    return telco.select(*record_columns, F.inline(networks).alias(*NETWORK_COLUMNS))
 
 
 def flatten_connections(telco: DataFrame, record_columns: Sequence[str] = WIDE) -> DataFrame:
@@ -45,9 +46,14 @@ def named_cellular(connections: DataFrame) -> DataFrame:
     return connections.where(is_type(CELLULAR) & F.col("carrier").isNotNull())
 
 
+def network_count() -> Column:
+    """The length of a record's list. Counting one of its fields lets the scan skip the others."""
+    return F.array_size("status_quintuples.carrier_con_type")
+
+
 def connected_records(telco: DataFrame) -> DataFrame:
     """The records that give at least one connection row."""
-    return telco.where(F.array_size("status_quintuples") > 0)
+    return telco.where(network_count() > 0)
 
 
 def with_device_age(rows: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -80,8 +86,7 @@ def device_handsets(telco: DataFrame, as_of: date | None = None) -> DataFrame:
     summing over connection rows would, but without exploding the list. `dated` counts the ages that aren't null.
     """
     records = with_device_age(connected_records(telco).where(F.col("ifa").isNotNull()), as_of)
-    # Counting one field of the list lets the scan skip the others.
-    records = records.withColumn("n_networks", F.array_size("status_quintuples.carrier_con_type"))
+    records = records.withColumn("n_networks", network_count())
     values = {
         "age": F.col("device_age"),
         "dated": F.col("device_age").isNotNull().cast("long"),

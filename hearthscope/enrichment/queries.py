@@ -53,7 +53,9 @@ def device_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def household_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One targeting record per segmented household: segments, decision maker, carrier and internet provider."""
     market = Market.open(spark, data_dir, settings).keep("segments")
-    homes = profiles.household_profiles(market.segments, market.decision_makers, market.current_carriers, market.networks)
+    homes = profiles.household_profiles(
+        market.segments, market.decision_makers, market.current_carriers, market.networks
+    )
     return with_wifi(homes, market.wifi).select(
         "household_id",
         "segments",

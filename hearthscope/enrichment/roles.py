@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthscope.functions.ordering import first_by, greatest, smallest
 from hearthscope.functions.values import finite, indicator
 from hearthscope.operators.joins import lookup
-from hearthscope.operators.ranking import number_rows
+from hearthscope.operators.ranking import rank_items
 
 ESTIMATE_COLUMNS = ("data_month", "final_score", "final_affluence", "state_only")
 
@@ -51,12 +51,6 @@ def assign_roles(scored: DataFrame) -> DataFrame:
 
 def rank_in_household(scored: DataFrame) -> DataFrame:
     """Role rows with `affluence_rank` too, which numbers a household's distinct devices from the richest down."""
-    devices = scored.select("household_id", "ifa", "final_score").distinct()
-    ranked = number_rows(devices, ["household_id"], [F.desc_nulls_last("final_score"), "ifa"], "position")
-    ranks = ranked.select(
-        "household_id",
-        "ifa",
-        F.col("position").cast("int").alias("affluence_rank"),
-        indicator(F.col("position") == 1).alias("decision_maker"),
-    )
-    return lookup(scored, ranks, ["household_id", "ifa"])
+    ranked = rank_items(scored, "household_id", "ifa", "final_score", "affluence_rank")
+    rank = F.col("affluence_rank")
+    return ranked.withColumns({"affluence_rank": rank.cast("int"), "decision_maker": indicator(rank == 1)})

@@ -39,7 +39,9 @@ def carrier_volumes(connections: DataFrame) -> DataFrame:
 
 def monthly_main_carriers(connections: DataFrame) -> DataFrame:
     """Each device's busiest mobile carrier per month, ties by name. `is_current` marks its latest month."""
-    months = carrier_volumes(connections).groupBy("ifa", "data_month").agg(
+    # Once summed, a device has few rows, and one shuffle by device serves both the months and the window.
+    volumes = carrier_volumes(connections).repartition("ifa")
+    months = volumes.groupBy("ifa", "data_month").agg(
         first_by("carrier", greatest("sum_brq"), F.col("carrier")).alias("carrier"),
         F.max("sum_brq").alias("sum_brq"),
         F.count("*").alias("n_carriers"),

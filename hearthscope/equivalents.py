@@ -7,6 +7,7 @@ and share no logic with the Spark plans, so the tests can hold each against the
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -20,12 +21,17 @@ def has_equivalent(name: str) -> bool:
     return name in _statements()
 
 
-def equivalent_sql(name: str) -> str:
-    """The named statement with all that it selects from, ready to run on views of the five flat tables."""
-    parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in dict.fromkeys(_with_dependencies(name)))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+def equivalent_sql(name: str, given: Collection[str] = ()) -> str:
+    """The named statement with all that it selects from, ready to run on views of the five flat tables.
 
+    Statements named in `given` are left out, for the caller to supply as tables.
+    """
+    parts = dict.fromkeys(_with_dependencies(name, given))
+    return "WITH " + ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in parts) + f"\nSELECT * FROM {name}"
 
-def _with_dependencies(name: str) -> list[str]:
-    tables = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
-    return [part for table in dict.fromkeys(tables) if has_equivalent(table) for part in _with_dependencies(table)] + [name]
+
+def _with_dependencies(name: str, given: Collection[str]) -> Iterator[str]:
+    for table in dict.fromkeys(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])):
+        if has_equivalent(table) and table not in given:
+            yield from _with_dependencies(table, given)
+    yield name

@@ -30,6 +30,6 @@ def utc_date(instant: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def folder_period(file_path: Column, country: str, width: int) -> Column:
-    """The period that starts the folder name below `<country>/`, however deep that folder or the file lies."""
-    return F.substring(F.substring_index(file_path, f"/{country}/", -1), 1, width)
+def folder_period(file_path: Column, parent: str, width: int) -> Column:
+    """The period that starts the name of the folder below `parent`, however deep that folder or the file lies."""
+    return F.substring(F.substring_index(file_path, f"/{parent}/", -1), 1, width)

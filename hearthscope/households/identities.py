@@ -169,7 +169,7 @@ def _follow_dwellings(claims: DataFrame, snapshots: Sequence[str]) -> DataFrame:
 
 
 def _flows(claims: DataFrame) -> DataFrame:
-    """Per dwelling and `origin`, the devices that came from there and whether a household id did; null for newcomers."""
+    """Per dwelling and `origin`, the devices that came from there and whether a household id did."""
     devices = claims.where("is_resident").select("dwelling", F.lit(True).alias("is_device"), F.col("ifa").alias("id"))
     household_ids = claims.select("dwelling", F.lit(False), "household_id").distinct()
     origin = F.lag("dwelling").over(Window.partitionBy("is_device", "id").orderBy("dwelling"))

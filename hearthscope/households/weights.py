@@ -55,7 +55,8 @@ def rake(population: DataFrame, passes: int = 25) -> DataFrame:
     for _ in range(passes):
         weighted = zip(size_targets, _sum_by_size(fitted, "panel"))
         size_factors = F.lit([target / reached if reached else 0.0 for target, reached in weighted])
-        state_weight = F.aggregate(F.zip_with("panel", size_factors, lambda n, f: n * f), F.lit(0.0), lambda a, b: a + b)
+        size_weights = F.zip_with("panel", size_factors, lambda count, factor: count * factor)
+        state_weight = F.aggregate(size_weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
         fitted = states.withColumn("factor", F.col("n_households") / state_weight)
     weight = F.col("factor") * F.get(size_factors, F.col("household_size") - MIN_SIZE)
     panel = lookup(population.where("in_panel"), fitted.select("state", "factor"), "state")

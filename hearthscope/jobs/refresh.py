@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import AGES
 from hearthscope.sources.stored import StoredTable
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
 
 
 def supersede_bands(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -30,6 +31,10 @@ def refresh_segment_table(sources: Sources, output: str, age_period: str, settin
     the bands of its latest period. The changes are kept in `<output>/segment_changes/<age_period>`. Applying the same
     runs again writes nothing and returns those stored changes.
     """
+
+    def at(period: str) -> Market:
+        return Market(sources, replace(settings, age_period=period))
+
     market = Market(sources, settings)
     table = StoredTable(sources.spark, f"{output}/segments")
     changes = StoredTable(sources.spark, f"{output}/segment_changes/{age_period}")
@@ -40,12 +45,12 @@ def refresh_segment_table(sources: Sources, output: str, age_period: str, settin
         raise ValueError(f"{table.path} was built from other deliveries or settings; run the segment job instead")
     if age_period <= settings.age_period:
         raise ValueError(f"age period {age_period} is not later than the table's own, {settings.age_period}")
-    updates = {**applied, age_period: market.delivered(AGES, [age_period])}
+    updates = {**applied, age_period: as_recorded(at(age_period).provenance(AGES))}
     if updates == applied:
         return changes.read()
 
-    bands = reduce(supersede_bands, map(market.bands_in, sorted(updates)), market.bands)
-    touched = materialize(households_listing(market.households, market.bands_in(age_period)))
+    bands = reduce(supersede_bands, (at(period).bands for period in sorted(updates)), market.bands)
+    touched = materialize_as_table(households_listing(market.households, at(age_period).bands))
     households = lookup(market.households, touched, "household_id", "left_semi")
     relabelled = materialize(segment_households(households, bands, settings.rules))
     # The changes go first: they can't be worked out once the table has moved on.

@@ -15,7 +15,8 @@ from hearthscope.jobs.stages import Stage, pending, run_stages
 from hearthscope.plans.market import Market
 from hearthscope.reports.pack import REPORTS, long_form, prepare
 from hearthscope.settings import DEFAULTS, Settings
-from hearthscope.sources.readers import Sources
+from hearthscope.sources.readers import Sources, file_fingerprint
+from hearthscope.sources.schemas import AFFLUENCE, APPS, TELCO
 from hearthscope.sources.stored import StoredTable
 
 ROLE_COLUMNS = (
@@ -50,12 +51,8 @@ def run_report_job(
     spark = sources.spark
     market = Market(sources, settings, read_segments(spark, segments_path))
     parameters = {
-        "segments": StoredTable(spark, segments_path).folders() or sorted(market.segment_table.inputFiles()),
-        "root": sources.root,
-        "country": settings.country,
-        "telco_months": settings.telco_months,
-        "affluence_months": settings.affluence_months,
-        "app_months": settings.app_months,
+        "segments": file_fingerprint(market.segment_table),
+        **market.provenance(TELCO, AFFLUENCE, APPS),
         "as_of": settings.as_of.isoformat(),
         "top_k": settings.top_k,
     }

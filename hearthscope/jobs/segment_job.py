@@ -21,14 +21,10 @@ from hearthscope.sources.stored import StoredTable
 
 def segment_parameters(market: Market) -> dict:
     """Everything that a segment table depends on, including which deliveries there were."""
-    settings = market.settings
     return {
-        "root": market.sources.root,
-        "country": settings.country,
-        "snapshots": market.snapshots,
-        "age_runs": market.delivered(AGES, [settings.age_period]),
-        "band_column": settings.band_column,
-        "rules": settings.rules.to_config(),
+        **market.provenance(HOUSEHOLDS, AGES),
+        "band_column": market.settings.band_column,
+        "rules": market.settings.rules.to_config(),
     }
 
 
@@ -83,7 +79,9 @@ def segment_all_countries(
     }
     run_stages([stage for country, stage in stages.items() if country in redo or not stage.is_finished()])
     counts = [_count_segments(stage.table.read(), country, latest[country]) for country, stage in stages.items()]
-    return reduce(DataFrame.unionByName, counts or [_count_segments(empty_table(sources.spark, SEGMENT_SCHEMA), "", "")])
+    if not counts:
+        return _count_segments(empty_table(sources.spark, SEGMENT_SCHEMA), "", "")
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _count_segments(segments: DataFrame, country: str, snapshot: str) -> DataFrame:

@@ -34,7 +34,7 @@ def one_row_per_household(snapshot: DataFrame) -> DataFrame:
 
 
 def apply_snapshot(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """The household table after one month's snapshot. A late snapshot adds history but never overwrites newer values."""
+    """The table after one month's snapshot. A late snapshot adds history but never overwrites newer values."""
     snapshot = snapshot.where(F.col("household_id").isNotNull())
     merged = one_row_per_household(snapshot)
     months = snapshot.select("country", "snapshot_month")

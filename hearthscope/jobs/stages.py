@@ -28,8 +28,8 @@ class Stage:
 
     def run(self) -> None:
         """Rows, parameters and row count are published by one commit, so a half-written stage never looks finished."""
-        commit = self.table.replace(self.build(), {"parameters": self.parameters})
-        log.info("stored %d rows in %s", commit.rows_written, self.table.path)
+        commit = self.table.replace(self.build(), {"parameters": self.parameters}, count_rows=True)
+        log.info("stored %d rows in %s", commit.note["n_rows"], self.table.path)
 
 
 def as_recorded(parameters: dict) -> dict:

@@ -9,7 +9,7 @@ from hearthscope.enrichment.sims import carrier_volumes
 from hearthscope.functions.ordering import first_by, greatest
 from hearthscope.functions.periods import month_index, shift_month
 from hearthscope.functions.values import is_addressable
-from hearthscope.learning.features import category, feature_rows, household_features, number, stack
+from hearthscope.learning.features import category, feature_rows, home_features, number, stack
 from hearthscope.learning.training import Classification, Regression, StoredModel, is_held_out
 from hearthscope.operators.joins import lookup
 from hearthscope.segments.members import addressable_members, device_band_masks
@@ -53,15 +53,10 @@ def predict_affluence(segments: DataFrame, latest_affluence: DataFrame, features
         .join(latest_affluence.select("ifa", F.col("final_score").alias("label")), "ifa", "left")
         .withColumn("held_out", F.col("label").isNotNull() & is_held_out("ifa", "affluence"))
     )
-    features = materialize(features)
-    of_homes = lookup(members, household_features(segments, features), "household_id")
-    inputs = stack(
-        features,
-        of_homes.groupBy("ifa", "feature").agg(F.avg("value").alias("value")),
-        _housemate_scores(members, examples.where(~F.col("held_out"))),
-    )
+    housemates = _housemate_scores(members, examples.where(~F.col("held_out")))
+    inputs = stack(features, home_features(segments, "ifa"), housemates)
     scored = StoredModel(segments.sparkSession, output, AFFLUENCE_TASK).learn(examples, inputs, ["ifa"])
-    return scored.select("ifa", "label", "held_out", "prediction").toDF("ifa", "known_score", "held_out", "predicted_score")
+    return scored.withColumnsRenamed({"label": "known_score", "prediction": "predicted_score"})
 
 
 def _housemate_scores(members: DataFrame, scores: DataFrame) -> DataFrame:
@@ -73,7 +68,9 @@ def _housemate_scores(members: DataFrame, scores: DataFrame) -> DataFrame:
         F.sum(F.col("n_scores") - F.col("label").isNotNull().cast("long")),
     )
     devices = lookup(scored, homes, "household_id").groupBy("ifa").agg(mean.alias("mean")).dropna()
-    return feature_rows(devices, ["ifa"], number("housemate_score", F.col("mean")), number("has_housemate_score", F.lit(1)))
+    return feature_rows(
+        devices, ["ifa"], number("housemate_score", F.col("mean")), number("has_housemate_score", F.lit(1))
+    )
 
 
 def predict_churn(connections: DataFrame, members: DataFrame, month: str, output: str) -> DataFrame:
@@ -81,7 +78,7 @@ def predict_churn(connections: DataFrame, members: DataFrame, month: str, output
 
     The model learns from the changes up to `month`. The following month, if it is in yet, only grades it.
     """
-    volumes = carrier_volumes(connections.where(F.col("data_month") <= shift_month(month, 1)))
+    volumes = carrier_volumes(connections.where(F.col("data_month") <= shift_month(month, 1))).repartition("ifa")
     timeline = Window.partitionBy("ifa").orderBy(month_index("data_month"))
 
     def differs_at(offset: int):

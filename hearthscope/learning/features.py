@@ -86,15 +86,14 @@ def affluence_features(latest_affluence: DataFrame) -> DataFrame:
     )
 
 
+def home_features(segments: DataFrame, key: str) -> DataFrame:
+    """The segments, household sizes and states in the rows of each device or household."""
+    described = (category("segment", "segment"), category("size", "household_size"), category("state", known_state()))
+    return feature_rows(segments, [key], *described).distinct()
+
+
 def household_features(segments: DataFrame, device_features: DataFrame) -> DataFrame:
-    """A household's segments, size and state, and the mean features of its segmented devices as `members:<feature>`."""
-    own = feature_rows(
-        segments,
-        ["household_id"],
-        category("segment", "segment"),
-        category("size", "household_size"),
-        category("state", known_state()),
-    )
+    """A household's own features, and the mean features of its segmented devices as `members:<feature>`."""
     members = addressable_members(segments)
     counted = lookup(members, members.groupBy("household_id").count(), "household_id")
     means = (
@@ -102,4 +101,4 @@ def household_features(segments: DataFrame, device_features: DataFrame) -> DataF
         .groupBy("household_id", F.concat(F.lit("members:"), "feature").alias("feature"))
         .agg(F.sum(F.col("value") / F.col("count")).alias("value"))
     )
-    return stack(own.distinct(), means)
+    return stack(home_features(segments, "household_id"), means)

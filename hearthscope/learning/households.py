@@ -69,7 +69,9 @@ def cluster_by_usage(household_categories: DataFrame, output: str, n_clusters: i
     totals = usage.groupBy("household_id").agg(F.sum("n_rows").alias("n_app_rows"))
     shares = materialize(
         lookup(usage, totals, "household_id").select(
-            "household_id", F.col("app_l1_name").alias("feature"), (F.col("n_rows") / F.col("n_app_rows")).alias("value")
+            "household_id",
+            F.col("app_l1_name").alias("feature"),
+            (F.col("n_rows") / F.col("n_app_rows")).alias("value"),
         )
     )
     clusters = _assign_clusters(totals, shares, n_clusters, seed)

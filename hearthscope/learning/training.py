@@ -43,6 +43,7 @@ def commonest_features(features: DataFrame, min_rows: int = MIN_FEATURE_ROWS) ->
 
 def with_entries(rows: DataFrame, features: DataFrame, key: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
     """Add `entries`, each row's non-zero vocabulary features as positions and values in order."""
+    # As JSON the vocabulary reaches Spark in one call; a list would take several per feature.
     position = F.array_position(F.from_json(F.lit(json.dumps(list(vocabulary))), "array<string>"), F.col("feature"))
     known = features.select(*key, position.cast("int").alias("position"), "value").where(F.col("position") > 0)
     entries = known.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries"))

@@ -21,7 +21,7 @@ from hearthscope.sources.workspace import materialize
 
 
 def association_rules(contents: DataFrame, min_support: Fraction, min_confidence: Fraction) -> DataFrame:
-    """Rules from distinct `basket` and `item` rows: sorted `conditions`, `consequence`, support, confidence and lift."""
+    """Rules from distinct `basket` and `item` rows: sorted `conditions`, a `consequence` and their measures."""
     contents = materialize(contents)
     n_baskets = contents.select("basket").distinct().count()
     is_frequent = F.col("n_baskets") >= math.ceil(min_support * n_baskets)

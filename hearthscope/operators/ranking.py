@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthscope.operators.joins import lookup
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
+
+# A group with more rows than this is ranked in slices instead of in one task.
+LARGE_GROUP_ROWS = 50_000
 
 
 def top_k(rows: DataFrame, groups: Sequence[str], measure: Column | str, key: str, k: int | None) -> DataFrame:
@@ -58,6 +61,24 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return running_total(rows, groups, order, F.lit(1), name)
 
 
+def rank_items(
+    rows: DataFrame, group: str, item: str, measure: str, name: str, large_group_rows: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """Number each group's distinct items from 1: by measure descending, null last, then by item.
+
+    An item may have several rows, all with the same measure. Group sizes are checked first: ordinary groups take one
+    window, and only large ones pay for slicing. `rows` is read more than once.
+    """
+    order = [F.desc_nulls_last(measure), F.col(item)]
+    in_one_task = F.dense_rank().over(Window.partitionBy(group).orderBy(*order)).cast("long")
+    large = materialize_as_table(rows.groupBy(group).count().where(F.col("count") > large_group_rows).select(group))
+    if large.isEmpty():
+        return rows.withColumn(name, in_one_task)
+    ordinary, oversized = (lookup(rows, large, group, how) for how in ("left_anti", "left_semi"))
+    ranks = number_rows(oversized.select(group, item, measure).distinct(), [group], order, name).drop(measure)
+    return ordinary.withColumn(name, in_one_task).unionByName(lookup(oversized, ranks, [group, item]))
+
+
 def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater, non-null measure. Ties are counted first, as they may be many."""
     levels = rows.groupBy(measure).agg(F.count("*").alias("_ties"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.operators.joins import lookup
-from hearthscope.operators.ranking import number_rows
+from hearthscope.operators.ranking import rank_items
 from hearthscope.sources.workspace import materialize
 
 
@@ -28,14 +28,13 @@ def similar_sets(contents: DataFrame, threshold: Fraction) -> DataFrame:
 
     frequencies = contents.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     sizes = contents.groupBy("set").agg(F.count("*").alias("size"))
-    shared = lookup(lookup(contents, frequencies, "item"), sizes, "set")
-    shared = number_rows(shared, ["set"], [F.desc("frequency"), "item"], "remaining")
-    shared = materialize(shared.select("item", "set", "size", "remaining"))
+    shared = materialize(lookup(lookup(contents, frequencies, "item"), sizes, "set"))
+    ranked = rank_items(shared, "set", "item", "frequency", "remaining").select("item", "set", "size", "remaining")
 
     # At best the larger set's partner is just what remains of it, and the smaller set's partner is no larger than it.
     size, remaining = F.col("size"), F.col("remaining")
-    large = shared.where(reaches_threshold(remaining, size, remaining)).toDF("item", "large", "n_large", "large_rest")
-    small = shared.where(reaches_threshold(remaining, size, size)).toDF("item", "small", "n_small", "small_rest")
+    large = ranked.where(reaches_threshold(remaining, size, remaining)).toDF("item", "large", "n_large", "large_rest")
+    small = ranked.where(reaches_threshold(remaining, size, size)).toDF("item", "small", "n_small", "small_rest")
     n_small, n_large = F.col("n_small"), F.col("n_large")
     pair = ["small", "large", "n_small", "n_large"]
     candidates = (

@@ -16,7 +16,7 @@ from hearthscope.reports.cohorts import BY_ROLE, BY_SEGMENT, cohort_devices
 from hearthscope.segments.assignment import segment_households
 from hearthscope.segments.members import eligible_households, explode_members, valid_bands
 from hearthscope.settings import DEFAULTS, Settings
-from hearthscope.sources.readers import Periods, Sources, open_sources
+from hearthscope.sources.readers import Sources, open_sources
 from hearthscope.sources.schemas import AFFLUENCE, AGES, APPS, HOUSEHOLDS, TELCO, Source
 from hearthscope.sources.workspace import materialize
 
@@ -53,29 +53,43 @@ class Market:
         sources = ("households", "bands", "telco", "affluence", "apps")
         run_together(self.sources.spark, [partial(getattr, self, name) for name in sources])
 
-    def delivered(self, source: Source, periods: Periods = None) -> list[str]:
-        """The periods for which this country has deliveries of a source, in order."""
-        return [delivery.period for delivery in self.sources.deliveries(source, self.settings.country, periods)]
+    def read(self, source: Source) -> DataFrame:
+        return self.sources.read(source, self.settings.country, self.settings.periods_of(source))
+
+    def provenance(self, *sources: Source) -> dict:
+        """What is read from some sources and what state it is in, for a stage to record."""
+        country, periods_of = self.settings.country, self.settings.periods_of
+        return {
+            source.name: {
+                "location": self.sources.location(source),
+                "country": country,
+                "periods": periods_of(source),
+                "fingerprint": self.sources.fingerprint(source, country, periods_of(source)),
+            }
+            for source in sources
+        }
 
     @cached_property
     def snapshots(self) -> list[str]:
-        return self.delivered(HOUSEHOLDS, self.settings.snapshots)
+        """The months of the household snapshots in use, in order."""
+        deliveries = self.sources.deliveries(HOUSEHOLDS, self.settings.country, self.settings.periods_of(HOUSEHOLDS))
+        return [delivery.period for delivery in deliveries]
 
     @cached_property
     def households(self) -> DataFrame:
-        return self.sources.read(HOUSEHOLDS, self.settings.country, self.settings.snapshots)
+        return self.read(HOUSEHOLDS)
 
     @cached_property
     def telco(self) -> DataFrame:
-        return self.sources.read(TELCO, self.settings.country, self.settings.telco_months)
+        return self.read(TELCO)
 
     @cached_property
     def affluence(self) -> DataFrame:
-        return self.sources.read(AFFLUENCE, self.settings.country, self.settings.affluence_months)
+        return self.read(AFFLUENCE)
 
     @cached_property
     def apps(self) -> DataFrame:
-        return self.sources.read(APPS, self.settings.country, self.settings.app_months)
+        return self.read(APPS)
 
     @cached_property
     def members(self) -> DataFrame:
@@ -86,10 +100,7 @@ class Market:
     @cached_property
     def bands(self) -> DataFrame:
         """The valid age rows of the age period."""
-        return self.bands_in(self.settings.age_period)
-
-    def bands_in(self, period: str) -> DataFrame:
-        return valid_bands(self.sources.read(AGES, self.settings.country, [period]), self.settings.band_column)
+        return valid_bands(self.read(AGES), self.settings.band_column)
 
     @cached_property
     def segment_table(self) -> DataFrame:

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.functions.values import is_addressable, is_blank, is_empty_list, row_digest
 from hearthscope.operators.joins import lookup
-from hearthscope.plans.parallel import run_together
 from hearthscope.segments.rules import MAX_SIZE, MIN_SIZE
 from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import HOUSEHOLDS
 from hearthscope.sources.stored import StoredTable
-from hearthscope.sources.workspace import materialize
 
 LISTING_KEY = ["country", "snapshot_month", "household_id"]
 
@@ -40,17 +36,12 @@ def with_rejection_reason(households: DataFrame) -> DataFrame:
     return lookup(households, conflicts, LISTING_KEY, "left").select(*households.columns, reason.alias("reason"))
 
 
-def run_validation(sources: Sources, output: str) -> DataFrame:
-    """Store sound rows in `<output>/accepted` and faulty ones, whole, in `<output>/quarantine`; return the latter."""
-    checked = materialize(with_rejection_reason(sources.read(HOUSEHOLDS)))
-    accepted = StoredTable(sources.spark, f"{output}/accepted", partition_by=["country", "snapshot_month"])
-    quarantine = StoredTable(sources.spark, f"{output}/quarantine")
-    is_sound = F.col("reason").isNull()
-    run_together(
-        sources.spark,
-        [
-            partial(accepted.replace, checked.where(is_sound).drop("reason")),
-            partial(quarantine.replace, checked.where(~is_sound)),
-        ],
-    )
-    return quarantine.read()
+def run_validation(sources: Sources, path: str) -> DataFrame:
+    """Store all household rows at `path`, in an `accepted` and a `quarantine` folder, and return the quarantined ones.
+
+    One pass writes both folders and one commit publishes them, so together they are always exactly the input.
+    """
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    table = StoredTable(sources.spark, path, partition_by=["verdict", "country", "snapshot_month"])
+    table.replace(with_rejection_reason(sources.read(HOUSEHOLDS)).withColumn("verdict", verdict))
+    return table.read().where(F.col("verdict") == "quarantine").drop("verdict")

@@ -12,13 +12,13 @@ from hearthscope.reports.cohorts import BY_ROLE, BY_SEGMENT, distinct_devices, d
 
 def eligible_household_count(members: DataFrame) -> DataFrame:
     """One row: the households that could be segmented, having an eligible size and a member."""
-    return members.agg(F.count_distinct("household_id").alias("n_eligible_households"))
+    return members.agg(distinct_households())
 
 
 def segment_totals(members: DataFrame, segments: DataFrame) -> DataFrame:
     """One row: the eligible households, and the segment table's rows, households and devices."""
     table = segments.agg(F.count("*").alias("n_rows"), distinct_households(), distinct_devices())
-    both = eligible_household_count(members).unionByName(table, allowMissingColumns=True)
+    both = eligible_household_count(members).toDF("n_eligible_households").unionByName(table, allowMissingColumns=True)
     return both.agg(*(F.max(name).alias(name) for name in both.columns))
 
 

@@ -48,7 +48,7 @@ FAULTS = {
     "requests_by_connection_type": "repeated_rows,non_finite_numbers",
 }
 
-_NEW_MEASURES = ("avg_size_by_household", "n_households_two_plus", "avg_age_by_record", "wifi_by_record", "cel_by_record")
+_NEW_MEASURES = "avg_size_by_household n_households_two_plus avg_age_by_record wifi_by_record cel_by_record".split()
 _HANDSET_MIXES = ("device_category_mix", "device_vendor_mix", "platform_mix")
 _RELATIVE_TOLERANCE = 1e-12
 
@@ -87,7 +87,9 @@ def _legacy_market(rebuilt: Market) -> Market:
     legacy.networks = device_networks(explode_networks(rebuilt.telco, NARROW))
     delivered = rebuilt.affluence.withColumn("delivered_score", F.col("final_score"))
     legacy.latest_affluence = latest_affluence(delivered, carry=["delivered_score"])
-    return legacy.keep("segments").keep("scored_members", "segment_devices").keep("roles").keep("role_devices")
+    legacy.keep("segments").keep("scored_members", "segment_devices")
+    legacy.roles = rank_rows(legacy.scored_members)
+    return legacy.keep("roles").keep("role_devices")
 
 
 def _legacy_top_states(legacy: Market) -> DataFrame:

@@ -12,6 +12,11 @@ from hearthscope.reports import apps, handsets, households, legacy, networks
 from hearthscope.settings import DEFAULTS, Settings
 
 
+def eligible_household_count(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many households could be segmented; this needs no ages."""
+    return households.eligible_household_count(Market.open(spark, data_dir, settings).members)
+
+
 def segment_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many households are eligible, and how large the segment table is."""
     market = Market.open(spark, data_dir, settings)

@@ -38,6 +38,11 @@ def segment_households(
     return reduce(DataFrame.unionByName, (rows.select(*within, *SEGMENT_SCHEMA.names) for rows in labelled))
 
 
+def single_segment(households: DataFrame, bands: DataFrame, name: str, rules: RuleSet = LIFE_STAGES) -> DataFrame:
+    """One segment's rows of the segment table, without applying the rules that have no bearing on it."""
+    return segment_households(households, bands, rules.deciding(name)).where(F.col("segment") == name)
+
+
 def _label_households(listings: DataFrame, masks: DataFrame, rules: list[Rule], keys: list[str]) -> DataFrame:
     first_match = F.coalesce(*(F.when(_matches(rule), position) for position, rule in enumerate(rules)))
     labels = (

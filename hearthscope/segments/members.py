@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthscope.functions.values import is_addressable
 from hearthscope.segments.rules import AGE_BANDS, MAX_SIZE, MIN_SIZE
+from hearthscope.sources.schemas import SchemaError
 
 
 def eligible_households(households: DataFrame, min_size: int = MIN_SIZE, max_size: int = MAX_SIZE) -> DataFrame:
@@ -28,6 +29,8 @@ def addressable_members(members: DataFrame) -> DataFrame:
 
 def valid_bands(ages: DataFrame, band_column: str = "prediction") -> DataFrame:
     """Age rows with a device and a correctly spelt band, as `ifa`, `age_band` and `run_date`."""
+    if band_column not in ages.columns:
+        raise SchemaError(f"the age rows have no column {band_column}")
     usable = ages.where(F.col("ifa").isNotNull() & F.col(band_column).isin(*AGE_BANDS))
     return usable.select("ifa", F.col(band_column).alias("age_band"), "run_date")
 

@@ -1,4 +1,4 @@
-"""Questions about the segment rules themselves, answered from the raw sources in `data_dir`."""
+"""Each segment's members, and questions about the rules themselves, from the raw sources in `data_dir`."""
 
 from __future__ import annotations
 
@@ -6,11 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthscope.plans.market import Market
 from hearthscope.segments import analysis
-from hearthscope.segments.assignment import assignment_changes, segment_households
+from hearthscope.segments.assignment import assignment_changes, segment_households, single_segment
 from hearthscope.segments.rules import WIDER_LIFE_STAGES, RuleSet
 from hearthscope.settings import DEFAULTS, Settings
 
 
+def extended_family(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All members of households of six to nine with someone aged 35 or more."""
+    return _members_of("extended_family", Market.open(spark, data_dir, settings))
+
+
+def nuclear_family(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All members of households of three or more with someone aged 35 to 49, unless they are an extended family."""
+    return _members_of("nuclear_family", Market.open(spark, data_dir, settings))
+
+
+def starting_family(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All members of households of three or more with someone aged 25 to 34, unless they are an older family."""
+    return _members_of("starting_family", Market.open(spark, data_dir, settings))
+
+
+def empty_nesters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """People aged 50 or more who live alone or with one other."""
+    return _members_of("empty_nesters", Market.open(spark, data_dir, settings))
+
+
+def housemates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """People aged 18 to 24 in households of three to five, which may be families as well."""
+    return _members_of("housemates", Market.open(spark, data_dir, settings))
+
+
+def couples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """People aged 18 to 34 in households of two."""
+    return _members_of("couples", Market.open(spark, data_dir, settings))
+
+
+def singles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """People aged 18 to 24 who live alone."""
+    return _members_of("singles", Market.open(spark, data_dir, settings))
+
+
 def compare_segment_rules(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, trial: RuleSet = WIDER_LIFE_STAGES
 ) -> DataFrame:
@@ -34,3 +69,8 @@ def segment_migration(spark: SparkSession, data_dir: str, settings: Settings = D
     """How many households move between segments from each snapshot to the next."""
     market = Market.open(spark, data_dir, settings)
     return analysis.segment_migration(market.households, market.bands, market.snapshots, settings.rules)
+
+
+def _members_of(segment: str, market: Market) -> DataFrame:
+    rows = single_segment(market.households, market.bands, segment, market.settings.rules)
+    return rows.select("household_id", "ifa").distinct()

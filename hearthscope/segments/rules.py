@@ -84,6 +84,14 @@ class RuleSet:
             raise RuleError(f"there is no rule {name!r}")
         return RuleSet(tuple(replace(rule, **changes) if rule.name == name else rule for rule in self.rules))
 
+    def deciding(self, name: str) -> RuleSet:
+        """The rules that decide one segment: its own, and those that outrank it."""
+        if name not in self.names:
+            raise RuleError(f"there is no rule {name!r}")
+        own = next(rule for rule in self.rules if rule.name == name)
+        stronger = self.household_rules[: self.household_rules.index(own)] if own.scope == HOUSEHOLD else []
+        return RuleSet((*stronger, own))
+
     @property
     def names(self) -> list[str]:
         return sorted(rule.name for rule in self.rules)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from hearthscope.segments.rules import LIFE_STAGES, RuleSet
+from hearthscope.sources.schemas import AFFLUENCE, AGES, APPS, HOUSEHOLDS, TELCO, Source
 
 BAND_COLUMNS = ("prediction", "label")
 
@@ -44,13 +45,20 @@ class Settings:
             raise ValueError(f"band_column must be one of {BAND_COLUMNS}, not {self.band_column!r}")
         if self.top_k is not None and self.top_k < 1:
             raise ValueError(f"top_k must be positive or None, not {self.top_k}")
-        for month in (*(self.snapshots or ()), *self.telco_months, *self.affluence_months, *self.app_months):
-            if not re.fullmatch("[0-9]{4}(0[1-9]|1[0-2])", month):
-                raise ValueError(f"months are written yyyyMM, not {month!r}")
+        for source in (HOUSEHOLDS, TELCO, AFFLUENCE, APPS):
+            for month in self.periods_of(source) or ():
+                if not re.fullmatch("[0-9]{4}(0[1-9]|1[0-2])", month):
+                    raise ValueError(f"months are written yyyyMM, not {month!r}")
 
-    @property
-    def snapshots(self) -> tuple[str, ...] | None:
-        return None if self.snapshot is None else (self.snapshot,)
+    def periods_of(self, source: Source) -> tuple[str, ...] | None:
+        """The prefixes of the periods to read from a source, or None for all."""
+        return {
+            HOUSEHOLDS.name: None if self.snapshot is None else (self.snapshot,),
+            AGES.name: (self.age_period,),
+            TELCO.name: self.telco_months,
+            AFFLUENCE.name: self.affluence_months,
+            APPS.name: self.app_months,
+        }[source.name]
 
 
 DEFAULTS = Settings()

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscope.plans.parallel import run_together
+from hearthscope.settings import Settings
 from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.readers import FolderSources, open_sources
 from hearthscope.sources.schemas import Source
@@ -29,11 +30,21 @@ def lay_out(rows: DataFrame, source: Source, root: str, suffix: str = "") -> Non
             files.move(f"{incoming}/{country_folder}/{period_folder}", target)
 
 
-def delivery_folders(spark: SparkSession, data_dir: str, *wanted: Source, suffix: str = "") -> FolderSources:
-    """The wanted sources as delivery folders: those in `data_dir`, or its flat tables laid out in the workspace."""
+def delivery_folders(
+    spark: SparkSession, data_dir: str, *wanted: Source, only: Settings | None = None, suffix: str = ""
+) -> FolderSources:
+    """The wanted sources as delivery folders: those in `data_dir`, or its flat tables laid out in the workspace.
+
+    With `only`, just the country and periods of those settings are laid out.
+    """
     sources = open_sources(spark, data_dir)
     if isinstance(sources, FolderSources):
         return sources
     root = new_run_folder(spark, "deliveries")
-    run_together(spark, [partial(lay_out, sources.read(source), source, root, suffix) for source in wanted])
+
+    def unpack(source: Source) -> None:
+        rows = sources.read(source) if only is None else sources.read(source, only.country, only.periods_of(source))
+        lay_out(rows, source, root, suffix)
+
+    run_together(spark, [partial(unpack, source) for source in wanted])
     return FolderSources(spark, root, missing_is_empty=True)

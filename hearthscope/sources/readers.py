@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import operator
+import posixpath
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hearthscope.functions.periods import folder_period
+from hearthscope.plans.parallel import run_together
 from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.schemas import ALL_SOURCES, Source, check_schema, empty_table
 
 Periods = Sequence[str] | None
 
+# Valid both as a glob and as a regular expression, like the pattern of a period.
+COUNTRY_PATTERN = "[A-Z][A-Z]"
+
 
 class Delivery(NamedTuple):
     country: str
@@ -28,7 +35,7 @@ class Delivery(NamedTuple):
 
 
 class Sources(ABC):
-    """The raw sources below one root, on any Hadoop-compatible file system.
+    """The raw sources, on any Hadoop-compatible file system.
 
     `periods` are prefixes, so `2021-09` picks every run of that month. None stands for all countries or periods.
     Rows always come with `country` and the source's period column.
@@ -38,6 +45,10 @@ class Sources(ABC):
         self.spark = spark
         self.root = str(root).rstrip("/")
 
+    @abstractmethod
+    def location(self, source: Source) -> str:
+        """Where a source lies."""
+
     @abstractmethod
     def read(self, source: Source, country: str | None = None, periods: Periods = None) -> DataFrame:
         """The chosen deliveries, after a check against the declared schema."""
@@ -46,10 +57,18 @@ class Sources(ABC):
     def deliveries(self, source: Source, country: str | None = None, periods: Periods = None) -> list[Delivery]:
         """The chosen deliveries that exist, by country and then period."""
 
+    @abstractmethod
+    def fingerprint(self, source: Source, country: str, periods: Periods) -> str:
+        """Text that changes when the chosen deliveries gain rows, as they do when a late file arrives."""
+
     @abstractmethod
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
         """All present and future files of a source as a stream with its declared schema."""
 
+    def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
+        # By default Spark skips a file written over a week before the newest one, as a late delivery may well be.
+        return self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
 
 class TableSources(Sources):
     """One Parquet table per source, `<root>/<source>.parquet`, with country and period as columns."""
@@ -57,7 +76,10 @@ class TableSources(Sources):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._tables: dict[str, DataFrame] = {}
-        self._deliveries: dict[str, list[Delivery]] = {}
+        self._counts: dict[str, dict[Delivery, int]] = {}
+
+    def location(self, source: Source) -> str:
+        return f"{self.root}/{source.name}.parquet"
 
     def read(self, source: Source, country: str | None = None, periods: Periods = None) -> DataFrame:
         rows = self._table(source)
@@ -68,97 +90,130 @@ class TableSources(Sources):
         return rows
 
     def deliveries(self, source: Source, country: str | None = None, periods: Periods = None) -> list[Delivery]:
-        if source.name not in self._deliveries:
-            found = self._table(source).select("country", source.period).distinct()
-            self._deliveries[source.name] = sorted(Delivery(*row) for row in found.collect())
-        return [delivery for delivery in self._deliveries[source.name] if delivery.is_chosen(country, periods)]
+        return sorted(delivery for delivery in self._row_counts(source) if delivery.is_chosen(country, periods))
+
+    def fingerprint(self, source: Source, country: str, periods: Periods) -> str:
+        counts = self._row_counts(source)
+        return " ".join(f"{found.period}:{counts[found]}" for found in self.deliveries(source, country, periods))
 
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
-        self._table(source)
-        reader = self.spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch)
+        absent = set(source.schema.names) - set(self._table(source).columns)
         # As a glob, the path may name a single file as well as a folder of files.
-        return reader.parquet(f"{self.root}/{{{source.name}.parquet}}")
+        glob = f"{self.root}/{{{source.name}.parquet}}"
+        return self._stream_reader(files_per_batch).schema(source.schema).parquet(glob).drop(*absent)
 
     def _table(self, source: Source) -> DataFrame:
         if source.name not in self._tables:
-            path = f"{self.root}/{source.name}.parquet"
-            table = self.spark.read.parquet(path)
-            check_schema(table.schema, source.schema, path, source.optional)
+            table = self.spark.read.parquet(self.location(source))
+            check_schema(table.schema, source.schema, self.location(source), source.optional)
             self._tables[source.name] = table
         return self._tables[source.name]
 
+    def _row_counts(self, source: Source) -> dict[Delivery, int]:
+        if source.name not in self._counts:
+            counts = self._table(source).groupBy("country", source.period).count().collect()
+            self._counts[source.name] = {Delivery(country, period): count for country, period, count in counts}
+        return self._counts[source.name]
+
 
 class FolderSources(Sources):
     """Deliveries as `<root>/<source>/<country>/<period><any suffix>/`; only the folder names say which is which.
 
+    `locations` gives, by source name, other places for the period folders, such as `s3a://feeds/{country}/age`.
     Asking for a period that has no folder is an error, unless `missing_is_empty` says that it has no rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, missing_is_empty: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        locations: Mapping[str, str] | None = None,
+        missing_is_empty: bool = False,
+    ) -> None:
         super().__init__(spark, root)
         self.missing_is_empty = missing_is_empty
-        self._files = FileSystem(spark, self.root)
+        self._locations = {source.name: f"{self.root}/{source.name}/{{country}}" for source in ALL_SOURCES}
+        for name, location in (locations or {}).items():
+            if name not in self._locations or f"{location}/".count("/{country}/") != 1:
+                raise ValueError(f"{name}={location} must name a source and have one folder called {{country}}")
+            self._locations[name] = location.rstrip("/")
         self._columns: dict[str, list[str]] = {}
 
+    def location(self, source: Source) -> str:
+        return self._locations[source.name]
+
     def read(self, source: Source, country: str | None = None, periods: Periods = None) -> DataFrame:
         folders = self._folders(source, country, periods)
         for prefix in ("",) if periods is None else periods:
             if not (self.missing_is_empty or any(found.period.startswith(prefix) for found in folders.values())):
-                raise FileNotFoundError(f"no folder matches {self.root}/{source.name}/{country or '*'}/{prefix}*")
+                raise FileNotFoundError(f"no folder matches {self._country_folder(source, country or '*')}/{prefix}*")
         if not folders:
             return empty_table(self.spark, source.schema)
-        # An optional column that no folder has is left out, so that a job which needs it fails instead of seeing nulls.
-        present = {name for folder in folders for name in self._checked_columns(source, folder)}
+        absent = self._absent_columns(source, folders)
         scans = [
             self._scan(source, code, [folder for folder, found in folders.items() if found.country == code])
             for code in sorted({found.country for found in folders.values()})
         ]
-        return reduce(DataFrame.unionByName, scans).drop(*set(source.file_schema.names) - present)
+        return reduce(DataFrame.unionByName, scans).drop(*absent)
 
     def deliveries(self, source: Source, country: str | None = None, periods: Periods = None) -> list[Delivery]:
         return sorted(set(self._folders(source, country, periods).values()))
 
+    def fingerprint(self, source: Source, country: str, periods: Periods) -> str:
+        return file_fingerprint(self.read(source, country, periods))
+
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
-        for folder in self._folders(source, None, None):
-            self._checked_columns(source, folder)
-        period = _period_pattern(source)
-        reader = self.spark.readStream.schema(source.file_schema)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        files = reader.parquet(f"{self.root}/{source.name}/[A-Z][A-Z]/{period}*")
-        delivery = f".*/([A-Z][A-Z])/({period})[^/]*/"
+        folders = self._folders(source, None, None)
+        absent = self._absent_columns(source, folders) if folders else ()
+        reader = self._stream_reader(files_per_batch).schema(source.file_schema).option("recursiveFileLookup", True)
+        files = reader.parquet(f"{self._country_folder(source, COUNTRY_PATTERN)}/{source.period_pattern}*")
+        below_country = re.escape(self.location(source).partition("{country}")[2])
+        delivery = f".*/({COUNTRY_PATTERN}){below_country}/({source.period_pattern})[^/]*/"
         return files.select(
             "*",
             F.regexp_extract("_metadata.file_path", delivery, 1).alias("country"),
             F.regexp_extract("_metadata.file_path", delivery, 2).alias(source.period),
-        )
+        ).drop(*absent)
+
+    def _country_folder(self, source: Source, country: str) -> str:
+        return self.location(source).replace("{country}", country)
 
     def _folders(self, source: Source, country: str | None, periods: Periods) -> dict[str, Delivery]:
-        base = f"{self.root}/{source.name}"
-        countries = [name for name in self._files.names(base) if re.fullmatch(country or "[A-Z][A-Z]", name)]
+        base = self.location(source).partition("/{country}")[0]
+        files = FileSystem(self.spark, base)
         found = {
-            f"{base}/{code}/{name}": Delivery(code, period[0])
-            for code in countries
-            for name in self._files.names(f"{base}/{code}")
-            if (period := re.match(_period_pattern(source), name))
+            f"{self._country_folder(source, code)}/{name}": Delivery(code, period[0])
+            for code in files.names(base)
+            if re.fullmatch(country or COUNTRY_PATTERN, code)
+            for name in files.names(self._country_folder(source, code))
+            if (period := re.match(source.period_pattern, name))
         }
         return {folder: delivery for folder, delivery in found.items() if delivery.is_chosen(country, periods)}
 
-    def _checked_columns(self, source: Source, folder: str) -> list[str]:
-        if folder not in self._columns:
-            found = self.spark.read.option("recursiveFileLookup", True).parquet(folder).schema
-            check_schema(found, source.file_schema, folder, source.optional)
-            self._columns[folder] = found.names
-        return self._columns[folder]
+    def _absent_columns(self, source: Source, folders: Collection[str]) -> set[str]:
+        """Check each folder's schema, and return the optional columns that none of them has.
+
+        Those are left out, so that a job which needs one fails instead of seeing nulls.
+        """
+        unchecked = [folder for folder in folders if folder not in self._columns]
+        run_together(self.spark, [partial(self._check_folder, source, folder) for folder in unchecked])
+        return set(source.file_schema.names).difference(*(self._columns[folder] for folder in folders))
+
+    def _check_folder(self, source: Source, folder: str) -> None:
+        found = self.spark.read.option("recursiveFileLookup", True).parquet(folder).schema
+        check_schema(found, source.file_schema, folder, source.optional)
+        self._columns[folder] = found.names
 
     def _scan(self, source: Source, country: str, folders: list[str]) -> DataFrame:
         files = self.spark.read.schema(source.file_schema).option("recursiveFileLookup", True).parquet(*folders)
-        period = folder_period(F.col("_metadata.file_path"), country, len(source.period_format))
+        parent = posixpath.basename(self._country_folder(source, country))
+        period = folder_period(F.col("_metadata.file_path"), parent, len(source.period_format))
         return files.select("*", F.lit(country).alias("country"), period.alias(source.period))
 
 
-def _period_pattern(source: Source) -> str:
-    """A pattern for the source's periods that is valid both as a glob and as a regular expression."""
-    return re.sub("[yMd]", "[0-9]", source.period_format)
+def file_fingerprint(rows: DataFrame) -> str:
+    """A digest of the paths of all files behind a DataFrame."""
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
 
 
 def open_sources(spark: SparkSession, root: str) -> Sources:

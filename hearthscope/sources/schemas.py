@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -39,7 +40,7 @@ class Source:
         period: The column that names the delivery.
         period_format: How a period is written.
         file_schema: The columns inside a delivery's files.
-        optional: Columns and nested fields that the segment and report jobs can do without.
+        optional: Columns and nested fields that only some jobs or settings need.
     """
 
     name: str
@@ -53,6 +54,11 @@ class Source:
         """The file columns followed by the country and the period."""
         return StructType([*self.file_schema, StructField("country", TEXT), StructField(self.period, TEXT)])
 
+    @property
+    def period_pattern(self) -> str:
+        """What a period looks like, both as a glob and as a regular expression."""
+        return re.sub("[yMd]", "[0-9]", self.period_format)
+
     @property
     def content_columns(self) -> list[str]:
         """The columns in which a resent row equals its first delivery."""
@@ -71,7 +77,7 @@ AGES = Source(
     "run_date",
     "yyyy-MM-dd",
     _record(ifa=TEXT, prediction=TEXT, label=TEXT, loaded_at=TimestampType()),
-    optional=("label", "loaded_at"),
+    optional=("prediction", "label", "loaded_at"),
 )
 
 TELCO = Source(

@@ -12,8 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthscope.sources.filesystem import FileSystem
@@ -27,10 +26,8 @@ VERSION = "version"
 class Commit:
     """One state of a table. `note` is the writer's own record, such as its parameters or progress."""
 
-    number: int
     folders: list[str]
     schema: dict
-    rows_written: int
     note: dict
 
 
@@ -73,26 +70,26 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._read_versions().drop(VERSION)
 
-    def replace(self, rows: DataFrame, note: dict | None = None) -> Commit:
-        """Make `rows` the whole table."""
-        return self._publish(rows, note, lambda version: [version])
+    def replace(self, rows: DataFrame, note: dict | None = None, count_rows: bool = False) -> Commit:
+        """Make `rows` the whole table. With `count_rows`, the note gets the written files' row count as `n_rows`."""
+        folders = [self._write(rows)]
+        if count_rows:
+            note = {**(note or {}), "n_rows": self._scan(folders, rows.schema).count()}
+        return self._commit(folders, rows.schema, note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> Commit:
         """Add `rows` without touching the stored files."""
-        return self._publish(rows, note, lambda version: [*self._current_folders(), version])
+        return self._commit([*self._current_folders(), self._write(rows)], rows.schema, note)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[Sequence[str]], note: dict | None = None) -> Commit:
-        """Make `rows` the content of the partitions with these values, and leave the files of all others as they are."""
+        """Make `rows` the content of the partitions with these values, and leave all others' files as they are."""
         names = sorted({"/".join(map("{}={}".format, self.partition_by, partition)) for partition in values})
         kept = [folder for folder in self._current_folders() if folder.partition("/")[2] not in names]
         if any("/" not in folder for folder in kept):
             raise ValueError(f"{self.path} was written as a whole, so its partitions can't be replaced singly")
-
-        def folders(version: str) -> list[str]:
-            fresh = (f"{version}/{name}" for name in names)
-            return kept + [folder for folder in fresh if self._files.exists(f"{self._data}/{folder}")]
-
-        return self._publish(rows, note, folders)
+        version = self._write(rows)
+        fresh = [f"{version}/{name}" for name in names if self._files.exists(f"{self._data}/{version}/{name}")]
+        return self._commit(kept + fresh, rows.schema, note)
 
     def _current_folders(self) -> list[str]:
         commit = self.last_commit()
@@ -102,21 +99,27 @@ class StoredTable:
         commit = self.last_commit()
         if commit is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(commit.schema).add(VERSION, "string")
-        if not commit.folders:
+        return self._scan(commit.folders, StructType.fromJson(commit.schema))
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        schema = StructType(list(schema)).add(VERSION, "string")
+        if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in commit.folders)).select(*schema.names)
-
-    def _publish(self, rows: DataFrame, note: dict | None, folders: Callable[[str], list[str]]) -> Commit:
-        previous = self.last_commit()
-        number = previous.number + 1 if previous else 1
-        version = f"{VERSION}={number:010d}-{uuid.uuid4().hex[:8]}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(self.partition_by).parquet(f"{self._data}/{version}")
-        commit = Commit(number, folders(version), rows.schema.jsonValue(), written.get["rows"], note or {})
-        self._files.create_text(f"{self._commits}/{number:010d}.json", json.dumps(asdict(commit)))
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _next_number(self) -> str:
+        names = self._files.names(self._commits)
+        return f"{int(names[-1].removesuffix('.json')) + 1 if names else 1:010d}"
+
+    def _write(self, rows: DataFrame) -> str:
+        version = f"{VERSION}={self._next_number()}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(self.partition_by).parquet(f"{self._data}/{version}")
+        return version
+
+    def _commit(self, folders: list[str], schema: StructType, note: dict | None) -> Commit:
+        commit = Commit(folders, schema.jsonValue(), note or {})
+        self._files.create_text(f"{self._commits}/{self._next_number()}.json", json.dumps(asdict(commit)))
         return commit
 
 

@@ -22,7 +22,7 @@ from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import AGES, APPS, TELCO
 from hearthscope.sources.stored import VERSION, MergedTable
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
 from hearthscope.streaming.runner import StreamJob, newest_version, upsert_once
 
 
@@ -54,7 +54,7 @@ class SegmentAssignments(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.distinct())
         upsert_once(self.bands, arrived, batch_id)
-        touched = materialize(households_listing(self.households, arrived))
+        touched = materialize_as_table(households_listing(self.households, arrived))
         of_touched = partial(lookup, summary=touched, on="household_id", how="left_semi")
         new = segment_households(of_touched(self.households), self.bands.read(), self.settings.rules)
         old = of_touched(self.assignments.read()) if self.assignments.exists() else new.limit(0)

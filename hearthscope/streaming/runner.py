@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.readers import Sources
-from hearthscope.sources.schemas import Source, empty_table
+from hearthscope.sources.schemas import Source
 from hearthscope.sources.stored import VERSION, MergedTable
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -54,23 +54,13 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived and return the result."""
-        query = self.start()
-        query.awaitTermination()
-        if not self._has_stored_a_batch():
-            self.store(empty_table(self.spark, self.updates().schema), -1)
+        self.start().awaitTermination()
         return self.result()
 
     def arrivals(self, source: Source, country: str | None = None) -> DataFrame:
         rows = self.sources.stream(source, self.files_per_batch)
         return rows if country is None else rows.where(F.col("country") == country)
 
-    def _has_stored_a_batch(self) -> bool:
-        try:
-            self.result()
-        except FileNotFoundError:
-            return False
-        return True
-
 
 def upsert_once(table: MergedTable, changes: DataFrame, batch_id: int) -> None:
     """Upsert a batch's changes unless they are already in: the batch id is part of the commit that publishes them."""

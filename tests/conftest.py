@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hearthscope import build_session
+from hearthscope.sources.filesystem import FileSystem
+from tests.tables import Tables, messy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,12 +20,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # On tiny inputs the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -31,3 +36,48 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def sample_data() -> Path:
     """The folder that holds the sample tables at three scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_rows() -> Tables:
+    return messy_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def messy_data(messy_rows: Tables, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_rows)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable]:
+    """Set session options for the length of one test."""
+    before: dict[str, str | None] = {}
+
+    def set_options(options: dict[str, str]) -> None:
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stopped_before_commit() -> Callable:
+    """A context in which the job dies between writing a table's files and making the commit with the given path."""
+
+    @contextmanager
+    def stopping(part_of_path: str) -> Iterator[None]:
+        create_text = FileSystem.create_text
+
+        def create_or_stop(files: FileSystem, path: str, text: str) -> None:
+            if part_of_path in path:
+                raise InterruptedError("stopped by the test")
+            create_text(files, path, text)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(FileSystem, "create_text", create_or_stop)
+            yield
+
+    return stopping
