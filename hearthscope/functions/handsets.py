@@ -14,8 +14,8 @@ MONTH_NAMES = "january february march april may june july august september octob
 def month_number(text: Column) -> Column:
     """1 to 12 for a lower-case English month name or for `01` to `12`; null for anything else."""
     spellings = [*MONTH_NAMES, *(f"{number:02d}" for number in range(1, 13))]
-    position = F.nullif(F.find_in_set(text, F.lit(",".join(spellings))), F.lit(0))
-    return (position - 1) % 12 + 1
+    position = F.find_in_set(text, F.lit(",".join(spellings)))
+    return F.when(position > 0, (position - 1) % 12 + 1)
 
 
 def release_date(text: str = "device_year_released") -> Column:

@@ -9,7 +9,7 @@ from hearthscope.enrichment.connections import connected_records
 from hearthscope.functions.values import is_addressable, known_state
 from hearthscope.operators.joins import lookup
 from hearthscope.segments.rules import MAX_SIZE, MIN_SIZE
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
 
 SIZES = range(MIN_SIZE, MAX_SIZE + 1)
 
@@ -59,7 +59,7 @@ def rake(population: DataFrame, passes: int = 25) -> DataFrame:
         state_weight = F.aggregate(size_weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
         fitted = states.withColumn("factor", F.col("n_households") / state_weight)
     weight = F.col("factor") * F.get(size_factors, F.col("household_size") - MIN_SIZE)
-    panel = lookup(population.where("in_panel"), fitted.select("state", "factor"), "state")
+    panel = lookup(population.where("in_panel"), materialize_as_table(fitted.select("state", "factor")), "state")
     return panel.select("household_id", "household_size", "home_state", weight.alias("weight"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.operators.joins import lookup
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
 
 
 def association_rules(contents: DataFrame, min_support: Fraction, min_confidence: Fraction) -> DataFrame:
@@ -27,7 +27,7 @@ def association_rules(contents: DataFrame, min_support: Fraction, min_confidence
     is_frequent = F.col("n_baskets") >= math.ceil(min_support * n_baskets)
     frequent_items = contents.groupBy("item").agg(F.count("*").alias("n_baskets")).where(is_frequent)
     # No more than (mean basket size / min_support) items can be frequent, which bounds every basket and matrix.
-    frequent_contents = lookup(contents, frequent_items, "item", "left_semi")
+    frequent_contents = lookup(contents, materialize_as_table(frequent_items), "item", "left_semi")
     baskets = frequent_contents.groupBy("basket").agg(F.collect_list("item").alias("items"))
     itemsets = materialize(count_itemsets(baskets).where(is_frequent))
 
