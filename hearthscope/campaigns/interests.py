@@ -1,4 +1,4 @@
-"""Where to advertise: the app categories that a segment favours, and those that go together in a household."""
+"""Where and when to advertise: each segment's favourite app categories and hours, and categories that go together."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthscope.functions.periods import utc_hour
+from hearthscope.functions.values import is_addressable, share_within, total
 from hearthscope.operators.itemsets import association_rules
 from hearthscope.operators.joins import lookup
+from hearthscope.reports.cohorts import by_cohort, cohort_keys
 from hearthscope.segments.members import addressable_members
 
 
@@ -39,10 +42,21 @@ def affinity_index(segments: DataFrame, categories_used: DataFrame) -> DataFrame
     )
 
 
-def household_categories(members: DataFrame, categories_used: DataFrame) -> DataFrame:
-    """Per household and category, the app rows of its distinct devices as `n_rows`."""
-    usage = lookup(addressable_members(members), categories_used, "ifa")
-    return usage.groupBy("household_id", "app_l1_name").agg(F.sum("n_rows").alias("n_rows"))
+def active_hours(cohorts: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per cohort and UTC hour: its reachable devices then, their requests, and the hour's share of their activity.
+
+    In `activity_share` each device has one vote, spread over its hours by app rows, so a robot can't set the curve.
+    """
+    hours = (
+        apps.where(is_addressable() & F.col("seen_at").isNotNull())
+        .groupBy("ifa", utc_hour("seen_at").alias("utc_hour"))
+        .agg(F.count("*").alias("n_rows"), total("brq_count").alias("sum_brq"))
+        .withColumn("vote", share_within("n_rows", "ifa"))
+    )
+    totals = by_cohort(cohorts, hours, "utc_hour").agg(
+        F.count("*").alias("n_devices"), F.sum("sum_brq").alias("sum_brq"), F.sum("vote").alias("votes")
+    )
+    return totals.withColumn("activity_share", share_within("votes", *cohort_keys(cohorts))).drop("votes")
 
 
 def category_rules(
@@ -52,8 +66,9 @@ def category_rules(
     min_confidence: Fraction = Fraction(1, 2),
 ) -> DataFrame:
     """Rules of the form "households that use these one or two categories also use that one"."""
-    baskets = household_categories(members, categories_used).select("household_id", "app_l1_name")
-    return association_rules(baskets.toDF("basket", "item"), min_support, min_confidence).select(
+    usage = lookup(addressable_members(members), categories_used, "ifa")
+    baskets = usage.groupBy("household_id").agg(F.collect_set("app_l1_name").alias("items"))
+    return association_rules(baskets, min_support, min_confidence).select(
         F.get("conditions", 0).alias("if_first"),
         F.get("conditions", 1).alias("if_second"),
         F.col("consequence").alias("then_category"),

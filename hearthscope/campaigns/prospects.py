@@ -1,4 +1,4 @@
-"""Whom to approach with broadband, handset and family plan offers."""
+"""Whom to approach with broadband, handset, family plan and win-back offers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthscope.carriers.switching import carrier_moves
 from hearthscope.enrichment.connections import CELLULAR, is_type
 from hearthscope.enrichment.wifi import without_wifi
 from hearthscope.functions.ordering import first_by, greatest
@@ -66,3 +67,20 @@ def family_plan_prospects(
         )
         .where(F.col("n_other") > 0)
     )
+
+
+def win_back_audience(segments: DataFrame, main_carriers: DataFrame) -> DataFrame:
+    """Household members whose latest month brought a new carrier while others at home are still on the former one.
+
+    `n_still_there` counts those others. `main_carriers` is read twice.
+    """
+    current = main_carriers.where("is_current").select("ifa", "data_month", "carrier")
+    latest_moves = current.join(carrier_moves(main_carriers), ["ifa", "data_month"], "left")
+    customers = materialize(lookup(segments.select("household_id", "ifa").distinct(), latest_moves, "ifa"))
+    footholds = customers.groupBy("household_id", F.col("carrier").alias("from_carrier")).agg(
+        F.count("*").alias("n_still_there")
+    )
+    leavers = customers.where(F.col("from_carrier") != F.col("to_carrier"))
+    return lookup(leavers, footholds, ["household_id", "from_carrier"]).select(
+        "household_id", "ifa", "from_carrier", "to_carrier", F.col("data_month").alias("left_in"), "n_still_there"
+    )

@@ -50,6 +50,18 @@ def family_plan_prospects(spark: SparkSession, data_dir: str, settings: Settings
     return prospects.family_plan_prospects(market.segments, market.decision_makers, market.current_carriers, families)
 
 
+def win_back_audience(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """People who just left a carrier that others in their household still use."""
+    market = Market.open(spark, data_dir, settings).keep("main_carriers")
+    return prospects.win_back_audience(market.segments, market.main_carriers)
+
+
+def segment_active_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """At which hours of the day each segment uses its apps, for timing a campaign."""
+    market = Market.open(spark, data_dir, settings)
+    return interests.active_hours(market.segment_devices, market.apps)
+
+
 def app_affinity_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The app categories that each segment uses more, or less, than segmented devices at large."""
     market = Market.open(spark, data_dir, settings)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscope.carriers import shares, switching
-from hearthscope.enrichment.profiles import household_profiles
 from hearthscope.plans.market import Market
 from hearthscope.settings import DEFAULTS, Settings
 
@@ -41,9 +40,7 @@ def carrier_share_by_state(spark: SparkSession, data_dir: str, settings: Setting
 
 def fixed_mobile_bundles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decision makers' carriers against their homes' internet providers, to size bundle offers."""
-    market = Market.open(spark, data_dir, settings).keep("segments")
-    homes = household_profiles(market.segments, market.decision_makers, market.current_carriers, market.networks)
-    return shares.fixed_mobile_bundles(homes)
+    return shares.fixed_mobile_bundles(Market.open(spark, data_dir, settings).keep("segments").household_profiles)
 
 
 def wifi_offload_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -73,7 +73,9 @@ def home_providers(segments: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def household_profiles(segments: DataFrame, leaders: DataFrame, carriers: DataFrame, networks: DataFrame) -> DataFrame:
+def household_profiles(
+    segments: DataFrame, wifi: DataFrame, leaders: DataFrame, carriers: DataFrame, networks: DataFrame
+) -> DataFrame:
     """One row per segmented household, with its decision maker, that device's carrier and the home's provider."""
     homes = segments.groupBy("household_id").agg(
         segment_list().alias("segments"),
@@ -82,4 +84,8 @@ def household_profiles(segments: DataFrame, leaders: DataFrame, carriers: DataFr
         F.count_distinct("ifa").alias("n_devices"),
     )
     led = lookup(leaders, carriers, "ifa", "left").withColumnRenamed("ifa", "decision_maker_ifa")
-    return homes.join(led, "household_id", "left").join(home_providers(segments, networks), "household_id", "left")
+    return (
+        homes.join(wifi.select("household_id", "has_wifi"), "household_id", "left")
+        .join(led, "household_id", "left")
+        .join(home_providers(segments, networks), "household_id", "left")
+    )

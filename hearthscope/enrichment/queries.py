@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscope.enrichment import connections, profiles, sims
-from hearthscope.enrichment.wifi import with_wifi
 from hearthscope.plans.market import Market
 from hearthscope.settings import DEFAULTS, Settings
 
@@ -52,19 +51,4 @@ def device_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def household_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One targeting record per segmented household: segments, decision maker, carrier and internet provider."""
-    market = Market.open(spark, data_dir, settings).keep("segments")
-    homes = profiles.household_profiles(
-        market.segments, market.decision_makers, market.current_carriers, market.networks
-    )
-    return with_wifi(homes, market.wifi).select(
-        "household_id",
-        "segments",
-        "household_size",
-        "home_state",
-        "n_devices",
-        "has_wifi",
-        "decision_maker_ifa",
-        "final_affluence",
-        "carrier",
-        "home_isp",
-    )
+    return Market.open(spark, data_dir, settings).keep("segments").household_profiles

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.enrichment.connections import CELLULAR, WIFI
-from hearthscope.functions.values import is_addressable
+from hearthscope.functions.values import is_addressable, text_array
 from hearthscope.operators.joins import lookup
 
 # 2^15 registers: at most 32 KB per sketch, for a standard error of about 0.6%.
@@ -40,8 +40,8 @@ def monthly_carrier_sketches(connections: DataFrame) -> DataFrame:
 
 def carrier_reach(sketches: DataFrame) -> DataFrame:
     """Each network's estimated devices over every range of the sketched months, from the sketches alone."""
-    months = F.lit([row.data_month for row in sketches.select("data_month").distinct().collect()])
-    each_month = F.explode(months.cast("array<string>"))
+    months = [row.data_month for row in sketches.select("data_month").distinct().collect()]
+    each_month = F.explode(text_array(months))
     return (
         sketches.withColumn("from_month", each_month)
         .where(F.col("from_month") <= F.col("data_month"))

@@ -30,6 +30,11 @@ def utc_date(instant: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(instant: str) -> Column:
+    """The UTC hour of a timestamp column, from 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / 3600).cast("int")
+
+
 def folder_period(file_path: Column, parent: str, width: int) -> Column:
     """The period that starts the name of the folder below `parent`, however deep that folder or the file lies."""
     return F.substring(F.substring_index(file_path, f"/{parent}/", -1), 1, width)

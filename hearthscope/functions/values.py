@@ -1,7 +1,8 @@
-"""Tests and clean-ups for the placeholder values that the sources carry."""
+"""Expressions for the placeholder values that the sources carry, and a few general ones."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, Window
@@ -67,3 +68,8 @@ def share_within(measure: str, *keys: str) -> Column:
 def row_digest(columns: Sequence[str]) -> Column:
     """A SHA-256 digest of some columns that tells nulls, list orders and nested values apart."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of text, which may be empty. As JSON it reaches Spark in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

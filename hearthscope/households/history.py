@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthscope.functions.values import text_array
+
 
 def membership_history(members: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     """One row per unbroken stay of a device in a household, over the ascending `snapshots`.
 
     `valid_to` is the first snapshot after the stay, or null while it lasts.
     """
-    calendar = F.lit(list(snapshots)).cast("array<string>")
+    calendar = text_array(snapshots)
     position = F.array_position(calendar, F.col("snapshot_month")).cast("int")
     stays = members.groupBy("household_id", "ifa").agg(F.sort_array(F.collect_set(position)).alias("seen"))
     firsts = F.filter("seen", lambda at: ~F.array_contains("seen", at - 1))

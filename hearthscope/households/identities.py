@@ -24,7 +24,7 @@ from hearthscope.functions.ordering import first_by, greatest
 from hearthscope.functions.values import is_addressable, known_state
 from hearthscope.operators.components import connected_components
 from hearthscope.operators.joins import lookup
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
 
 DEVICE_SNAPSHOT = ["ifa", "snapshot_month"]
 # What speaks for a claim, strongest first.
@@ -39,23 +39,38 @@ def resolve_identities(
     `home_event` is `new`, `continued`, `returned` (after a gap), `renamed`, `merged` or `split`. `settled_by` names the
     evidence that decided where the device lives.
     """
-    claims = materialize(settle_devices(_claims(members), latest_affluence, _main_providers(networks)))
-    claims = materialize(_with_dwellings(claims))
-    homes = _follow_dwellings(claims, snapshots)
-    return lookup(claims, homes, "dwelling").select(
+    claims = materialize(_claims(members))
+    disputes = materialize(_disputes(claims))
+    verdicts = materialize_as_table(_verdicts(_evidence(disputes, latest_affluence, _main_providers(networks))))
+    dwellings = _dwellings(_with_verdicts(disputes, verdicts))
+    placed = lookup(_with_verdicts(claims, verdicts), dwellings, "listing", "left").select(
+        *DEVICE_SNAPSHOT,
+        "household_id",
+        F.coalesce("dwelling", "listing").alias("dwelling"),
+        (F.col("settled_in") == F.col("listing")).alias("is_resident"),
+        "settled_by",
+    )
+    placed = materialize(placed)
+    return lookup(placed, _follow_dwellings(placed, snapshots), "dwelling").select(
         "snapshot_month", "household_id", "ifa", "home_id", "home_event", "is_resident", "settled_by"
     )
 
 
 def _claims(members: DataFrame) -> DataFrame:
-    claims = materialize(
+    return (
         members.where(is_addressable())
         .groupBy("snapshot_month", "household_id", "ifa")
         .agg(F.min(known_state()).alias("home_state"))
         .withColumn("listing", F.concat_ws("/", "snapshot_month", "household_id"))
     )
-    rivals = claims.groupBy(*DEVICE_SNAPSHOT).agg((F.count("*") > 1).alias("is_contested")).where("is_contested")
-    return materialize(lookup(claims, rivals, DEVICE_SNAPSHOT, "left").fillna({"is_contested": False}))
+
+
+def _disputes(claims: DataFrame) -> DataFrame:
+    """All claims of the households that ever contest a device, with `is_contested`. Only these few need weighing."""
+    rivalry = claims.groupBy(*DEVICE_SNAPSHOT).agg((F.count("*") > 1).alias("is_contested")).where("is_contested")
+    flagged = lookup(claims, materialize_as_table(rivalry), DEVICE_SNAPSHOT, "left")
+    households = materialize_as_table(flagged.where("is_contested").select("household_id").distinct())
+    return lookup(flagged, households, "household_id", "left_semi").fillna({"is_contested": False})
 
 
 def _main_providers(networks: DataFrame) -> DataFrame:
@@ -63,8 +78,8 @@ def _main_providers(networks: DataFrame) -> DataFrame:
     return providers.agg(first_by("carrier", greatest("connection_brq"), F.col("carrier")).alias("provider"))
 
 
-def settle_devices(claims: DataFrame, latest_affluence: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add the listing that each claim's device is `settled_in`, and what it was `settled_by`.
+def _evidence(claims: DataFrame, latest_affluence: DataFrame, providers: DataFrame) -> DataFrame:
+    """The contested claims, with what speaks for each.
 
     A contested device goes to the listing in the state where it is mostly seen, then to one whose uncontested members
     use its Wi-Fi provider, then to the household that listed it first, then to the larger listing, then by id.
@@ -74,8 +89,8 @@ def settle_devices(claims: DataFrame, latest_affluence: DataFrame, providers: Da
         .select("listing", "provider", F.lit(True).alias("has_provider"))
         .distinct()
     )
-    device_facts = latest_affluence.select("ifa", "state_only").join(providers, "ifa", "full")
-    contested = lookup(claims.where("is_contested"), device_facts, "ifa", "left")
+    contested = lookup(claims.where("is_contested"), latest_affluence.select("ifa", "state_only"), "ifa", "left")
+    contested = lookup(contested, providers, "ifa", "left")
     contested = lookup(contested, listing_providers, ["listing", "provider"], "left")
     contested = lookup(contested, claims.groupBy("listing").agg(F.count("*").alias("larger_listing")), "listing")
     first_listed = claims.groupBy("household_id", "ifa").agg(F.min(_month_of("listing")).alias("first_listed"))
@@ -86,14 +101,7 @@ def settle_devices(claims: DataFrame, latest_affluence: DataFrame, providers: Da
             "listed_earlier": -F.col("first_listed"),
         }
     )
-    verdicts = _verdicts(materialize(evidence.select(*DEVICE_SNAPSHOT, "listing", *EVIDENCE)))
-    return lookup(claims, verdicts, DEVICE_SNAPSHOT, "left").select(
-        *DEVICE_SNAPSHOT,
-        "household_id",
-        "listing",
-        F.coalesce("winner", "listing").alias("settled_in"),
-        F.coalesce("settled_by", F.lit("only_claim")).alias("settled_by"),
-    )
+    return materialize(evidence.select(*DEVICE_SNAPSHOT, "listing", *EVIDENCE))
 
 
 def _verdicts(evidence: DataFrame) -> DataFrame:
@@ -112,7 +120,13 @@ def _verdicts(evidence: DataFrame) -> DataFrame:
     )
 
 
-def _with_dwellings(claims: DataFrame) -> DataFrame:
+def _with_verdicts(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
+    settled = lookup(claims, verdicts, DEVICE_SNAPSHOT, "left").fillna({"settled_by": "only_claim"})
+    return settled.withColumn("settled_in", F.coalesce("winner", "listing"))
+
+
+def _dwellings(claims: DataFrame) -> DataFrame:
+    """The listings that belong to a `dwelling` named after another listing."""
     absorbed = (
         claims.groupBy("listing", "settled_in")
         .count()
@@ -120,10 +134,7 @@ def _with_dwellings(claims: DataFrame) -> DataFrame:
         .agg(F.max_by("settled_in", "count").alias("by"), (2 * F.max("count") > F.sum("count")).alias("is_majority"))
         .where("is_majority")
     )
-    dwellings = connected_components(absorbed.select("listing", "by")).toDF("listing", "dwelling")
-    return lookup(claims, dwellings, "listing", "left").withColumns(
-        {"dwelling": F.coalesce("dwelling", "listing"), "is_resident": F.col("settled_in") == F.col("listing")}
-    )
+    return connected_components(absorbed.select("listing", "by")).toDF("listing", "dwelling")
 
 
 def _follow_dwellings(claims: DataFrame, snapshots: Sequence[str]) -> DataFrame:
@@ -151,7 +162,7 @@ def _follow_dwellings(claims: DataFrame, snapshots: Sequence[str]) -> DataFrame:
             F.bool_or("same_id").alias("same_id"),
         )
     )
-    home_ids = connected_components(inheritances.select("dwelling", "origin")).toDF("dwelling", "home_id")
+    home_ids = _first_dwellings(inheritances, len(snapshots))
     calendar = F.lit([int(month) for month in snapshots]).cast("array<int>")
     gap = F.array_position(calendar, _month_of("dwelling")) - F.array_position(calendar, _month_of("origin"))
     event = (
@@ -168,6 +179,16 @@ def _follow_dwellings(claims: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     )
 
 
+def _first_dwellings(inheritances: DataFrame, n_snapshots: int) -> DataFrame:
+    """Each heir with the start of its chain as `home_id`. Chains never fork, and each join doubles the reach."""
+    ancestors, reach = inheritances.select("dwelling", F.col("origin").alias("home_id")), 1
+    while reach < n_snapshots - 1:
+        further = ancestors.join(ancestors.toDF("home_id", "earlier"), "home_id", "left")
+        ancestors = materialize_as_table(further.select("dwelling", F.coalesce("earlier", "home_id").alias("home_id")))
+        reach *= 2
+    return ancestors
+
+
 def _flows(claims: DataFrame) -> DataFrame:
     """Per dwelling and `origin`, the devices that came from there and whether a household id did."""
     devices = claims.where("is_resident").select("dwelling", F.lit(True).alias("is_device"), F.col("ifa").alias("id"))

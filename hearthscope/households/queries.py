@@ -46,3 +46,10 @@ def rake_household_weights(spark: SparkSession, data_dir: str, settings: Setting
     """Weights that make the households with telco data match all eligible ones by size and state."""
     market = Market.open(spark, data_dir, settings)
     return weights.rake(weights.telco_panel(market.members, market.telco))
+
+
+def weighted_network_penetration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many of all eligible households use each carrier and internet provider, estimated from the raked panel."""
+    market = Market.open(spark, data_dir, settings)
+    raked = weights.rake(weights.telco_panel(market.members, market.telco))
+    return weights.network_penetration(raked, market.members, market.networks)

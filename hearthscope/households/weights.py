@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthscope.enrichment.connections import connected_records
+from hearthscope.enrichment.connections import CELLULAR, WIFI, connected_records
 from hearthscope.functions.values import is_addressable, known_state
 from hearthscope.operators.joins import lookup
+from hearthscope.segments.members import addressable_members
 from hearthscope.segments.rules import MAX_SIZE, MIN_SIZE
 from hearthscope.sources.workspace import materialize, materialize_as_table
 
@@ -63,5 +64,20 @@ def rake(population: DataFrame, passes: int = 25) -> DataFrame:
     return panel.select("household_id", "household_size", "home_state", weight.alias("weight"))
 
 
+def network_penetration(weights: DataFrame, members: DataFrame, networks: DataFrame) -> DataFrame:
+    """Per mobile carrier and Wi-Fi provider: the panel households that use it, and their weighted number and share."""
+    weights = materialize(weights.select("household_id", "weight"))
+    n_represented = weights.agg(F.sum("weight")).first()[0]
+    named = networks.where(F.col("carrier").isNotNull() & F.col("carrier_con_type").isin(CELLULAR, WIFI))
+    customers = lookup(addressable_members(members), named, "ifa").select("household_id", "carrier_con_type", "carrier")
+    return (
+        customers.distinct()
+        .join(weights, "household_id")
+        .groupBy("carrier_con_type", "carrier")
+        .agg(F.count("*").alias("n_panel_households"), F.sum("weight").alias("est_households"))
+        .withColumn("penetration", F.col("est_households") / n_represented)
+    )
+
+
 def _sum_by_size(states: DataFrame, counts: str) -> list[float | None]:
     return list(states.selectExpr(*(f"sum({counts}[{slot}] * factor)" for slot in range(len(SIZES)))).first())

@@ -12,6 +12,7 @@ from hearthscope.jobs.stages import as_recorded
 from hearthscope.operators.joins import lookup
 from hearthscope.plans.market import Market
 from hearthscope.segments.assignment import assignment_changes, households_listing, segment_households
+from hearthscope.segments.members import supersede_bands
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import AGES
@@ -19,11 +20,6 @@ from hearthscope.sources.stored import StoredTable
 from hearthscope.sources.workspace import materialize, materialize_as_table
 
 
-def supersede_bands(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """The newer bands, plus the older ones of devices that have no newer band."""
-    return lookup(older, newer.select("ifa").distinct(), "ifa", "left_anti").unionByName(newer)
-
-
 def refresh_segment_table(sources: Sources, output: str, age_period: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the age runs of a later period to `<output>/segments`, and return who entered or left each segment.
 

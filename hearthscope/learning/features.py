@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.enrichment.connections import with_device_age
-from hearthscope.functions.periods import SECONDS_PER_DAY
+from hearthscope.functions.periods import utc_hour
 from hearthscope.functions.values import is_addressable, known_state
 from hearthscope.operators.joins import lookup
 from hearthscope.segments.members import addressable_members
 
-DAY_PARTS = 8
+HOURS_PER_DAY_PART = 3
 
 
 def number(name: str, value: Column) -> Column:
@@ -44,7 +44,7 @@ def _per_device(rows: DataFrame, combined: Column, *features: Column) -> DataFra
 
 def app_features(apps: DataFrame) -> DataFrame:
     """How much a device uses each app category and each part of the UTC day, on a log scale that tames robots."""
-    day_part = F.floor(F.pmod(F.unix_seconds("seen_at"), SECONDS_PER_DAY) * DAY_PARTS / SECONDS_PER_DAY)
+    day_part = F.floor(utc_hour("seen_at") / HOURS_PER_DAY_PART)
     return _per_device(apps, F.log1p(F.count("*")), category("app", "app_l1_name"), category("day_part", day_part))
 
 

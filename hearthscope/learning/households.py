@@ -10,11 +10,12 @@ from hearthscope.learning.training import (
     Classification,
     StoredModel,
     commonest_features,
-    feature_vector,
+    feature_list,
     is_held_out,
-    with_entries,
+    with_vectors,
 )
 from hearthscope.operators.joins import lookup
+from hearthscope.segments.members import addressable_members
 from hearthscope.sources.stored import StoredTable
 from hearthscope.sources.workspace import materialize
 
@@ -60,50 +61,53 @@ def score_lookalikes(
     )
 
 
-def cluster_by_usage(household_categories: DataFrame, output: str, n_clusters: int = 7, seed: int = 0) -> DataFrame:
-    """Group households by their shares of app categories with k-means; `distance` is to the cluster's own mean.
-
-    Each cluster's size and mean share per category are stored in `output`.
-    """
-    usage = materialize(household_categories)
-    totals = usage.groupBy("household_id").agg(F.sum("n_rows").alias("n_app_rows"))
-    shares = materialize(
-        lookup(usage, totals, "household_id").select(
-            "household_id",
-            F.col("app_l1_name").alias("feature"),
-            (F.col("n_rows") / F.col("n_app_rows")).alias("value"),
-        )
+def usage_shares(members: DataFrame, categories_used: DataFrame) -> DataFrame:
+    """Per household with app usage: its devices' `n_app_rows`, and each category's share of them as `feature_list`."""
+    households = (
+        lookup(addressable_members(members), categories_used, "ifa")
+        .groupBy("household_id", F.col("app_l1_name").alias("feature"))
+        .agg(F.sum("n_rows").alias("value"))
+        .groupBy("household_id")
+        .agg(F.sum("value").alias("n_app_rows"), feature_list())
     )
-    clusters = _assign_clusters(totals, shares, n_clusters, seed)
-    shares = lookup(shares, clusters, "household_id").withColumnRenamed("feature", "app_l1_name")
+    shares = F.transform("feature_list", lambda used: used.withField("value", used["value"] / F.col("n_app_rows")))
+    return households.withColumn("feature_list", shares)
 
-    centres = StoredTable(usage.sparkSession, output)
-    # One row per cluster.
-    sizes = F.broadcast(clusters.groupBy("cluster_no").agg(F.count("*").alias("n_households")))
-    means = shares.join(sizes, "cluster_no").groupBy("cluster_no", "n_households", "app_l1_name")
-    centres.replace(means.agg((F.sum("value") / F.col("n_households")).alias("mean_share")))
-    return _distances_to_centres(shares, centres.read())
 
+def cluster_by_usage(shares: DataFrame, output: str, n_clusters: int = 7, seed: int = 0) -> DataFrame:
+    """Group households by their `usage_shares` with k-means; `distance` is to the mean of the cluster as returned.
 
-def _assign_clusters(households: DataFrame, shares: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    vocabulary = commonest_features(shares, min_rows=1)
+    Each cluster's size and mean share per category are stored in `output`.
+    """
+    # The seeded start of k-means depends on the order of the rows, which a shuffle doesn't fix.
+    clustered = _assign_clusters(materialize(shares.sortWithinPartitions(*KEY)), n_clusters, seed)
+    used = clustered.select("cluster_no", F.inline("feature_list").alias("app_l1_name", "share"))
+    sums = used.groupBy("cluster_no", "app_l1_name").agg(F.sum("share").alias("total"))
+    sizes = clustered.groupBy("cluster_no").agg(F.count("*").alias("n_households"))
+    mean_share = F.col("total") / F.col("n_households")
+    centres = StoredTable(shares.sparkSession, output)
+    centres.replace(sizes.join(sums, "cluster_no").withColumn("mean_share", mean_share).drop("total"))
+    return _distances_to_centres(clustered, centres.read())
+
+
+def _assign_clusters(shares: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    vocabulary = commonest_features(shares.select(F.inline("feature_list")), min_rows=1)
     if not vocabulary:
-        return households.withColumn("cluster_no", F.lit(0))
-    vectors = with_entries(households, shares, KEY, vocabulary).withColumn("features", feature_vector(vocabulary))
-    # The seeded start depends on the order of the rows, which a shuffle doesn't fix.
-    vectors = materialize(vectors.drop("entries").sortWithinPartitions(*KEY))
+        return shares.withColumn("cluster_no", F.lit(0))
+    vectors = materialize(with_vectors(shares, vocabulary))
     model = KMeans(k=n_clusters, seed=seed, maxIter=20, predictionCol="cluster_no").fit(vectors)
-    return materialize(model.transform(vectors).drop("features"))
+    return model.transform(vectors).drop("features")
 
 
-def _distances_to_centres(shares: DataFrame, centres: DataFrame) -> DataFrame:
-    """A household's squared distance is the centre's squared length, corrected in the categories that it uses."""
-    # One row per cluster.
-    lengths = F.broadcast(centres.groupBy("cluster_no").agg(F.sum(F.col("mean_share") ** 2).alias("squared_length")))
-    correction = F.sum(F.col("value") * (F.col("value") - 2 * F.col("mean_share")))
-    return (
-        lookup(shares, centres, ["cluster_no", "app_l1_name"])
-        .join(lengths, "cluster_no")
-        .groupBy("household_id", "n_app_rows", "cluster_no")
-        .agg(F.sqrt(F.greatest(F.max("squared_length") + correction, F.lit(0.0))).alias("distance"))
+def _distances_to_centres(clustered: DataFrame, centres: DataFrame) -> DataFrame:
+    """Distances over all categories, including any that were too rare to take part in the clustering."""
+    means = centres.groupBy("cluster_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("app_l1_name", "mean_share"))).alias("means")
     )
+    squared_gaps = F.map_zip_with(
+        "means", F.map_from_entries("feature_list"), lambda _, mean, share: (mean - F.coalesce(share, F.lit(0.0))) ** 2
+    )
+    distance = F.sqrt(F.aggregate(F.map_values(squared_gaps), F.lit(0.0), lambda so_far, gap: so_far + gap))
+    # One row per cluster.
+    with_means = clustered.join(F.broadcast(means), "cluster_no")
+    return with_means.select("household_id", "n_app_rows", "cluster_no", distance.alias("distance"))

@@ -6,11 +6,12 @@ The model and its held-out quality are stored in `output`, which must be new, or
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthscope.campaigns.interests import household_categories
 from hearthscope.learning import devices, features, households
 from hearthscope.plans.market import Market
-from hearthscope.segments.members import valid_bands
+from hearthscope.segments.assignment import assignment_changes, segment_households
+from hearthscope.segments.members import supersede_bands, valid_bands
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.schemas import AGES
 from hearthscope.sources.workspace import new_run_folder
@@ -26,6 +27,17 @@ def learn_age_bands(
     return devices.predict_age_bands(market.apps, declared, inputs, output or new_run_folder(spark, "age-model"))
 
 
+def extend_segments_with_learned_ages(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_confidence: float = 0.6
+) -> DataFrame:
+    """Who would enter or leave each segment if devices without a delivered band took a confidently learnt one."""
+    market = Market.open(spark, data_dir, settings)
+    confident = learn_age_bands(spark, data_dir, settings).where(F.col("confidence") >= min_confidence)
+    learned = confident.select("ifa", F.col("predicted_band").alias("age_band"))
+    bands = supersede_bands(learned, market.bands.select("ifa", "age_band"))
+    return assignment_changes(market.segments, segment_households(market.households, bands, settings.rules))
+
+
 def learn_affluence_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -73,8 +85,8 @@ def learn_usage_clusters(
 ) -> DataFrame:
     """Seven groups of eligible households with similar app usage, a behavioural counterpart to the life stages."""
     market = Market.open(spark, data_dir, settings)
-    usage = household_categories(market.members, market.categories_used)
-    return households.cluster_by_usage(usage, output or new_run_folder(spark, "usage-clusters"))
+    shares = households.usage_shares(market.members, market.categories_used)
+    return households.cluster_by_usage(shares, output or new_run_folder(spark, "usage-clusters"))
 
 
 def _all_but_affluence(market: Market) -> DataFrame:

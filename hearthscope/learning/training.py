@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthscope.functions.values import text_array
 from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.workspace import materialize
 
@@ -41,25 +43,36 @@ def commonest_features(features: DataFrame, min_rows: int = MIN_FEATURE_ROWS) ->
     return [row.feature for row in counts.orderBy(F.desc("count"), "feature").take(MAX_FEATURES)]
 
 
-def with_entries(rows: DataFrame, features: DataFrame, key: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
-    """Add `entries`, each row's non-zero vocabulary features as positions and values in order."""
-    # As JSON the vocabulary reaches Spark in one call; a list would take several per feature.
-    position = F.array_position(F.from_json(F.lit(json.dumps(list(vocabulary))), "array<string>"), F.col("feature"))
-    known = features.select(*key, position.cast("int").alias("position"), "value").where(F.col("position") > 0)
-    entries = known.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries"))
-    return rows.join(entries, list(key), "left")
+def feature_list() -> Column:
+    """Aggregate: a row's features in long form as one list."""
+    return F.collect_list(F.struct("feature", "value")).alias("feature_list")
 
 
-def feature_vector(vocabulary: Sequence[str]) -> Column:
-    """`entries` as a vector. It ends in an extra 0, which pads it and keeps it from ever being empty."""
-    end = F.array(F.struct(F.lit(len(vocabulary) + 1).alias("position"), F.lit(0.0).alias("value")))
-    entries = F.coalesce(F.concat("entries", end), end)
+def with_vectors(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add `features`, the vector of each row's `feature_list`. It ends in an extra 0, so that it is never empty."""
+    names = text_array(vocabulary)
 
-    def zeros_then_value(entry: Column, index: Column) -> Column:
+    def entry(position: Column, value: Column) -> Column:
+        return F.struct(position.cast("int").alias("position"), value.alias("value"))
+
+    def zeros_then_value(current: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("entries", index - 1)["position"], F.lit(0))
-        return F.concat(F.array_repeat(F.lit(0.0), entry["position"] - previous - 1), F.array(entry["value"]))
+        return F.concat(F.array_repeat(F.lit(0.0), current["position"] - previous - 1), F.array(current["value"]))
+
+    placed = F.transform("feature_list", lambda named: entry(F.array_position(names, named["feature"]), named["value"]))
+    known = F.sort_array(F.filter(placed, lambda current: current["position"] > 0))
+    end = F.array(entry(F.lit(len(vocabulary) + 1), F.lit(0.0)))
+    dense = rows.withColumn("entries", F.coalesce(F.concat(known, end), end)).withColumn(
+        "dense", array_to_vector(F.flatten(F.transform("entries", zeros_then_value)))
+    )
+    sized = VectorSizeHint(inputCol="dense", size=len(vocabulary) + 1, handleInvalid="optimistic").transform(dense)
+    # The assembler stores a vector sparsely where that is smaller.
+    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("entries", "dense")
+
 
-    return array_to_vector(F.flatten(F.transform(entries, zeros_then_value)))
+def _join_vectors(rows: DataFrame, features: DataFrame, key: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
+    lists = features.where(F.array_contains(text_array(vocabulary), F.col("feature"))).groupBy(*key).agg(feature_list())
+    return with_vectors(rows.join(lists, list(key), "left"), vocabulary).drop("feature_list")
 
 
 @dataclass(frozen=True)
@@ -142,11 +155,10 @@ class StoredModel:
         features = materialize(features)
         vocabulary = commonest_features(features)
         examples = examples.withColumn("label", F.col("label").cast("double"))
-        examples = materialize(with_entries(examples, features, key, vocabulary))
+        examples = materialize(_join_vectors(examples, features, key, vocabulary))
         labelled = F.col("label").isNotNull()
-        training = self._with_every_label(examples.where(labelled & ~F.col("held_out")).select("label", "entries"))
-        model = self.task.estimator().fit(training.withColumn("features", feature_vector(vocabulary)))
-        model.save(f"{self.path}/model")
+        training = examples.where(labelled & ~F.col("held_out")).select("label", "features")
+        self.task.estimator().fit(self._with_every_label(training, vocabulary)).save(f"{self.path}/model")
         self._files.create_text(f"{self.path}/features.json", json.dumps(vocabulary))
 
         scored = materialize(self._apply(examples))
@@ -157,16 +169,15 @@ class StoredModel:
 
     def score(self, rows: DataFrame, features: DataFrame, key: Sequence[str]) -> DataFrame:
         """Apply the stored model to other rows, such as a later month's."""
-        return self._apply(with_entries(rows, features, key, self.vocabulary()))
+        return self._apply(_join_vectors(rows, features, key, self.vocabulary()))
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         model = self.task.model_class.load(f"{self.path}/model")
-        scored = model.transform(rows.withColumn("features", feature_vector(self.vocabulary())))
-        return scored.select(*rows.columns, *self.task.outputs()).drop("entries")
+        return model.transform(rows).select(*rows.columns, *self.task.outputs()).drop("features")
 
-    def _with_every_label(self, training: DataFrame) -> DataFrame:
+    def _with_every_label(self, training: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
         """Smooth a label that training never shows with one featureless row, so that a model always exists."""
-        if unseen := self.task.unseen_labels(training):
-            smoothing = self._spark.range(1).select(F.explode(F.lit(unseen)).alias("label"))
-            return training.unionByName(smoothing, allowMissingColumns=True)
-        return training
+        if not (unseen := self.task.unseen_labels(training)):
+            return training
+        featureless = array_to_vector(F.array_repeat(F.lit(0.0), len(vocabulary) + 1))
+        return training.union(self._spark.range(1).select(F.explode(F.lit(unseen)), featureless))

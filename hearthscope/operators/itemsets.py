@@ -8,28 +8,28 @@ pair and triple counts off matrix products, so only partial counts are shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscope.operators.joins import lookup
-from hearthscope.sources.workspace import materialize, materialize_as_table
+from hearthscope.functions.values import text_array
+from hearthscope.sources.workspace import materialize
 
 
-def association_rules(contents: DataFrame, min_support: Fraction, min_confidence: Fraction) -> DataFrame:
-    """Rules from distinct `basket` and `item` rows: sorted `conditions`, a `consequence` and their measures."""
-    contents = materialize(contents)
-    n_baskets = contents.select("basket").distinct().count()
+def association_rules(baskets: DataFrame, min_support: Fraction, min_confidence: Fraction) -> DataFrame:
+    """Rules from baskets given as lists of distinct `items`: sorted `conditions`, a `consequence` and the measures."""
+    baskets = materialize(baskets.select("items"))
+    n_baskets = baskets.count()
     is_frequent = F.col("n_baskets") >= math.ceil(min_support * n_baskets)
-    frequent_items = contents.groupBy("item").agg(F.count("*").alias("n_baskets")).where(is_frequent)
-    # No more than (mean basket size / min_support) items can be frequent, which bounds every basket and matrix.
-    frequent_contents = lookup(contents, materialize_as_table(frequent_items), "item", "left_semi")
-    baskets = frequent_contents.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    itemsets = materialize(count_itemsets(baskets).where(is_frequent))
+    supports = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n_baskets"))
+    # No more than (mean basket size / min_support) items can be frequent, however many baskets there are.
+    frequent_items = [row.item for row in supports.where(is_frequent).collect()]
+    itemsets = materialize(count_itemsets(baskets, frequent_items).where(is_frequent))
 
     rules = itemsets.where(F.array_size("items") > 1).select("*", F.explode("items").alias("consequence"))
     rules = rules.withColumn("conditions", F.array_remove("items", F.col("consequence")))
@@ -49,30 +49,30 @@ def association_rules(contents: DataFrame, min_support: Fraction, min_confidence
     )
 
 
-def count_itemsets(baskets: DataFrame) -> DataFrame:
-    """For baskets given as lists of distinct `items`: every sorted set of up to three items, with its `n_baskets`."""
-    slots = ["first", "second", "third"]
+def count_itemsets(baskets: DataFrame, among: Sequence[str]) -> DataFrame:
+    """Every sorted set of up to three of the given items that some basket holds, with its `n_baskets`."""
+    names, slots = sorted(among), ["first", "second", "third"]
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = batch.column(0).flatten().dictionary_encode()
-            if len(items) == 0:
-                continue
-            holds = np.zeros((batch.num_rows, len(items.dictionary)), dtype=bool)
-            holds[batch.column(0).value_parent_indices().to_numpy(), items.indices.to_numpy()] = True
-            found = []
-            for first in range(holds.shape[1]):
+            contents = batch.column(0)
+            codes = pc.index_in(contents.flatten(), pa.array(names, pa.string())).fill_null(len(names))
+            holds = np.zeros((len(contents), len(names) + 1), dtype=bool)
+            holds[contents.value_parent_indices().to_numpy(), codes.to_numpy()] = True
+            for first in range(len(names)):
                 # Among baskets with `first`: cell (0, 0) is the item, row 0 its pairs, the upper triangle its triples.
-                rest = holds[holds[:, first], first:].astype(np.float64)
-                counts = np.triu(rest.T @ rest, 1)
+                rest = holds[holds[:, first], first : len(names)].astype(np.float64)
+                counts = np.triu(rest.T @ rest, 1).astype(np.int64)
                 counts[0, 0] = len(rest)
                 second, third = np.nonzero(counts)
-                found.append([np.full(len(second), first), first + second, first + third, counts[second, third]])
-            *codes, totals = np.concatenate(found, axis=1).astype(np.int64)
-            yield pa.record_batch([*map(items.dictionary.take, codes), totals], names=[*slots, "n_baskets"])
+                columns = [np.full(len(second), first), first + second, first + third, counts[second, third]]
+                yield pa.record_batch(columns, names=[*slots, "n_baskets"])
 
-    partial_counts = baskets.select("items").mapInArrow(
-        count_batches, "first string, second string, third string, n_baskets long"
+    itemset = F.array_distinct(F.array(*(F.get(text_array(names), F.col(slot).cast("int")) for slot in slots)))
+    return (
+        baskets.select("items")
+        .mapInArrow(count_batches, "first long, second long, third long, n_baskets long")
+        .groupBy(*slots)
+        .agg(F.sum("n_baskets").alias("n_baskets"))
+        .select(itemset.alias("items"), "n_baskets")
     )
-    itemset = F.sort_array(F.array_distinct(F.array(*slots)))
-    return partial_counts.groupBy(itemset.alias("items")).agg(F.sum("n_baskets").alias("n_baskets"))

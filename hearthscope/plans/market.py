@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthscope.enrichment.apps import app_usage, categories_used
 from hearthscope.enrichment.connections import NARROW, device_handsets, device_networks, flatten_connections
+from hearthscope.enrichment.profiles import household_profiles
 from hearthscope.enrichment.roles import assign_roles, decision_makers, latest_affluence, score_members
 from hearthscope.enrichment.sims import current_carriers, monthly_main_carriers
 from hearthscope.enrichment.wifi import household_wifi
@@ -157,6 +158,10 @@ class Market:
     def roles(self) -> DataFrame:
         return assign_roles(self.scored_members)
 
+    @cached_property
+    def household_profiles(self) -> DataFrame:
+        return household_profiles(self.segments, self.wifi, self.decision_makers, self.current_carriers, self.networks)
+
     @cached_property
     def app_requests(self) -> DataFrame:
         return app_usage(self.apps).select("ifa", "app_l1_name", "sum_brq")

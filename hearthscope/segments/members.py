@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.functions.values import is_addressable
+from hearthscope.operators.joins import lookup
 from hearthscope.segments.rules import AGE_BANDS, MAX_SIZE, MIN_SIZE
 from hearthscope.sources.schemas import SchemaError
 
@@ -35,6 +36,11 @@ def valid_bands(ages: DataFrame, band_column: str = "prediction") -> DataFrame:
     return usable.select("ifa", F.col(band_column).alias("age_band"), "run_date")
 
 
+def supersede_bands(fallback: DataFrame, preferred: DataFrame) -> DataFrame:
+    """The preferred bands, plus the fallback ones of devices that have no preferred band."""
+    return lookup(fallback, preferred.select("ifa").distinct(), "ifa", "left_anti").unionByName(preferred)
+
+
 def band_evidence(bands: DataFrame) -> DataFrame:
     """Per device and band, how many rows gave it and when it was last given."""
     return bands.groupBy("ifa", "age_band").agg(F.count("*").alias("n_rows"), F.max("run_date").alias("last_run_date"))

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthscope.plans.parallel import run_together
 from hearthscope.settings import Settings
 from hearthscope.sources.filesystem import FileSystem
-from hearthscope.sources.readers import FolderSources, open_sources
+from hearthscope.sources.readers import FolderSources, Sources, open_sources
 from hearthscope.sources.schemas import Source
 from hearthscope.sources.workspace import new_run_folder
 
 
-def lay_out(rows: DataFrame, source: Source, root: str, suffix: str = "") -> None:
+def lay_out(rows: DataFrame, source: Source, root: str) -> None:
     """Write `rows` as `<root>/<source>/<country>/<period><suffix>/`, in one pass and without a shuffle.
 
     The files hold neither country nor period. A delivery appears whole, and one that is already there is an error.
@@ -26,13 +26,11 @@ def lay_out(rows: DataFrame, source: Source, root: str, suffix: str = "") -> Non
     for country_folder in files.names(incoming):
         for period_folder in files.names(f"{incoming}/{country_folder}"):
             country, period = country_folder.partition("=")[2], period_folder.partition("=")[2]
-            target = f"{root}/{source.name}/{country}/{period}{suffix}"
+            target = f"{root}/{source.name}/{country}/{period}{source.folder_suffix}"
             files.move(f"{incoming}/{country_folder}/{period_folder}", target)
 
 
-def delivery_folders(
-    spark: SparkSession, data_dir: str, *wanted: Source, only: Settings | None = None, suffix: str = ""
-) -> FolderSources:
+def delivery_folders(spark: SparkSession, data_dir: str, *wanted: Source, only: Settings | None = None) -> Sources:
     """The wanted sources as delivery folders: those in `data_dir`, or its flat tables laid out in the workspace.
 
     With `only`, just the country and periods of those settings are laid out.
@@ -44,7 +42,7 @@ def delivery_folders(
 
     def unpack(source: Source) -> None:
         rows = sources.read(source) if only is None else sources.read(source, only.country, only.periods_of(source))
-        lay_out(rows, source, root, suffix)
+        lay_out(rows, source, root)
 
     run_together(spark, [partial(unpack, source) for source in wanted])
     return FolderSources(spark, root, missing_is_empty=True)

@@ -15,9 +15,6 @@ from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.layout import delivery_folders
 from hearthscope.sources.schemas import AFFLUENCE, AGES, APPS, HOUSEHOLDS, TELCO
 
-# Telco folders name the feed after the month.
-TELCO_SUFFIX = "_networks"
-
 
 def load_household_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The member devices of eligible households, in all snapshots or the one named in the settings."""
@@ -36,7 +33,7 @@ def preview_age_bands(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def load_connections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Telco records flattened to one row per network seen, with the handset and the record's counters."""
-    return flatten_connections(Market(delivery_folders(spark, data_dir, TELCO, suffix=TELCO_SUFFIX), settings).telco)
+    return flatten_connections(Market(delivery_folders(spark, data_dir, TELCO), settings).telco)
 
 
 def load_narrow_connections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -41,6 +41,7 @@ class Source:
         period_format: How a period is written.
         file_schema: The columns inside a delivery's files.
         optional: Columns and nested fields that only some jobs or settings need.
+        folder_suffix: What follows the period in the names of folders that this library lays out.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Source:
     period_format: str
     file_schema: StructType
     optional: tuple[str, ...] = ()
+    folder_suffix: str = ""
 
     @property
     def schema(self) -> StructType:
@@ -99,6 +101,7 @@ TELCO = Source(
         loaded_at=TimestampType(),
     ),
     optional=("status_quintuples.mcc", "status_quintuples.days_seen", "loaded_at"),
+    folder_suffix="_networks",
 )
 
 AFFLUENCE = Source(

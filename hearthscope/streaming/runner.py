@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from hearthscope.sources.stored import VERSION, MergedTable
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Keeps tables in `output` current as source files arrive.
@@ -49,7 +52,7 @@ class StreamJob(ABC):
         """Look for new files at an interval such as `10 minutes`, or without one, take those there are and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.updates().writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
-        with _state_off_heap(self.spark):
+        with _STARTING, _state_off_heap(self.spark):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:

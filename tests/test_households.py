@@ -87,6 +87,12 @@ def test_shared_devices_follow_the_strongest_evidence(identities, month, ifa, ho
     assert [(row.household_id, row.settled_by) for row in claims if row.is_resident] == [(household_id, evidence)]
 
 
+def test_a_home_renamed_every_month_keeps_its_first_id(spark, tmp_path):
+    listings = [household(f"id_{month}", ["a"], snapshot_month=f"20210{month}") for month in range(1, 7)]
+    found = queries.resolve_household_identities(spark, write_tables(tmp_path, households=listings))
+    assert [row.home_id for row in found.collect()] == ["202101/id_1"] * 6
+
+
 def test_every_device_has_one_home_and_later_snapshots_change_nothing(spark, messy_data, messy_rows, tmp_path):
     found = queries.resolve_household_identities(spark, messy_data).collect()
     members = sql_rows(messy_data, "load_household_members")
@@ -101,7 +107,8 @@ def test_every_device_has_one_home_and_later_snapshots_change_nothing(spark, mes
     assert_rows(before, [row for row in found if row.snapshot_month <= SEPTEMBER])
 
 
-def test_raking_equals_scaling_every_household_in_turn(spark, messy_data):
+@pytest.fixture(scope="module")
+def raked_one_by_one(messy_data) -> list[tuple]:
     connected = {row[0] for row in sql_rows(messy_data, "load_connections")} - {"", OPT_OUT_ID}
     sizes, states, weights = defaultdict(list), defaultdict(list), {}
     for home, _, size, state, ifa in sql_rows(messy_data, "load_household_members"):
@@ -117,5 +124,21 @@ def test_raking_equals_scaling_every_household_in_turn(spark, messy_data):
             reached[class_of[home]] += weight
         for home in weights:
             weights[home] *= population[class_of[home]] / reached[class_of[home]]
-    expected = [(home, size_of[home], state_of[home], weight) for home, weight in weights.items()]
-    assert_rows(queries.rake_household_weights(spark, messy_data), expected)
+    return [(home, size_of[home], state_of[home], weight) for home, weight in weights.items()]
+
+
+def test_raking_equals_scaling_every_household_in_turn(spark, messy_data, raked_one_by_one):
+    assert_rows(queries.rake_household_weights(spark, messy_data), raked_one_by_one)
+
+
+def test_penetration_counts_each_household_once_at_its_weight(spark, messy_data, raked_one_by_one):
+    weights = {home: weight for home, _, _, weight in raked_one_by_one}
+    homes_of, customers = defaultdict(set), defaultdict(set)
+    for home, ifa in sql_rows(messy_data, "addressable_members"):
+        homes_of[ifa].add(home)
+    for ifa, _, carrier, kind, _ in sql_rows(messy_data, "load_narrow_connections"):
+        if carrier is not None and kind in ("CELLULAR", "WIFI") and ifa in homes_of:
+            customers[kind, carrier] |= homes_of[ifa]
+    estimates = {network: sum(map(weights.get, homes)) for network, homes in customers.items()}
+    expected = [(*network, len(customers[network]), n, n / sum(weights.values())) for network, n in estimates.items()]
+    assert_rows(queries.weighted_network_penetration(spark, messy_data), expected)

@@ -14,7 +14,7 @@ from hearthscope.learning.training import Classification, Regression, StoredMode
 from hearthscope.segments.rules import AGE_BANDS
 from hearthscope.sources.stored import StoredTable
 from tests.comparing import assert_rows, duck, sql_rows
-from tests.tables import frame, write_tables
+from tests.tables import age, frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,17 @@ def test_age_bands_beat_the_commonest_band(spark, data_dir, tmp_path):
     assert json.loads((tmp_path / "quality.json").read_text())["accuracy"] == pytest.approx(accuracy)
 
 
+def test_learned_bands_only_fill_gaps_in_the_delivered_ones(spark, messy_data, messy_rows, tmp_path):
+    delivered = {ifa for ifa, *_ in sql_rows(messy_data, "load_age_bands")}
+    confident = queries.learn_age_bands(spark, messy_data).where("confidence >= 0.6").collect()
+    ages = [*messy_rows["ages"], *(age(row.ifa, row.predicted_band) for row in confident if row.ifa not in delivered)]
+    filled_data = write_tables(tmp_path, households=messy_rows["households"], ages=ages)
+    before, after = (set(sql_rows(tables, "stream_segment_assignments")) for tables in (messy_data, filled_data))
+    expected = [(*row, "added") for row in after - before] + [(*row, "removed") for row in before - after]
+    assert expected
+    assert_rows(queries.extend_segments_with_learned_ages(spark, messy_data), expected)
+
+
 def test_affluence_estimates_beat_the_mean(spark, data_dir):
     found = queries.learn_affluence_scores(spark, data_dir).toPandas().set_index("ifa")
     assert sorted(found.index) == sorted(set(sql_frame(data_dir, "build_segments").ifa) - {"", OPT_OUT_ID})

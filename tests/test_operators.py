@@ -91,7 +91,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, monkeypatch
 def test_itemset_counts_add_up_over_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     rng = random.Random(9)
-    baskets = [rng.sample(["", "é", *"abcdefg"], rng.randint(0, 7)) for _ in range(120)]
+    among = ["é", "", *"abcdefg"]
+    baskets = [rng.sample(among, rng.randint(0, 7)) for _ in range(120)]
     expected = Counter(items for basket in baskets for n in (1, 2, 3) for items in combinations(sorted(basket), n))
-    counted = count_itemsets(frame(spark, "items array<string>", [(basket,) for basket in baskets]).repartition(2))
-    assert_rows(counted, [(list(items), count) for items, count in expected.items()])
+    rows = frame(spark, "items array<string>", [([*basket, "not counted"],) for basket in baskets]).repartition(2)
+    assert_rows(count_itemsets(rows, [*among, "unsold"]), [(list(items), count) for items, count in expected.items()])

@@ -1,5 +1,6 @@
 """Reading deliveries, checking schemas and storing tables."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -20,12 +21,13 @@ from tests.tables import age, deliver, estimate, frame, household, write_rows
 
 
 def test_laid_out_folders_read_back_as_the_table(spark, messy_data, tmp_path):
-    table = open_sources(spark, messy_data).read(HOUSEHOLDS)
-    lay_out(table, HOUSEHOLDS, str(tmp_path), suffix="_feed")
-    assert spark.read.parquet(str(tmp_path / "households/MY/202107_feed")).columns == HOUSEHOLDS.file_schema.names
-    assert_rows(open_sources(spark, tmp_path).read(HOUSEHOLDS), table.collect())
+    source = replace(HOUSEHOLDS, folder_suffix="_feed")
+    table = open_sources(spark, messy_data).read(source)
+    lay_out(table, source, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "households/MY/202107_feed")).columns == source.file_schema.names
+    assert_rows(open_sources(spark, tmp_path).read(source), table.collect())
     with pytest.raises(FileExistsError):
-        lay_out(table, HOUSEHOLDS, str(tmp_path), suffix="_feed")
+        lay_out(table, source, str(tmp_path))
 
 
 def test_only_the_chosen_folders_are_opened(spark, tmp_path):
