@@ -13,7 +13,7 @@ from hearthscope.enrichment.wifi import with_wifi
 from hearthscope.jobs.segment_job import read_segments, run_segment_job
 from hearthscope.jobs.stages import Stage, pending, run_stages
 from hearthscope.plans.market import Market
-from hearthscope.reports.pack import REPORTS, long_form, prepare
+from hearthscope.reports.pack import REPORTS, long_form, prepared
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.readers import Sources, file_fingerprint
 from hearthscope.sources.schemas import AFFLUENCE, APPS, TELCO
@@ -61,8 +61,8 @@ def run_report_job(
         for name, build in REPORTS.items()
     }
     if to_run := pending(list(stages.values()), resume):
-        prepare(market)
-        run_stages(to_run)
+        with prepared(market):
+            run_stages(to_run)
     return {name: stage.table.read() for name, stage in stages.items()}
 
 

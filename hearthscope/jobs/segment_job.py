@@ -14,6 +14,7 @@ from hearthscope.plans.market import Market
 from hearthscope.reports.cohorts import distinct_devices, distinct_households
 from hearthscope.reports.households import segment_sizes, segment_totals
 from hearthscope.settings import DEFAULTS, Settings
+from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import AGES, HOUSEHOLDS, SEGMENT_SCHEMA, check_schema, empty_table
 from hearthscope.sources.stored import StoredTable
@@ -35,7 +36,8 @@ def segment_stage(market: Market, path: str) -> Stage:
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """The segment table at `path`, be it stored by this library or a plain Parquet folder, with its schema checked."""
     table = StoredTable(spark, path)
-    rows = table.read() if table.is_started() else spark.read.parquet(path)
+    is_plain = not table.is_started() and FileSystem(spark, path).exists(path)
+    rows = spark.read.parquet(path) if is_plain else table.read()
     check_schema(rows.schema, SEGMENT_SCHEMA, path)
     return rows.select(*SEGMENT_SCHEMA.names)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +47,31 @@ class Market:
         Name a table in a later call than the tables it is made from.
         """
         kept = run_together(self.sources.spark, [partial(materialize, getattr(self, name)) for name in tables])
-        for name, rows in zip(tables, kept):
-            setattr(self, name, rows)
+        vars(self).update(zip(tables, kept))
         return self
 
+    @contextmanager
+    def partitioned_by_device(self, *tables: str) -> Iterator[Market]:
+        """Within the block, hold the named tables cached and split alike by `ifa`, so that they join in place.
+
+        They must have only a few rows per device. A checkpoint wouldn't do, as it forgets its partitioning; a cached
+        partition that is lost with its executor is computed again.
+        """
+        originals = {name: getattr(self, name) for name in tables}
+        n_partitions = int(self.sources.spark.conf.get("spark.sql.shuffle.partitions"))
+        cached = {
+            name: rows.repartition(n_partitions, "ifa").sortWithinPartitions("ifa").persist()
+            for name, rows in originals.items()
+        }
+        try:
+            run_together(self.sources.spark, [rows.count for rows in cached.values()])
+            vars(self).update(cached)
+            yield self
+        finally:
+            vars(self).update(originals)
+            for rows in cached.values():
+                rows.unpersist()
+
     def check_inputs(self) -> None:
         """Open all five sources, so that a missing folder or a wrong schema stops a run before it writes."""
         sources = ("households", "bands", "telco", "affluence", "apps")

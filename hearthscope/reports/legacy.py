@@ -28,7 +28,7 @@ from hearthscope.operators.joins import lookup
 from hearthscope.plans.market import Market
 from hearthscope.plans.parallel import run_together
 from hearthscope.reports.households import top_states
-from hearthscope.reports.pack import FIGURE, REPORTS, long_form, prepare
+from hearthscope.reports.pack import FIGURE, REPORTS, long_form, prepared
 from hearthscope.sources.workspace import materialize
 
 # The faults that can change each report. The other reports come out the same either way.
@@ -87,9 +87,9 @@ def _legacy_market(rebuilt: Market) -> Market:
     legacy.networks = device_networks(explode_networks(rebuilt.telco, NARROW))
     delivered = rebuilt.affluence.withColumn("delivered_score", F.col("final_score"))
     legacy.latest_affluence = latest_affluence(delivered, carry=["delivered_score"])
-    legacy.keep("segments").keep("scored_members", "segment_devices")
+    legacy.keep("segments").keep("scored_members")
     legacy.roles = rank_rows(legacy.scored_members)
-    return legacy.keep("roles").keep("role_devices")
+    return legacy.keep("roles")
 
 
 def _legacy_top_states(legacy: Market) -> DataFrame:
@@ -102,11 +102,11 @@ def reconcile(market: Market) -> DataFrame:
 
     Both sides are ranked in full, so a name that misses one side's cut still has its value and place there.
     """
-    rebuilt = prepare(Market(market.sources, replace(market.settings, top_k=None), market.segment_table))
-    legacy = _legacy_market(rebuilt)
     legacy_builders = {name: REPORTS[name] for name in FAULTS} | {"top_states": _legacy_top_states}
-    rebuilt_reports = _compute(rebuilt, REPORTS)
-    legacy_reports = rebuilt_reports | _compute(legacy, legacy_builders)
+    with prepared(Market(market.sources, replace(market.settings, top_k=None), market.segment_table)) as rebuilt:
+        rebuilt_reports = _compute(rebuilt, REPORTS)
+        with _legacy_market(rebuilt).partitioned_by_device("segment_devices", "role_devices") as legacy:
+            legacy_reports = rebuilt_reports | _compute(legacy, legacy_builders)
     sides = [
         long_form(reports).select(*FIGURE, F.struct("amount", "place").alias(side))
         for side, reports in (("legacy", legacy_reports), ("rebuilt", rebuilt_reports))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.plans.market import Market
@@ -35,11 +36,15 @@ REPORTS: dict[str, Callable[[Market], DataFrame]] = {
 FIGURE = ("report", "segment", "decision_maker", "dimension", "measure")
 
 
-def prepare(market: Market) -> Market:
-    """Compute what several reports share, after which no report touches a raw source."""
-    market.keep("segments", "networks", "handsets", "app_requests")
-    market.keep("scored_members", "wifi", "segment_devices")
-    return market.keep("role_devices")
+@contextmanager
+def prepared(market: Market) -> Iterator[Market]:
+    """Compute what several reports share.
+
+    Within the block no report touches a raw source, and those on cohorts of devices shuffle only their subtotals.
+    """
+    market.keep("segments").keep("scored_members", "wifi").keep("roles")
+    with market.partitioned_by_device("segment_devices", "role_devices", "networks", "handsets", "app_requests"):
+        yield market
 
 
 def long_form(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,7 +62,7 @@ def _figures(name: str, report: DataFrame) -> DataFrame:
         for measure, amount in amounts.items()
     ]
 
-    def column_or_null(column: str | None, kind: str):
+    def column_or_null(column: str | None, kind: str) -> Column:
         return F.col(column) if column in report.columns else F.lit(None).cast(kind)
 
     return report.select(

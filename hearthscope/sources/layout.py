@@ -21,7 +21,7 @@ def lay_out(rows: DataFrame, source: Source, root: str) -> None:
     The files hold neither country nor period. A delivery appears whole, and one that is already there is an error.
     """
     files = FileSystem(rows.sparkSession, root)
-    incoming = f"{root}/{source.name}/_incoming-{uuid.uuid4().hex[:12]}"
+    incoming = f"{root}/_incoming/{source.name}-{uuid.uuid4().hex[:12]}"
     rows.write.partitionBy("country", source.period).parquet(incoming)
     for country_folder in files.names(incoming):
         for period_folder in files.names(f"{incoming}/{country_folder}"):

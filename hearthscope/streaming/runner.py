@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthscope.settings import DEFAULTS, Settings
+from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import Source
 from hearthscope.sources.stored import VERSION, MergedTable
@@ -50,6 +52,7 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as `10 minutes`, or without one, take those there are and end."""
+        self._claim_output()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.updates().writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
         with _STARTING, _state_off_heap(self.spark):
@@ -64,6 +67,17 @@ class StreamJob(ABC):
         rows = self.sources.stream(source, self.files_per_batch)
         return rows if country is None else rows.where(F.col("country") == country)
 
+    def _claim_output(self) -> None:
+        """Refuse a folder begun by another job or with other settings, whose rows would mix with this run's."""
+        settings, path = self.settings, f"{self.output}/job.json"
+        choices = [settings.country, settings.snapshot, settings.age_period, settings.band_column]
+        claim = json.dumps({"job": type(self).__name__, "settings": choices, "rules": settings.rules.to_config()})
+        files = FileSystem(self.spark, path)
+        if not files.exists(path):
+            files.create_text(path, claim)
+        elif files.read_text(path) != claim:
+            raise ValueError(f"{self.output} was begun by another job or with other settings; see {path}")
+
 
 def upsert_once(table: MergedTable, changes: DataFrame, batch_id: int) -> None:
     """Upsert a batch's changes unless they are already in: the batch id is part of the commit that publishes them."""

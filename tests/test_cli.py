@@ -56,6 +56,7 @@ def test_a_named_query_is_stored_under_its_name(spark, tmp_path):
     assert_rows(StoredTable(spark, str(tmp_path / "eligible_household_count")).read(), [(1,)])
 
 
-def test_bad_input_ends_with_one_clear_line(tmp_path, capsys):
-    assert cli.main(["run", "--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
-    assert capsys.readouterr().err.startswith("hearthscope: no folder matches")
+@pytest.mark.parametrize(("command", "message"), [("run", "no folder matches"), ("reports", "no finished table")])
+def test_bad_input_ends_with_one_clear_line(tmp_path, capsys, command, message):
+    assert cli.main([command, "--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
+    assert capsys.readouterr().err.startswith(f"hearthscope: {message}")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and would only show, at scale."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthscope import Market
 from hearthscope.operators.joins import lookup
-from hearthscope.reports.pack import REPORTS, prepare
+from hearthscope.reports.pack import REPORTS, prepared
 from hearthscope.segments.assignment import segment_households
 from tests.comparing import assert_matches_sql
 
@@ -26,6 +27,16 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def own_steps(rows: DataFrame) -> Iterator[str]:
+    """The steps of a plan, without those that filled a cache which it reads."""
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        step = step.executedPlan() if step.nodeName() == "AdaptiveSparkPlan" else step
+        waiting += [step.children().apply(index) for index in range(step.children().size())]
+        yield step.simpleString(100)
+
+
 def final_plan(rows: DataFrame) -> str:
     rows.collect()
     return plan(rows).partition("== Initial Plan ==")[0]
@@ -94,9 +105,16 @@ def test_reports_force_no_broadcast_and_use_no_python_or_window_over_ids(market,
     assert ("Window " in text) == ("WindowGroupLimit" in text)
 
 
-def test_prepared_reports_touch_no_source_and_hold_without_broadcasts(market, messy_data, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    prepare(market)
-    assert not any("FileScan" in plan(build(market)) for build in REPORTS.values())
-    for name in ("device_vendor_mix", "no_wifi_reach"):
-        assert_matches_sql(REPORTS[name](market), messy_data, name)
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_prepared_reports_reuse_their_partitioning_and_hold_without_broadcasts(market, messy_data, configure, adaptive):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": adaptive})
+    with prepared(market):
+        steps = {name: list(own_steps(build(market))) for name, build in REPORTS.items()}
+        assert not any("FileScan" in step for report in steps.values() for step in report)
+        for name in ("mobile_carriers", "device_vendor_mix", "top_app_categories", "connection_counts", "home_isps"):
+            shuffles = [step for step in steps[name] if step.startswith("Exchange")]
+            assert shuffles and not any("ifa#" in shuffle for shuffle in shuffles)
+        for name in ("device_vendor_mix", "no_wifi_reach"):
+            assert_matches_sql(REPORTS[name](market), messy_data, name)
+        cached = market.handsets
+    assert not cached.storageLevel.useMemory

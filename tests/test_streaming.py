@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hearthscope import Market, open_sources
+from hearthscope import Market, Settings, open_sources
 from hearthscope.sources.stored import StoredTable
 from hearthscope.streaming.devices import CarrierAffluence, LatestAffluence, MultiSimDevices
 from hearthscope.streaming.households import DailySegmentUsage, HouseholdWifi, SegmentAssignments, SegmentedStreamJob
@@ -109,3 +109,10 @@ def test_ingest_tells_resent_records_from_similar_ones(spark, tmp_path):
     assert_rows(job.catch_up(), [("MY", "202104", "WIFI", 4, 1, 0.0), ("MY", "202104", None, 2, 1, 0.0)])
     set_aside = StoredTable(spark, str(tmp_path / "out/quarantine")).read().select("ifa", "reason")
     assert_rows(set_aside, [("a", "no_networks"), ("", "unusable_id")])
+
+
+def test_a_stream_is_not_resumed_with_other_settings(spark, tmp_path):
+    sources = open_sources(spark, deliver(tmp_path / "raw", affluence=[estimate("a", 10)]))
+    LatestAffluence(sources, str(tmp_path / "out")).catch_up()
+    with pytest.raises(ValueError, match="other settings"):
+        LatestAffluence(sources, str(tmp_path / "out"), Settings(country="ID")).catch_up()
