@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from hearthscope.campaigns.audiences import export_lists
 from hearthscope.catalog import named_queries
 from hearthscope.enrichment.wifi import with_wifi
-from hearthscope.jobs.backfill import MonthlyAppUsage
+from hearthscope.jobs.backfill import category_totals, run_backfill
 from hearthscope.jobs.refresh import refresh_segment_table
 from hearthscope.jobs.report_job import role_table, run_both_jobs, run_report_job
 from hearthscope.jobs.segment_job import read_segments, run_segment_job, segment_all_countries
@@ -90,9 +90,7 @@ def snapshots(sources: Sources, settings: Settings, args: argparse.Namespace) ->
 
 def backfill(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
     """Bring monthly app usage up to date with new, late and resent rows."""
-    usage = MonthlyAppUsage(sources, f"{args.output}/app_months")
-    usage.backfill()
-    _show(usage.category_totals(), args)
+    _show(category_totals(run_backfill(sources, f"{args.output}/app_months")), args)
 
 
 def validate(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:

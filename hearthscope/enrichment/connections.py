@@ -89,7 +89,7 @@ def device_handsets(telco: DataFrame, as_of: date | None = None) -> DataFrame:
     records = records.withColumn("n_networks", network_count())
     values = {
         "age": F.col("device_age"),
-        "dated": F.col("device_age").isNotNull().cast("long"),
+        "dated": F.col("device_age").isNotNull().cast("double"),
         "wifi": F.col("wifi_connections_count"),
         "cel": F.col("cel_connections_count"),
     }

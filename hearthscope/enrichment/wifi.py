@@ -1,4 +1,4 @@
-"""Whether a household has Wi-Fi at home, judged by the networks that its segmented devices were seen on."""
+"""Whether a household has Wi-Fi at home, going by the networks that its segmented devices were seen on."""
 
 from __future__ import annotations
 

@@ -7,6 +7,8 @@ adding to it, and can be repeated safely.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,98 +17,84 @@ from hearthscope.functions.values import total
 from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import APPS
 from hearthscope.sources.stored import StoredTable
+from hearthscope.sources.workspace import materialize
 
 # A month closes at the start of this day of the next month, UTC.
 CLOSING_DAY = 8
 
 MONTH = ["country", "data_month"]
 KEY = [*MONTH, "ifa", "app_l1_name"]
-MEASURES = ["n_rows", "n_late", "sum_brq", "late_brq"]
 
 
 def arrived_late() -> Column:
     return F.col("loaded_at") >= day_of_next_month("data_month", CLOSING_DAY)
 
 
-def device_totals(apps: DataFrame, only_late: bool = False) -> DataFrame:
+def device_totals(apps: DataFrame) -> DataFrame:
     """Observations and their requests per month, device and category, in all and for the late ones."""
-    observations = apps.groupBy(*APPS.content_columns).agg(F.min("loaded_at").alias("loaded_at"))
-    if only_late:
-        observations = observations.where(arrived_late())
+    observations = apps.groupBy(*APPS.content_columns).agg(F.bool_and(arrived_late()).alias("is_late"))
     return observations.groupBy(*KEY).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(arrived_late()).alias("n_late"),
+        F.count_if("is_late").alias("n_late"),
         total("brq_count").alias("sum_brq"),
-        total(F.when(arrived_late(), F.col("brq_count"))).alias("late_brq"),
+        total(F.when(F.col("is_late"), F.col("brq_count"))).alias("late_brq"),
     )
 
 
-def merge_late_totals(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """Stored totals with their late part replaced by `late`."""
-    on_time = stored.withColumns(
-        {
-            "n_rows": F.col("n_rows") - F.col("n_late"),
-            "sum_brq": F.col("sum_brq") - F.col("late_brq"),
-            "n_late": F.lit(0),
-            "late_brq": F.lit(0),
-        }
-    )
-    return on_time.unionByName(late).groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in MEASURES))
+def on_time_part(totals: DataFrame) -> DataFrame:
+    part = {"n_rows": F.col("n_rows") - F.col("n_late"), "sum_brq": F.col("sum_brq") - F.col("late_brq")}
+    nothing = F.lit(0).cast("long")
+    return totals.withColumns({**part, "n_late": nothing, "late_brq": nothing}).where(F.col("n_rows") > 0)
+
+
+def late_part(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("n_late") > 0).withColumns({"n_rows": F.col("n_late"), "sum_brq": F.col("late_brq")})
 
 
-class MonthlyAppUsage:
-    """The table at `path`, laid out by country and month.
+def run_backfill(sources: Sources, path: str) -> DataFrame:
+    """Bring the table at `path`, laid out by country and month, up to date and return it.
 
-    Its commits record how many on-time and late rows each month had, which tells the next run the months to touch.
+    A month with new on-time rows is first stored from those alone, and late observations are then merged in. Each
+    commit records how many rows of either kind every month had, so months without news are never touched.
     """
+    apps, table = sources.read(APPS), StoredTable(sources.spark, path, partition_by=MONTH)
+    on_time, late = _delivered_rows(apps)
+    stored_on_time, stored_late = (table.note().get(kind, {}) for kind in ("on_time", "late"))
+    to_load = {month for month in on_time if on_time[month] != stored_on_time.get(month)}
+    still_merged = {month: count for month, count in stored_late.items() if month not in to_load}
+    to_merge = {month for month in late if late[month] != still_merged.get(month)}
+    totals = materialize(device_totals(_in_months(apps, to_load | to_merge)))
+
+    def store(rows: DataFrame, months: Collection[str], merged: dict[str, int]) -> None:
+        table.replace_partitions(rows, [month.split("/") for month in months], {"on_time": on_time, "late": merged})
+
+    if to_load or not table.exists():
+        store(on_time_part(_in_months(totals, to_load)), to_load, still_merged)
+    if to_merge:
+        parts = _in_months(on_time_part(table.read()).unionByName(late_part(totals)), to_merge)
+        store(parts.groupBy(*KEY).agg(*_sums("n_rows", "n_late", "sum_brq", "late_brq")), to_merge, late)
+    return table.read()
+
 
-    def __init__(self, sources: Sources, path: str) -> None:
-        self.table = StoredTable(sources.spark, path, partition_by=MONTH)
-        self._apps = sources.read(APPS)
-        counts = self._apps.groupBy(F.concat_ws("/", *MONTH), arrived_late()).count().collect()
-        self._delivered = {
-            "on_time": {month: count for month, late, count in counts if not late},
-            "late": {month: count for month, late, count in counts if late},
-        }
-
-    def load_on_time(self) -> None:
-        """Store the months that have new on-time rows, from their on-time rows alone."""
-        months = self._changed_months("on_time")
-        if months or not self.table.exists():
-            merged_late = {month: n for month, n in self.table.note().get("late", {}).items() if month not in months}
-            totals = device_totals(_in_months(self._apps, months).where(~arrived_late()))
-            self._store(totals, months, {"on_time": self._delivered["on_time"], "late": merged_late})
-
-    def backfill(self) -> None:
-        """Merge late observations into the months that have new late rows. Other months' files stay as they are."""
-        self.load_on_time()
-        if months := self._changed_months("late"):
-            late = device_totals(_in_months(self._apps, months), only_late=True)
-            self._store(merge_late_totals(_in_months(self.table.read(), months), late), months, self._delivered)
-
-    def category_totals(self) -> DataFrame:
-        """The stored table summed per country, month and category."""
-        return (
-            self.table.read()
-            .groupBy(*MONTH, "app_l1_name")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.sum("n_late").alias("n_late"),
-                F.count("ifa").alias("n_devices"),
-                F.sum("sum_brq").alias("sum_brq"),
-                F.sum("late_brq").alias("late_brq"),
-            )
-        )
-
-    def _changed_months(self, kind: str) -> list[str]:
-        stored = self.table.note().get(kind, {})
-        return [month for month, count in self._delivered[kind].items() if stored.get(month) != count]
-
-    def _store(self, totals: DataFrame, months: list[str], note: dict) -> None:
-        self.table.replace_partitions(totals, [month.split("/") for month in months], note)
-
-
-def _in_months(rows: DataFrame, months: list[str]) -> DataFrame:
+def category_totals(usage: DataFrame) -> DataFrame:
+    """The stored table summed per country, month and category."""
+    categories = usage.groupBy(*MONTH, "app_l1_name")
+    return categories.agg(*_sums("n_rows", "n_late"), F.count("ifa").alias("n_devices"), *_sums("sum_brq", "late_brq"))
+
+
+def _delivered_rows(apps: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    """The numbers of on-time and of late rows by `country/month`."""
+    on_time, late = {}, {}
+    for country, month, is_late, count in apps.groupBy(*MONTH, arrived_late()).count().collect():
+        (late if is_late else on_time)[f"{country}/{month}"] = count
+    return on_time, late
+
+
+def _in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
     """The rows of some `country/month` pairs. The test on the month alone is the one that reaches the scan."""
     periods = sorted({month.partition("/")[2] for month in months})
-    return rows.where(F.col("data_month").isin(periods) & F.concat_ws("/", *MONTH).isin(months))
+    return rows.where(F.col("data_month").isin(periods) & F.concat_ws("/", *MONTH).isin(sorted(months)))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

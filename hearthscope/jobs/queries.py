@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscope.jobs.backfill import MonthlyAppUsage
+from hearthscope.jobs.backfill import category_totals, run_backfill
 from hearthscope.jobs.refresh import refresh_segment_table
 from hearthscope.jobs.report_job import role_table, run_both_jobs, run_report_job
 from hearthscope.jobs.segment_job import run_segment_job, segment_all_countries, segment_stage
@@ -72,6 +72,4 @@ def merge_household_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_app_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly app usage per category after resent rows are dropped and late ones merged in."""
-    usage = MonthlyAppUsage(open_sources(spark, data_dir), new_run_folder(spark, "app-months"))
-    usage.backfill()
-    return usage.category_totals()
+    return category_totals(run_backfill(open_sources(spark, data_dir), new_run_folder(spark, "app-months")))

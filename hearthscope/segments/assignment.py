@@ -22,7 +22,7 @@ def segment_households(
     """The segment table: one row per distinct listing of a household, member device and segment.
 
     `bands` has `ifa` and `age_band`, and a device may have several. Segments overlap, some households get none, and
-    a device that several households list is labelled in each. All listings of a household id are judged together,
+    a device that several households list is labelled in each. All listings of a household id are taken together,
     unless `within` names columns, such as the snapshot, that keep them apart.
 
     Listings are made distinct before their members are exploded, so the far larger result needs no such step, and a

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them; any classic session will do."""
 
 from __future__ import annotations
 
@@ -6,22 +6,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; the library also runs in a session made elsewhere.
-RECOMMENDED = {
+# Options that can only be set before the session starts.
+AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The reports share most of their generated code, which these two let Spark compile once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Options that are set only where the deployment hasn't chosen a value.
+TUNING = {
+    # The reports share most of their generated code, which is then compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A hot id compresses well, so its partition holds more rows than its size suggests.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("hearthscope").config(map={**RECOMMENDED, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("hearthscope").config(map={**AT_START, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for option, value in TUNING.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+    return spark

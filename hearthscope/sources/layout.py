@@ -39,10 +39,8 @@ def delivery_folders(spark: SparkSession, data_dir: str, *wanted: Source, only:
     if isinstance(sources, FolderSources):
         return sources
     root = new_run_folder(spark, "deliveries")
-
-    def unpack(source: Source) -> None:
-        rows = sources.read(source) if only is None else sources.read(source, only.country, only.periods_of(source))
-        lay_out(rows, source, root)
-
-    run_together(spark, [partial(unpack, source) for source in wanted])
+    read = sources.read if only is None else lambda source: sources.read(source, only.country, only.periods_of(source))
+    # All tables pass their schema check before any is written.
+    tables = run_together(spark, [partial(read, source) for source in wanted])
+    run_together(spark, [partial(lay_out, rows, source, root) for rows, source in zip(tables, wanted)])
     return FolderSources(spark, root, missing_is_empty=True)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hearthscope import Market, Settings, open_sources
-from hearthscope.jobs.backfill import MonthlyAppUsage
+from hearthscope.jobs.backfill import category_totals, run_backfill
 from hearthscope.jobs.refresh import refresh_segment_table
 from hearthscope.jobs.report_job import run_both_jobs
 from hearthscope.jobs.segment_job import read_segments, run_segment_job, segment_all_countries, segment_stage
@@ -145,24 +145,27 @@ def test_a_backfill_touches_only_the_months_with_news(spark, tmp_path, stopped_b
     raw, output = tmp_path / "raw", tmp_path / "out"
     april, may = spell("a", "games", 5), spell("a", "games", 7, data_month="202105")
 
-    def backfill() -> MonthlyAppUsage:
-        usage = MonthlyAppUsage(open_sources(spark, raw), str(output))
-        usage.backfill()
-        return usage
+    def backfill():
+        return category_totals(run_backfill(open_sources(spark, raw), str(output)))
 
     deliver(raw, apps=[april, may])
-    _, may_folder = backfill().table.folders()
+    backfill()
+    _, may_folder = StoredTable(spark, str(output)).folders()
     closed = {"loaded_at": utc("2021-05-08")}
     deliver(raw, "late", apps=[april | closed, spell("b", "games", 100, **closed)])
-    with stopped_before_commit("_commits"):
-        backfill()
-    assert may_folder in backfill().table.folders()
+    backfill()
+    assert may_folder in StoredTable(spark, str(output)).folders()
 
+    # An on-time row reloads April, and the job stops before April's late rows are merged in again.
     deliver(raw, "straggler", apps=[spell("c", "games", None, loaded_at=utc("2021-05-07T23:59:59"))])
+    with stopped_before_commit("0000000004.json"):
+        backfill()
+    may_totals = ("MY", "202105", "games", 1, 0, 1, 7, 0)
+    on_time_only = category_totals(StoredTable(spark, str(output)).read())
+    assert_rows(on_time_only, [("MY", "202104", "games", 2, 0, 2, 5, 0), may_totals])
     backfill()
     before = commits(output)
-    expected = [("MY", "202104", "games", 3, 1, 3, 105, 100), ("MY", "202105", "games", 1, 0, 1, 7, 0)]
-    assert_rows(backfill().category_totals(), expected)
+    assert_rows(backfill(), [("MY", "202104", "games", 3, 1, 3, 105, 100), may_totals])
     assert commits(output) == before
 
 
