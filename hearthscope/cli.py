@@ -129,7 +129,7 @@ def query(sources: Sources, settings: Settings, args: argparse.Namespace) -> Non
     """Run a named query, and store its result if an output folder is given."""
     function = named_queries()[args.name]
     options = {"settings": settings} if "settings" in inspect.signature(function).parameters else {}
-    result = function(sources.spark, sources.root, **options)
+    result = function(sources.spark, sources, **options)
     if args.output:
         table = StoredTable(sources.spark, f"{args.output}/{args.name}")
         table.replace(result)
@@ -146,13 +146,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         command.add_argument("--data", required=True, help="the root of the delivery folders or flat tables")
-        if handler is not query:
-            command.add_argument(
-                "--source",
-                action="append",
-                metavar="NAME=PATH",
-                help="a source whose period folders lie elsewhere, such as ages=s3a://feeds/{country}/age",
-            )
+        command.add_argument(
+            "--source",
+            action="append",
+            metavar="NAME=PATH",
+            help="a source whose period folders lie elsewhere, such as ages=s3a://feeds/{country}/age",
+        )
         command.add_argument("--output", required=handler is not query, help="the folder for stored tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print per table")
         if reads_segments:
@@ -216,8 +215,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _open_sources(args: argparse.Namespace) -> Sources:
     spark = build_session()
-    if elsewhere := getattr(args, "source", None):
-        return FolderSources(spark, args.data, dict(entry.partition("=")[::2] for entry in elsewhere))
+    if args.source:
+        return FolderSources(spark, args.data, dict(entry.partition("=")[::2] for entry in args.source))
     return open_sources(spark, args.data)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthscope.enrichment.sims import carrier_volumes
@@ -27,6 +27,7 @@ DEVICE_MONTH = ["ifa", "data_month"]
 def predict_age_bands(devices: DataFrame, declared_bands: DataFrame, features: DataFrame, output: str) -> DataFrame:
     """Predict a band for each addressable `ifa` in `devices`, learning from those that always declared the same one."""
     declared = device_band_masks(declared_bands).where(F.bit_count("band_mask") == 1)
+    # The bits below a single set bit count its position, which is the band's number.
     known = declared.select("ifa", F.bit_count(F.col("band_mask") - 1).alias("label"))
     examples = devices.where(is_addressable()).select("ifa").distinct().join(known, "ifa", "left")
     examples = examples.withColumn("held_out", F.col("label").isNotNull() & is_held_out("ifa", "age"))
@@ -53,10 +54,13 @@ def predict_affluence(segments: DataFrame, latest_affluence: DataFrame, features
         .join(latest_affluence.select("ifa", F.col("final_score").alias("label")), "ifa", "left")
         .withColumn("held_out", F.col("label").isNotNull() & is_held_out("ifa", "affluence"))
     )
-    housemates = _housemate_scores(members, examples.where(~F.col("held_out")))
-    inputs = stack(features, home_features(segments, "ifa"), housemates)
+    training = examples.where(~F.col("held_out"))
+    inputs = stack(features, home_features(segments, "ifa"), _housemate_scores(members, training))
     scored = StoredModel(segments.sparkSession, output, AFFLUENCE_TASK).learn(examples, inputs, ["ifa"])
-    return scored.withColumnsRenamed({"label": "known_score", "prediction": "predicted_score"})
+    # A linear estimate can leave the scale, so it is held within the scores that it learnt from.
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    estimate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return scored.select("ifa", F.col("label").alias("known_score"), "held_out", estimate.alias("predicted_score"))
 
 
 def _housemate_scores(members: DataFrame, scores: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def predict_churn(connections: DataFrame, members: DataFrame, month: str, output
     volumes = carrier_volumes(connections.where(F.col("data_month") <= shift_month(month, 1))).repartition("ifa")
     timeline = Window.partitionBy("ifa").orderBy(month_index("data_month"))
 
-    def differs_at(offset: int):
+    def differs_at(offset: int) -> Column:
         return (F.first("carrier").over(timeline.rangeBetween(offset, offset)) != F.col("carrier")).cast("int")
 
     history = materialize(

@@ -95,7 +95,8 @@ def _assign_clusters(shares: DataFrame, n_clusters: int, seed: int) -> DataFrame
     if not vocabulary:
         return shares.withColumn("cluster_no", F.lit(0))
     vectors = materialize(with_vectors(shares, vocabulary))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=20, predictionCol="cluster_no").fit(vectors)
+    # The block solver fails when there are fewer distinct vectors than clusters.
+    model = KMeans(k=n_clusters, seed=seed, maxIter=20, solver="row", predictionCol="cluster_no").fit(vectors)
     return model.transform(vectors).drop("features")
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthscope.functions.values import row_digest
 from hearthscope.operators.joins import lookup
 from hearthscope.segments.members import device_band_masks, eligible_households, explode_members, has_any_band
 from hearthscope.segments.rules import LIFE_STAGES, Rule, RuleSet
@@ -25,8 +26,8 @@ def segment_households(
     a device that several households list is labelled in each. All listings of a household id are taken together,
     unless `within` names columns, such as the snapshot, that keep them apart.
 
-    Listings are made distinct before their members are exploded, so the far larger result needs no such step, and a
-    caller that doesn't select the member list never shuffles it per member.
+    Listings are made distinct before their members are exploded, so the far larger result needs no such step. A member
+    list is shuffled per listing and never per member, which would cost the square of its length.
     """
     listings = eligible_households(households).select(*within, *HOUSEHOLDS.file_schema.names).distinct()
     masks = device_band_masks(bands)
@@ -56,15 +57,22 @@ def _label_households(listings: DataFrame, masks: DataFrame, rules: list[Rule],
 
 def _label_members(listings: DataFrame, masks: DataFrame, rules: list[Rule]) -> DataFrame:
     labels = F.array(*(F.when(_matches(rule), rule.name) for rule in rules))
-    members = _members_with_bands(listings, masks, rules)
-    return members.select("*", F.explode(labels).alias("segment")).where(F.col("segment").isNotNull())
+    listings = listings.withColumn("listing", row_digest(listings.columns))
+    members = _members_with_bands(listings, masks, rules).drop("household_members")
+    labelled = members.select("*", F.explode(labels).alias("segment")).where(F.col("segment").isNotNull())
+    # As an outer join on a unique key, this last step vanishes from the plan when the lists aren't selected.
+    lists = listings.groupBy("listing").agg(F.first(_list_if_sized_for(rules)).alias("household_members"))
+    return labelled.join(lists, "listing", "left")
 
 
 def _members_with_bands(listings: DataFrame, masks: DataFrame, rules: list[Rule]) -> DataFrame:
-    smallest, greatest = min(rule.min_size for rule in rules), max(rule.max_size for rule in rules)
+    return lookup(explode_members(listings, F.array_distinct(_list_if_sized_for(rules))), masks, "ifa")
+
+
+def _list_if_sized_for(rules: list[Rule]) -> Column:
     # A filter would be pushed below the distinct step, and each use of the listings would then shuffle its own copy.
-    candidates = F.when(F.col("household_size").between(smallest, greatest), F.array_distinct("household_members"))
-    return lookup(explode_members(listings, candidates), masks, "ifa")
+    smallest, greatest = min(rule.min_size for rule in rules), max(rule.max_size for rule in rules)
+    return F.when(F.col("household_size").between(smallest, greatest), F.col("household_members"))
 
 
 def _matches(rule: Rule) -> Column:

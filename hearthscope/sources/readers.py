@@ -216,8 +216,13 @@ def file_fingerprint(rows: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
 
 
-def open_sources(spark: SparkSession, root: str) -> Sources:
-    """The sources below `root`, in whichever of the two forms lies there."""
+def open_sources(spark: SparkSession, root: str | Sources) -> Sources:
+    """The sources below `root`, in whichever of the two forms lies there.
+
+    Sources that are already open pass through, so any query can run on ones with locations of their own.
+    """
+    if isinstance(root, Sources):
+        return root
     names = FileSystem(spark, str(root)).names(str(root))
     if any(f"{source.name}.parquet" in names for source in ALL_SOURCES):
         return TableSources(spark, root)

@@ -14,7 +14,7 @@ from hearthscope.learning.training import Classification, Regression, StoredMode
 from hearthscope.segments.rules import AGE_BANDS
 from hearthscope.sources.stored import StoredTable
 from tests.comparing import assert_rows, duck, sql_rows
-from tests.tables import age, frame, write_tables
+from tests.tables import age, frame, household, spell, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +144,15 @@ def test_usage_clusters_are_tight_and_their_distances_exact(spark, data_dir, tmp
         assert centre.mean_share == pytest.approx(means.loc[centre.cluster_no, centre.app_l1_name])
 
 
+def test_fewer_kinds_of_usage_than_clusters(spark, tmp_path):
+    usage = {"a": ["games"], "b": ["games", "games"], "c": ["games", "news", None]}
+    apps = [spell(ifa, category, 1) for ifa, categories in usage.items() for category in categories]
+    data_dir = write_tables(tmp_path, households=[household(ifa, [ifa]) for ifa in "abcd"], apps=apps)
+    a, b, c = sorted(queries.learn_usage_clusters(spark, data_dir).collect())
+    assert a.cluster_no == b.cluster_no != c.cluster_no
+    assert [(row.n_app_rows, row.distance) for row in (a, b, c)] == [(1, 0), (2, 0), (2, 0)]
+
+
 def test_a_stored_model_scores_new_rows_with_missing_and_unknown_features(spark, tmp_path):
     examples = spark.range(60).select("id", (3.0 * F.col("id") + 10).alias("label"), F.lit(False).alias("held_out"))
     features = spark.range(60).select("id", F.lit("x").alias("feature"), F.col("id").cast("double").alias("value"))

@@ -27,14 +27,18 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def own_steps(rows: DataFrame) -> Iterator[str]:
+def own_steps(rows: DataFrame) -> Iterator:
     """The steps of a plan, without those that filled a cache which it reads."""
     waiting = [rows._jdf.queryExecution().executedPlan()]
     while waiting:
         step = waiting.pop()
         step = step.executedPlan() if step.nodeName() == "AdaptiveSparkPlan" else step
         waiting += [step.children().apply(index) for index in range(step.children().size())]
-        yield step.simpleString(100)
+        yield step
+
+
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    return [list(step.schema().fieldNames()) for step in own_steps(rows) if step.nodeName() == "Exchange"]
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -62,8 +66,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
     assert not is_split(rows.join(summary, "key"))
 
 
-def test_segment_joins_split_a_hot_device_and_a_hot_household(spark, configure):
-    configure(AS_IF_LARGE)
+@pytest.mark.parametrize(("join", "hash_up_to"), [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
+def test_segment_joins_split_a_hot_device_and_a_hot_household(spark, configure, join, hash_up_to):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_up_to})
     numbers = spark.range(0, 30_000, numPartitions=8)
     households = numbers.selectExpr(
         "if(id % 3 = 0, 'hot home', md5(string(-id))) AS household_id",
@@ -73,8 +78,8 @@ def test_segment_joins_split_a_hot_device_and_a_hot_household(spark, configure):
     )
     bands = numbers.selectExpr("if(id = 0, 'hot device', md5(string(id))) AS ifa", "'25-34' AS age_band")
     segments = segment_households(households, bands).agg(F.count("*"), F.max("ifa"), F.max("household_id"))
-    joins = re.findall(r"SortMergeJoin\S*", final_plan(segments))
-    assert joins == ["SortMergeJoin(skew=true)"] * 3
+    joins = re.findall(r"\w+Join\S*", final_plan(segments))
+    assert joins == [f"{join}(skew=true)"] * 3
     assert segments.collect()[0][0] == 60_000
 
 
@@ -86,6 +91,13 @@ def test_segments_scan_each_source_once_with_filters_pushed_down(market):
     assert "StringStartsWith(run_date,2021-09)" in ages and "label" not in ages
 
 
+def test_member_lists_are_never_shuffled_per_member(market, configure):
+    configure(AS_IF_LARGE)
+    shuffled = shuffled_columns(market.segment_table)
+    assert shuffled and not any("household_members" in columns and "ifa" in columns for columns in shuffled)
+    assert "sha2" not in plan(market.segments)
+
+
 def test_summaries_read_only_the_columns_that_they_need(market):
     def read_schema(rows: DataFrame) -> str:
         return re.search(r"ReadSchema: (.*)", plan(rows))[1]
@@ -109,11 +121,11 @@ def test_reports_force_no_broadcast_and_use_no_python_or_window_over_ids(market,
 def test_prepared_reports_reuse_their_partitioning_and_hold_without_broadcasts(market, messy_data, configure, adaptive):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": adaptive})
     with prepared(market):
-        steps = {name: list(own_steps(build(market))) for name, build in REPORTS.items()}
-        assert not any("FileScan" in step for report in steps.values() for step in report)
+        reports = {name: build(market) for name, build in REPORTS.items()}
+        assert not any("parquet" in step.nodeName() for report in reports.values() for step in own_steps(report))
         for name in ("mobile_carriers", "device_vendor_mix", "top_app_categories", "connection_counts", "home_isps"):
-            shuffles = [step for step in steps[name] if step.startswith("Exchange")]
-            assert shuffles and not any("ifa#" in shuffle for shuffle in shuffles)
+            shuffled = shuffled_columns(reports[name])
+            assert shuffled and not any("ifa" in columns for columns in shuffled)
         for name in ("device_vendor_mix", "no_wifi_reach"):
             assert_matches_sql(REPORTS[name](market), messy_data, name)
         cached = market.handsets
