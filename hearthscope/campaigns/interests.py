@@ -22,18 +22,16 @@ def affinity_index(segments: DataFrame, categories_used: DataFrame) -> DataFrame
     which gives all the totals in the same pass.
     """
     device_segments = segments.groupBy("ifa").agg(F.collect_set("segment").alias("segments"))
-    device_categories = categories_used.groupBy("ifa").agg(F.collect_list("app_l1_name").alias("categories"))
-
-    def each_and_any(values: str) -> Column:
-        return F.explode(F.array_append(values, F.lit(None).cast("string")))
+    any_category = categories_used.select("ifa", F.lit(None).cast("string")).distinct()
+    device_categories = categories_used.select("ifa", "app_l1_name").union(any_category)
+    each_and_any_segment = F.explode(F.array_append("segments", F.lit(None).cast("string")))
 
     def value_for_any(dimension: str, measure: str, within: str) -> Column:
         return F.max(F.when(F.col(dimension).isNull(), F.col(measure))).over(Window.partitionBy(within))
 
     return (
-        device_segments.join(device_categories, "ifa")
-        .select(each_and_any("segments").alias("segment"), "categories")
-        .select("segment", each_and_any("categories").alias("app_l1_name"))
+        lookup(device_categories, device_segments, "ifa")
+        .select(each_and_any_segment.alias("segment"), "app_l1_name")
         .groupBy("segment", "app_l1_name")
         .agg(F.count("*").alias("n_devices"))
         .withColumn("reach", F.col("n_devices") / value_for_any("app_l1_name", "n_devices", within="segment"))
@@ -67,8 +65,8 @@ def category_rules(
 ) -> DataFrame:
     """Rules of the form "households that use these one or two categories also use that one"."""
     usage = lookup(addressable_members(members), categories_used, "ifa")
-    baskets = usage.groupBy("household_id").agg(F.collect_set("app_l1_name").alias("items"))
-    return association_rules(baskets, min_support, min_confidence).select(
+    contents = usage.select(F.col("household_id").alias("basket"), F.col("app_l1_name").alias("item")).distinct()
+    return association_rules(contents, min_support, min_confidence).select(
         F.get("conditions", 0).alias("if_first"),
         F.get("conditions", 1).alias("if_second"),
         F.col("consequence").alias("then_category"),

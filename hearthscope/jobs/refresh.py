@@ -27,10 +27,6 @@ def refresh_segment_table(sources: Sources, output: str, age_period: str, settin
     the bands of its latest period. The changes are kept in `<output>/segment_changes/<age_period>`. Applying the same
     runs again writes nothing and returns those stored changes.
     """
-
-    def at(period: str) -> Market:
-        return Market(sources, replace(settings, age_period=period))
-
     market = Market(sources, settings)
     table = StoredTable(sources.spark, f"{output}/segments")
     changes = StoredTable(sources.spark, f"{output}/segment_changes/{age_period}")
@@ -41,12 +37,15 @@ def refresh_segment_table(sources: Sources, output: str, age_period: str, settin
         raise ValueError(f"{table.path} was built from other deliveries or settings; run the segment job instead")
     if age_period <= settings.age_period:
         raise ValueError(f"age period {age_period} is not later than the table's own, {settings.age_period}")
-    updates = {**applied, age_period: as_recorded(at(age_period).provenance(AGES))}
+    later = {period: Market(sources, replace(settings, age_period=period)) for period in sorted({*applied, age_period})}
+    updates = {period: as_recorded(run.provenance(AGES)) for period, run in later.items()}
     if updates == applied:
         return changes.read()
 
-    bands = reduce(supersede_bands, (at(period).bands for period in sorted(updates)), market.bands)
-    touched = materialize_as_table(households_listing(market.households, at(age_period).bands))
+    bands = reduce(supersede_bands, (run.bands for run in later.values()), market.bands)
+    # A period that was applied before counts as news again if late files have reached it since.
+    news = [run.bands for period, run in later.items() if updates[period] != applied.get(period)]
+    touched = materialize_as_table(households_listing(market.households, reduce(DataFrame.union, news)))
     households = lookup(market.households, touched, "household_id", "left_semi")
     relabelled = materialize(segment_households(households, bands, settings.rules))
     # The changes go first: they can't be worked out once the table has moved on.

@@ -6,14 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscope.learning.training import (
-    Classification,
-    StoredModel,
-    commonest_features,
-    feature_list,
-    is_held_out,
-    with_vectors,
-)
+from hearthscope.learning.training import Classification, StoredModel, commonest_features, is_held_out, with_vectors
 from hearthscope.operators.joins import lookup
 from hearthscope.segments.members import addressable_members
 from hearthscope.sources.stored import StoredTable
@@ -61,54 +54,56 @@ def score_lookalikes(
     )
 
 
-def usage_shares(members: DataFrame, categories_used: DataFrame) -> DataFrame:
-    """Per household with app usage: its devices' `n_app_rows`, and each category's share of them as `feature_list`."""
-    households = (
-        lookup(addressable_members(members), categories_used, "ifa")
-        .groupBy("household_id", F.col("app_l1_name").alias("feature"))
-        .agg(F.sum("n_rows").alias("value"))
-        .groupBy("household_id")
-        .agg(F.sum("value").alias("n_app_rows"), feature_list())
-    )
-    shares = F.transform("feature_list", lambda used: used.withField("value", used["value"] / F.col("n_app_rows")))
-    return households.withColumn("feature_list", shares)
+def household_usage(members: DataFrame, categories_used: DataFrame) -> DataFrame:
+    """Per household and category, the app rows of its distinct addressable devices as `n_rows`."""
+    usage = lookup(addressable_members(members), categories_used, "ifa")
+    return usage.groupBy("household_id", "app_l1_name").agg(F.sum("n_rows").alias("n_rows"))
 
 
-def cluster_by_usage(shares: DataFrame, output: str, n_clusters: int = 7, seed: int = 0) -> DataFrame:
-    """Group households by their `usage_shares` with k-means; `distance` is to the mean of the cluster as returned.
+def cluster_by_usage(usage: DataFrame, output: str, n_clusters: int = 7, seed: int = 0) -> DataFrame:
+    """Group households by each category's share of their usage with k-means; `distance` is to the cluster's mean.
 
     Each cluster's size and mean share per category are stored in `output`.
     """
-    # The seeded start of k-means depends on the order of the rows, which a shuffle doesn't fix.
-    clustered = _assign_clusters(materialize(shares.sortWithinPartitions(*KEY)), n_clusters, seed)
-    used = clustered.select("cluster_no", F.inline("feature_list").alias("app_l1_name", "share"))
-    sums = used.groupBy("cluster_no", "app_l1_name").agg(F.sum("share").alias("total"))
+    usage = materialize(usage)
+    share = F.col("n_rows") / F.col("n_app_rows")
+    households = usage.groupBy("household_id").agg(F.sum("n_rows").alias("n_app_rows"))
+    features = lookup(usage, households, KEY).withColumns({"feature": F.col("app_l1_name"), "value": share})
+    vocabulary = commonest_features(usage.select(F.col("app_l1_name").alias("feature")), min_rows=1)
+    clustered = _k_means(with_vectors(households, features, KEY, vocabulary), n_clusters, seed)
+
+    shares = materialize(lookup(usage, clustered, KEY).withColumn("share", share))
+    sums = shares.groupBy("cluster_no", "app_l1_name").agg(F.sum("share").alias("total"))
     sizes = clustered.groupBy("cluster_no").agg(F.count("*").alias("n_households"))
     mean_share = F.col("total") / F.col("n_households")
-    centres = StoredTable(shares.sparkSession, output)
+    centres = StoredTable(usage.sparkSession, output)
     centres.replace(sizes.join(sums, "cluster_no").withColumn("mean_share", mean_share).drop("total"))
-    return _distances_to_centres(clustered, centres.read())
+    return _distances_to_centres(shares, centres.read())
 
 
-def _assign_clusters(shares: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    vocabulary = commonest_features(shares.select(F.inline("feature_list")), min_rows=1)
-    if not vocabulary:
-        return shares.withColumn("cluster_no", F.lit(0))
-    vectors = materialize(with_vectors(shares, vocabulary))
+def _k_means(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    # The seeded start depends on the order of the rows, which a shuffle doesn't fix.
+    vectors = materialize(vectors.sortWithinPartitions(*KEY))
+    if vectors.isEmpty():
+        return vectors.withColumn("cluster_no", F.lit(0)).drop("features")
     # The block solver fails when there are fewer distinct vectors than clusters.
     model = KMeans(k=n_clusters, seed=seed, maxIter=20, solver="row", predictionCol="cluster_no").fit(vectors)
     return model.transform(vectors).drop("features")
 
 
-def _distances_to_centres(clustered: DataFrame, centres: DataFrame) -> DataFrame:
+def _distances_to_centres(shares: DataFrame, centres: DataFrame) -> DataFrame:
     """Distances over all categories, including any that were too rare to take part in the clustering."""
-    means = centres.groupBy("cluster_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("app_l1_name", "mean_share"))).alias("means")
+    squared_mean = F.col("mean_share") ** 2
+    lengths = centres.groupBy("cluster_no").agg(
+        F.sum(squared_mean).alias("squared_length"), F.count("*").alias("width")
     )
-    squared_gaps = F.map_zip_with(
-        "means", F.map_from_entries("feature_list"), lambda _, mean, share: (mean - F.coalesce(share, F.lit(0.0))) ** 2
+    in_used = F.sum((F.col("share") - F.col("mean_share")) ** 2)
+    # In the categories that a household doesn't use, if there are any, the gap is the rest of the centre.
+    in_unused = F.when(F.count("*") < F.max("width"), F.max("squared_length") - F.sum(squared_mean))
+    return (
+        lookup(shares, centres, ["cluster_no", "app_l1_name"])
+        # One row per cluster.
+        .join(F.broadcast(lengths), "cluster_no")
+        .groupBy("household_id", "n_app_rows", "cluster_no")
+        .agg(F.sqrt(in_used + F.greatest(in_unused, F.lit(0.0))).alias("distance"))
     )
-    distance = F.sqrt(F.aggregate(F.map_values(squared_gaps), F.lit(0.0), lambda so_far, gap: so_far + gap))
-    # One row per cluster.
-    with_means = clustered.join(F.broadcast(means), "cluster_no")
-    return with_means.select("household_id", "n_app_rows", "cluster_no", distance.alias("distance"))

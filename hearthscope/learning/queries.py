@@ -85,8 +85,8 @@ def learn_usage_clusters(
 ) -> DataFrame:
     """Seven groups of eligible households with similar app usage, a behavioural counterpart to the life stages."""
     market = Market.open(spark, data_dir, settings)
-    shares = households.usage_shares(market.members, market.categories_used)
-    return households.cluster_by_usage(shares, output or new_run_folder(spark, "usage-clusters"))
+    usage = households.household_usage(market.members, market.categories_used)
+    return households.cluster_by_usage(usage, output or new_run_folder(spark, "usage-clusters"))
 
 
 def _all_but_affluence(market: Market) -> DataFrame:

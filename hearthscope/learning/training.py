@@ -43,38 +43,28 @@ def commonest_features(features: DataFrame, min_rows: int = MIN_FEATURE_ROWS) ->
     return [row.feature for row in counts.orderBy(F.desc("count"), "feature").take(MAX_FEATURES)]
 
 
-def feature_list() -> Column:
-    """Aggregate: a row's features in long form as one list."""
-    return F.collect_list(F.struct("feature", "value")).alias("feature_list")
-
-
-def with_vectors(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add `features`, the vector of each row's `feature_list`. It ends in an extra 0, so that it is never empty."""
-    names = text_array(vocabulary)
-
-    def entry(position: Column, value: Column) -> Column:
-        return F.struct(position.cast("int").alias("position"), value.alias("value"))
-
-    def zeros_then_value(current: Column, index: Column) -> Column:
+def with_vectors(rows: DataFrame, features: DataFrame, key: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
+    """Add `features`, each row's vector over the vocabulary. It ends in an extra 0, so that it is never empty."""
+    size = len(vocabulary) + 1
+    position = F.array_position(text_array(vocabulary), F.col("feature")).cast("int")
+    known = features.withColumn("position", position).where(F.col("position") > 0)
+    entries = known.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries"))
+    end = F.array(F.struct(F.lit(size).alias("position"), F.lit(0.0).alias("value")))
+
+    def zeros_then_value(entry: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("entries", index - 1)["position"], F.lit(0))
-        return F.concat(F.array_repeat(F.lit(0.0), current["position"] - previous - 1), F.array(current["value"]))
+        return F.concat(F.array_repeat(F.lit(0.0), entry["position"] - previous - 1), F.array(entry["value"]))
 
-    placed = F.transform("feature_list", lambda named: entry(F.array_position(names, named["feature"]), named["value"]))
-    known = F.sort_array(F.filter(placed, lambda current: current["position"] > 0))
-    end = F.array(entry(F.lit(len(vocabulary) + 1), F.lit(0.0)))
-    dense = rows.withColumn("entries", F.coalesce(F.concat(known, end), end)).withColumn(
-        "dense", array_to_vector(F.flatten(F.transform("entries", zeros_then_value)))
+    dense = (
+        rows.join(entries, list(key), "left")
+        .withColumn("entries", F.coalesce(F.concat("entries", end), end))
+        .withColumn("dense", array_to_vector(F.flatten(F.transform("entries", zeros_then_value))))
     )
-    sized = VectorSizeHint(inputCol="dense", size=len(vocabulary) + 1, handleInvalid="optimistic").transform(dense)
+    sized = VectorSizeHint(inputCol="dense", size=size, handleInvalid="optimistic").transform(dense)
     # The assembler stores a vector sparsely where that is smaller.
     return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("entries", "dense")
 
 
-def _join_vectors(rows: DataFrame, features: DataFrame, key: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
-    lists = features.where(F.array_contains(text_array(vocabulary), F.col("feature"))).groupBy(*key).agg(feature_list())
-    return with_vectors(rows.join(lists, list(key), "left"), vocabulary).drop("feature_list")
-
-
 @dataclass(frozen=True)
 class Classification:
     """Labels 0 to `n_classes` - 1. Scored rows get `prediction` and an array of `probabilities`."""
@@ -155,7 +145,7 @@ class StoredModel:
         features = materialize(features)
         vocabulary = commonest_features(features)
         examples = examples.withColumn("label", F.col("label").cast("double"))
-        examples = materialize(_join_vectors(examples, features, key, vocabulary))
+        examples = materialize(with_vectors(examples, features, key, vocabulary))
         labelled = F.col("label").isNotNull()
         training = examples.where(labelled & ~F.col("held_out")).select("label", "features")
         self.task.estimator().fit(self._with_every_label(training, vocabulary)).save(f"{self.path}/model")
@@ -169,7 +159,7 @@ class StoredModel:
 
     def score(self, rows: DataFrame, features: DataFrame, key: Sequence[str]) -> DataFrame:
         """Apply the stored model to other rows, such as a later month's."""
-        return self._apply(_join_vectors(rows, features, key, self.vocabulary()))
+        return self._apply(with_vectors(rows, features, key, self.vocabulary()))
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         model = self.task.model_class.load(f"{self.path}/model")

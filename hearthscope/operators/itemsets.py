@@ -21,14 +21,16 @@ from hearthscope.functions.values import text_array
 from hearthscope.sources.workspace import materialize
 
 
-def association_rules(baskets: DataFrame, min_support: Fraction, min_confidence: Fraction) -> DataFrame:
-    """Rules from baskets given as lists of distinct `items`: sorted `conditions`, a `consequence` and the measures."""
-    baskets = materialize(baskets.select("items"))
-    n_baskets = baskets.count()
+def association_rules(contents: DataFrame, min_support: Fraction, min_confidence: Fraction) -> DataFrame:
+    """Rules from distinct `basket` and `item` rows: sorted `conditions`, a `consequence` and their measures."""
+    contents = materialize(contents)
+    n_baskets = contents.select("basket").distinct().count()
     is_frequent = F.col("n_baskets") >= math.ceil(min_support * n_baskets)
-    supports = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n_baskets"))
-    # No more than (mean basket size / min_support) items can be frequent, however many baskets there are.
+    supports = contents.groupBy("item").agg(F.count("*").alias("n_baskets"))
+    # No more than (mean basket size / min_support) items can be frequent, which bounds this list and every basket.
     frequent_items = [row.item for row in supports.where(is_frequent).collect()]
+    frequent_contents = contents.where(F.array_contains(text_array(frequent_items), F.col("item")))
+    baskets = frequent_contents.groupBy("basket").agg(F.collect_list("item").alias("items"))
     itemsets = materialize(count_itemsets(baskets, frequent_items).where(is_frequent))
 
     rules = itemsets.where(F.array_size("items") > 1).select("*", F.explode("items").alias("consequence"))

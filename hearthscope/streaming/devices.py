@@ -18,7 +18,7 @@ _latest_per_country = partial(latest_affluence, keys=["country", "ifa"])
 
 
 class LatestAffluence(StreamJob):
-    """Every device's latest estimate, in `<output>/latest_affluence`.
+    """Every device's latest estimate in every country, in `<output>/latest_affluence`.
 
     The latest of several batches' latest rows is the latest overall, so the table itself is all the state there is.
     """
@@ -71,7 +71,8 @@ class CarrierAffluence(StreamJob):
     """Stores a device's carriers against its affluence classes in `<output>/matches` once a month has both.
 
     A stream-to-stream join would keep every raw row as state, and pair all of a busy device's records with all its
-    estimates. Here the two streams meet in one aggregate that keeps only the distinct carriers and classes.
+    estimates. Here the two streams meet in one aggregate that keeps only the distinct carriers and classes. The job
+    covers all countries.
     """
 
     DEVICE_MONTH = ("country", "data_month", "ifa")

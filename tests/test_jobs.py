@@ -122,6 +122,18 @@ def test_a_refresh_equals_a_rebuild_and_survives_stops_and_repeats(
         refresh_segment_table(sources, str(output), "2021-10", replace(Settings(), band_column="label"))
 
 
+def test_a_refresh_also_takes_in_late_files_of_an_earlier_refresh(spark, tmp_path):
+    raw, output = tmp_path / "raw", str(tmp_path / "out")
+    ages = [age("a", "18-24"), age("b", "18-24"), age("a", "50+", run_date="2021-10-04")]
+    sources = open_sources(spark, deliver(raw, households=[household("A", ["a"]), household("B", ["b"])], ages=ages))
+    segment_stage(Market(sources), f"{output}/segments").run()
+    refresh_segment_table(sources, output, "2021-10")
+    deliver(raw, "late", ages=[age("b", "50+", run_date="2021-10-04"), age("a", "18-24", run_date="2021-11-01")])
+    refresh_segment_table(sources, output, "2021-11")
+    labels = read_segments(spark, f"{output}/segments").select("ifa", "segment")
+    assert_rows(labels, [("a", "singles"), ("b", "empty_nesters")])
+
+
 def test_snapshots_may_arrive_in_any_order(spark, messy_rows, messy_data, tmp_path, stopped_before_commit):
     def is_first(row: dict) -> bool:
         return (row["country"], row["snapshot_month"]) == ("MY", "202109")

@@ -9,6 +9,7 @@ from hearthscope.sources.stored import StoredTable
 from hearthscope.streaming.devices import CarrierAffluence, LatestAffluence, MultiSimDevices
 from hearthscope.streaming.households import DailySegmentUsage, HouseholdWifi, SegmentAssignments, SegmentedStreamJob
 from hearthscope.streaming.ingest import ConnectionIngest
+from hearthscope.streaming.runner import ROCKSDB, STATE_STORE
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.tables import NAN, age, deliver, estimate, household, record, utc
 
@@ -116,3 +117,22 @@ def test_a_stream_is_not_resumed_with_other_settings(spark, tmp_path):
     LatestAffluence(sources, str(tmp_path / "out")).catch_up()
     with pytest.raises(ValueError, match="other settings"):
         LatestAffluence(sources, str(tmp_path / "out"), Settings(country="ID")).catch_up()
+
+
+def test_a_running_stream_finds_new_month_folders_and_keeps_its_state_off_the_heap(spark, tmp_path):
+    raw, output = tmp_path / "raw", tmp_path / "out"
+    job = MultiSimDevices(open_sources(spark, deliver(raw, telco=[record("a", [("X", "CELLULAR", 1)])])), str(output))
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.result().isEmpty()
+        deliver(tmp_path / "next", telco=[record("a", [("Y", "CELLULAR", 1)], data_month="202105")])
+        (tmp_path / "next/telco/MY/202105").rename(raw / "telco/MY/202105")
+        # The first wait may end with a look at the folders that began before the new one was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [("a", 2, "202105")])
+    assert ROCKSDB in (output / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
