@@ -42,6 +42,7 @@ def running_total(
     # The slice borders come from a sample, so they have to be fixed before the rows are read twice.
     sliced = materialize(sliced)
     piece = ["_slice", *groups]
+    # This window sees one subtotal per slice of a group, never its rows.
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)

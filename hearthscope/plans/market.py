@@ -128,6 +128,7 @@ class Market:
 
     @cached_property
     def segment_table(self) -> DataFrame:
+        """One row per household listing, member device and segment."""
         return segment_households(self.households, self.bands, self.settings.rules)
 
     @cached_property
@@ -147,56 +148,70 @@ class Market:
 
     @cached_property
     def networks(self) -> DataFrame:
+        """Request volume per device, carrier and connection type."""
         return device_networks(self.connections)
 
     @cached_property
     def handsets(self) -> DataFrame:
+        """Ages and connection counters per device and kind of handset."""
         return device_handsets(self.telco, self.settings.as_of)
 
     @cached_property
     def main_carriers(self) -> DataFrame:
+        """Each device's busiest mobile carrier per month."""
         return monthly_main_carriers(self.connection_history)
 
     @cached_property
     def current_carriers(self) -> DataFrame:
+        """Each device's main carrier in its latest month."""
         return current_carriers(self.connection_history)
 
     @cached_property
     def wifi(self) -> DataFrame:
+        """Each segmented household's Wi-Fi flag."""
         return household_wifi(self.segments, self.connections)
 
     @cached_property
     def latest_affluence(self) -> DataFrame:
+        """Each device's latest affluence estimate."""
         return latest_affluence(self.affluence)
 
     @cached_property
     def scored_members(self) -> DataFrame:
+        """The segment rows that have an affluence estimate, with that estimate."""
         return score_members(self.segments, self.latest_affluence)
 
     @cached_property
     def decision_makers(self) -> DataFrame:
+        """Each household's richest device."""
         return decision_makers(self.scored_members)
 
     @cached_property
     def roles(self) -> DataFrame:
+        """Scored members with their role. This reads `scored_members` twice, so keep that first."""
         return assign_roles(self.scored_members)
 
     @cached_property
     def household_profiles(self) -> DataFrame:
+        """One targeting record per household. This reads `segments` four times, so keep that first."""
         return household_profiles(self.segments, self.wifi, self.decision_makers, self.current_carriers, self.networks)
 
     @cached_property
     def app_requests(self) -> DataFrame:
+        """Requests per device and app category."""
         return app_usage(self.apps).select("ifa", "app_l1_name", "sum_brq")
 
     @cached_property
     def categories_used(self) -> DataFrame:
+        """App rows per addressable device and named category."""
         return categories_used(self.apps)
 
     @cached_property
     def segment_devices(self) -> DataFrame:
+        """Each segment's devices, weighted by their number of rows."""
         return cohort_devices(self.segments, BY_SEGMENT)
 
     @cached_property
     def role_devices(self) -> DataFrame:
+        """The devices of each segment and role, weighted by their number of rows."""
         return cohort_devices(self.roles, BY_ROLE)

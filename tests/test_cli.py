@@ -9,7 +9,7 @@ from hearthscope import Settings, cli
 from hearthscope.catalog import named_queries
 from hearthscope.sources.stored import StoredTable
 from tests.comparing import assert_rows
-from tests.tables import age, deliver, estimate, household, record
+from tests.tables import age, deliver, estimate, household, record, spell, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -49,6 +49,32 @@ def test_segments_then_roles_with_own_rules_and_a_source_elsewhere(spark, tmp_pa
     assert_rows(roles.select("ifa", "segment", "has_wifi", "decision_maker"), expected)
 
 
+def test_the_maintenance_commands_each_store_their_table(spark, tmp_path):
+    flat = write_tables(
+        tmp_path / "flat",
+        households=[household("h", ["a"])],
+        ages=[age("a", "18-24"), age("a", "50+", run_date="2021-10-04")],
+        telco=[record("a", [("X", "WIFI", 1)])],
+        affluence=[estimate("a", 1)],
+        apps=[spell("a", "games", 1)],
+    )
+    raw, output = str(tmp_path / "raw"), str(tmp_path / "out")
+    assert cli.main(["unpack", "--data", flat, "--output", raw]) == 0
+    options = ["--data", raw, "--output", output, "--telco-months", "202104", "--affluence-months", "202104"]
+    for command, table, n_rows in [
+        ("validate", "validated_households", 1),
+        ("snapshots", "households", 1),
+        ("backfill", "app_months", 1),
+        ("countries", "MY/202109", 1),
+        ("segments", "segments", 1),
+        ("refresh --new-age-period 2021-10", "segment_changes/2021-10", 2),
+        ("export --segment empty_nesters --decision-maker 1", "audiences/lists", 1),
+        ("stream daily-usage", "streams/daily-usage/daily_usage", 1),
+    ]:
+        assert cli.main([*command.split(), *options]) == 0
+        assert StoredTable(spark, f"{output}/{table}").read().count() == n_rows
+
+
 def test_a_named_query_is_stored_under_its_name(spark, tmp_path):
     raw = deliver(tmp_path / "raw", households=[household("h", ["a"], country="ID")])
     options = ["--data", raw, "--country", "ID", "--output", str(tmp_path)]
