@@ -19,6 +19,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):

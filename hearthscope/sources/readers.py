@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from hearthscope.functions.periods import folder_period
 from hearthscope.plans.parallel import run_together
@@ -71,7 +72,7 @@ class Sources(ABC):
 
 
 class TableSources(Sources):
-    """One Parquet table per source, `<root>/<source>.parquet`, with country and period as columns."""
+    """One Parquet table per source, `<root>/<source>.parquet`, with country and period as columns or partitions."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -98,13 +99,18 @@ class TableSources(Sources):
 
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
         absent = set(source.schema.names) - set(self._table(source).columns)
-        # As a glob, the path may name a single file as well as a folder of files.
-        glob = f"{self.root}/{{{source.name}.parquet}}"
-        return self._stream_reader(files_per_batch).schema(source.schema).parquet(glob).drop(*absent)
+        path = self.location(source)
+        # Spark streams a single file only through a glob, but finds partitions only below a plain folder.
+        if FileSystem(self.spark, path).is_file(path):
+            path = f"{self.root}/{{{source.name}.parquet}}"
+        return self._stream_reader(files_per_batch).schema(source.schema).parquet(path).drop(*absent)
 
     def _table(self, source: Source) -> DataFrame:
         if source.name not in self._tables:
             table = self.spark.read.parquet(self.location(source))
+            if _has_guessed_period_type(table, source):
+                fields = [source.schema[field.name] if field.name == source.period else field for field in table.schema]
+                table = self.spark.read.schema(StructType(fields)).parquet(self.location(source))
             check_schema(table.schema, source.schema, self.location(source), source.optional)
             self._tables[source.name] = table
         return self._tables[source.name]
@@ -211,6 +217,12 @@ class FolderSources(Sources):
         return files.select("*", F.lit(country).alias("country"), period.alias(source.period))
 
 
+def _has_guessed_period_type(table: DataFrame, source: Source) -> bool:
+    """Whether Spark took partition folders such as `data_month=202104` for numbers or dates."""
+    is_text = dict(table.dtypes).get(source.period) == "string"
+    return not is_text and any(f"/{source.period}=" in file for file in table.inputFiles())
+
+
 def file_fingerprint(rows: DataFrame) -> str:
     """A digest of the paths of all files behind a DataFrame."""
     return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()

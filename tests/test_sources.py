@@ -15,8 +15,9 @@ from hearthscope.sources.readers import FolderSources
 from hearthscope.sources.schemas import AFFLUENCE, AGES, HOUSEHOLDS, TELCO, SchemaError, check_schema
 from hearthscope.sources.stored import MergedTable, StoredTable
 from hearthscope.sources.workspace import shared_folder
+from hearthscope.streaming.queries import stream_latest_affluence
 from hearthscope.streaming.runner import newest_version
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.tables import age, deliver, estimate, frame, household, write_rows
 
 
@@ -30,6 +31,15 @@ def test_laid_out_folders_read_back_as_the_table(spark, messy_data, tmp_path):
         lay_out(table, source, str(tmp_path))
 
 
+def test_a_partitioned_table_is_pruned_and_can_be_streamed(spark, messy_data, tmp_path):
+    table = open_sources(spark, messy_data).read(AFFLUENCE)
+    table.write.partitionBy("country", "data_month").parquet(str(tmp_path / "affluence.parquet"))
+    assert_matches_sql(stream_latest_affluence(spark, str(tmp_path)), messy_data, "stream_latest_affluence")
+    # Made up for the test: opening this file would fail.
+    (tmp_path / "affluence.parquet/country=MY/data_month=202107/part.parquet").write_text("not Parquet")
+    assert_matches_sql(Market.open(spark, str(tmp_path)).latest_affluence, messy_data, "load_latest_affluence")
+
+
 def test_only_the_chosen_folders_are_opened(spark, tmp_path):
     deliver(tmp_path, ages=[age("a", "50+"), age("b", "18-24", run_date="2021-09-20")])
     for other in ("MY/2021-10-04", "ID/2021-09-06"):
