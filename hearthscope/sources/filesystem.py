@@ -22,6 +22,15 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isFile()
 
+    def address(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on every machine."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def make_folder(self, path: str) -> str:
+        """Create a folder unless it is there, and return its address."""
+        self._hadoop.mkdirs(self._path(path))
+        return self.address(path)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):
