@@ -6,11 +6,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscope.learning.training import Classification, StoredModel, commonest_features, is_held_out, with_vectors
+from hearthscope.learning.training import Classification, StoredModel, index_features, is_held_out, with_vectors
 from hearthscope.operators.joins import lookup
 from hearthscope.segments.members import addressable_members
 from hearthscope.sources.stored import StoredTable
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
 
 YES_OR_NO = Classification()
 KEY = ["household_id"]
@@ -69,8 +69,8 @@ def cluster_by_usage(usage: DataFrame, output: str, n_clusters: int = 7, seed: i
     share = F.col("n_rows") / F.col("n_app_rows")
     households = usage.groupBy("household_id").agg(F.sum("n_rows").alias("n_app_rows"))
     features = lookup(usage, households, KEY).withColumns({"feature": F.col("app_l1_name"), "value": share})
-    vocabulary = commonest_features(usage.select(F.col("app_l1_name").alias("feature")), min_rows=1)
-    clustered = _k_means(with_vectors(households, features, KEY, vocabulary), n_clusters, seed)
+    index = materialize_as_table(index_features(usage.select(F.col("app_l1_name").alias("feature"))))
+    clustered = _k_means(with_vectors(households, features, KEY, index), n_clusters, seed)
 
     shares = materialize(lookup(usage, clustered, KEY).withColumn("share", share))
     sums = shares.groupBy("cluster_no", "app_l1_name").agg(F.sum("share").alias("total"))
@@ -92,7 +92,7 @@ def _k_means(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
 
 
 def _distances_to_centres(shares: DataFrame, centres: DataFrame) -> DataFrame:
-    """Distances over all categories, including any that were too rare to take part in the clustering."""
+    """Each household's distance to the mean of its cluster, from the categories that it uses."""
     squared_mean = F.col("mean_share") ** 2
     lengths = centres.groupBy("cluster_no").agg(
         F.sum(squared_mean).alias("squared_length"), F.count("*").alias("width")

@@ -14,22 +14,21 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hearthscope.functions.values import text_array
+from hearthscope.operators.joins import lookup
+from hearthscope.operators.ranking import number_rows
 from hearthscope.sources.filesystem import FileSystem
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize, materialize_as_table
 
 log = logging.getLogger(__name__)
 
-# A model has a coefficient for this many of the commonest features, whatever free text the sources hold.
-MAX_FEATURES = 512
-# A feature of fewer rows than this would only be memorized.
-MIN_FEATURE_ROWS = 20
+# Every feature gets a coefficient, however rare. This penalty keeps the rare ones from being memorized.
 RIDGE_PENALTY = 0.05
 
 
@@ -38,31 +37,27 @@ def is_held_out(key: str, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), key), 5) == 0
 
 
-def commonest_features(features: DataFrame, min_rows: int = MIN_FEATURE_ROWS) -> list[str]:
-    counts = features.groupBy("feature").count().where(F.col("count") >= min_rows)
-    return [row.feature for row in counts.orderBy(F.desc("count"), "feature").take(MAX_FEATURES)]
+def index_features(features: DataFrame) -> DataFrame:
+    """Every distinct `feature` with its `position` in a vector, from 0 in name order."""
+    numbered = number_rows(materialize_as_table(features.select("feature").distinct()), [], ["feature"], "position")
+    return numbered.select("feature", (F.col("position") - 1).cast("int").alias("position"))
 
 
-def with_vectors(rows: DataFrame, features: DataFrame, key: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
-    """Add `features`, each row's vector over the vocabulary. It ends in an extra 0, so that it is never empty."""
-    size = len(vocabulary) + 1
-    position = F.array_position(text_array(vocabulary), F.col("feature")).cast("int")
-    known = features.withColumn("position", position).where(F.col("position") > 0)
-    entries = known.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries"))
-    end = F.array(F.struct(F.lit(size).alias("position"), F.lit(0.0).alias("value")))
+def with_vectors(rows: DataFrame, features: DataFrame, key: Sequence[str], index: DataFrame) -> DataFrame:
+    """Add `features`, each row's sparse vector over the stored `index`."""
+    entries = F.sort_array(F.collect_list(F.struct("position", "value"))).alias("entries")
+    listed = rows.join(lookup(features, index, "feature").groupBy(*key).agg(entries), list(key), "left")
+    positions, values = (F.coalesce(f"entries.{part}", F.array()) for part in ("position", "value"))
+    return listed.select("*", _sparse_vector(index, positions, values)).drop("entries")
 
-    def zeros_then_value(entry: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("entries", index - 1)["position"], F.lit(0))
-        return F.concat(F.array_repeat(F.lit(0.0), entry["position"] - previous - 1), F.array(entry["value"]))
 
-    dense = (
-        rows.join(entries, list(key), "left")
-        .withColumn("entries", F.coalesce(F.concat("entries", end), end))
-        .withColumn("dense", array_to_vector(F.flatten(F.transform("entries", zeros_then_value))))
-    )
-    sized = VectorSizeHint(inputCol="dense", size=size, handleInvalid="optimistic").transform(dense)
-    # The assembler stores a vector sparsely where that is smaller.
-    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("entries", "dense")
+def _sparse_vector(index: DataFrame, positions: Column, values: Column) -> Column:
+    """The vector ends in an extra 0, so that it is never empty. Only the JSON reader makes one without Python."""
+    size = index.count() + 1
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": positions, "values": values}
+    stored = F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector"))
+    vector = F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
+    return vector.alias("features", metadata={"ml_attr": {"num_attrs": size}})
 
 
 @dataclass(frozen=True)
@@ -107,7 +102,7 @@ class Regression:
     model_class = LinearRegressionModel
 
     def estimator(self) -> Estimator:
-        return LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+        return LinearRegression(regParam=RIDGE_PENALTY, solver="l-bfgs", maxIter=50, tol=1e-4)
 
     def unseen_labels(self, training: DataFrame) -> list[float]:
         return [self.fallback] if training.isEmpty() else []
@@ -122,7 +117,7 @@ class Regression:
 
 
 class StoredModel:
-    """A model in a folder of its own: Spark's `model`, its `features.json` and its held-out `quality.json`."""
+    """A model in a folder of its own: Spark's `model`, its table of `features` and its held-out `quality.json`."""
 
     def __init__(self, spark: SparkSession, path: str, task: Classification | Regression) -> None:
         self.path = path
@@ -130,8 +125,9 @@ class StoredModel:
         self._spark = spark
         self._files = FileSystem(spark, path)
 
-    def vocabulary(self) -> list[str]:
-        return json.loads(self._files.read_text(f"{self.path}/features.json"))
+    def index(self) -> DataFrame:
+        """Each `feature` and the `position` of its coefficient."""
+        return self._spark.read.parquet(f"{self.path}/features")
 
     def quality(self) -> dict:
         return json.loads(self._files.read_text(f"{self.path}/quality.json"))
@@ -143,13 +139,13 @@ class StoredModel:
         aren't held out train the model, and the held-out ones grade it.
         """
         features = materialize(features)
-        vocabulary = commonest_features(features)
+        index_features(features).write.parquet(f"{self.path}/features")
+        index = self.index()
         examples = examples.withColumn("label", F.col("label").cast("double"))
-        examples = materialize(with_vectors(examples, features, key, vocabulary))
+        examples = materialize(with_vectors(examples, features, key, index))
         labelled = F.col("label").isNotNull()
         training = examples.where(labelled & ~F.col("held_out")).select("label", "features")
-        self.task.estimator().fit(self._with_every_label(training, vocabulary)).save(f"{self.path}/model")
-        self._files.create_text(f"{self.path}/features.json", json.dumps(vocabulary))
+        self.task.estimator().fit(self._with_every_label(training, index)).save(f"{self.path}/model")
 
         scored = materialize(self._apply(examples))
         quality = self.task.grade(scored.where(labelled & F.col("held_out")))
@@ -159,15 +155,15 @@ class StoredModel:
 
     def score(self, rows: DataFrame, features: DataFrame, key: Sequence[str]) -> DataFrame:
         """Apply the stored model to other rows, such as a later month's."""
-        return self._apply(with_vectors(rows, features, key, self.vocabulary()))
+        return self._apply(with_vectors(rows, features, key, self.index()))
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         model = self.task.model_class.load(f"{self.path}/model")
         return model.transform(rows).select(*rows.columns, *self.task.outputs()).drop("features")
 
-    def _with_every_label(self, training: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    def _with_every_label(self, training: DataFrame, index: DataFrame) -> DataFrame:
         """Smooth a label that training never shows with one featureless row, so that a model always exists."""
         if not (unseen := self.task.unseen_labels(training)):
             return training
-        featureless = array_to_vector(F.array_repeat(F.lit(0.0), len(vocabulary) + 1))
+        featureless = _sparse_vector(index, F.array(), F.array())
         return training.union(self._spark.range(1).select(F.explode(F.lit(unseen)), featureless))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthscope.equivalents import equivalent_sql
 from hearthscope.functions.values import OPT_OUT_ID
 from hearthscope.learning import queries
+from hearthscope.learning.households import cluster_by_usage
 from hearthscope.learning.training import Classification, Regression, StoredModel
 from hearthscope.segments.rules import AGE_BANDS
 from hearthscope.sources.stored import StoredTable
@@ -144,6 +145,29 @@ def test_usage_clusters_are_tight_and_their_distances_exact(spark, data_dir, tmp
         assert centre.mean_share == pytest.approx(means.loc[centre.cluster_no, centre.app_l1_name])
 
 
+def test_clusters_follow_rare_categories_among_hundreds_of_common_ones(spark, tmp_path):
+    common = spark.range(700 * 520).selectExpr("id % 700 AS home", "string(id div 700) AS category", "1L AS n_rows")
+    rare = spark.range(700).selectExpr("id", "concat('rare ', id % 7)", "2000 + id")
+    usage = common.union(rare).toDF("household_id", "app_l1_name", "n_rows")
+    found = cluster_by_usage(usage, str(tmp_path)).toPandas().set_index("household_id").sort_index()
+
+    counts = usage.toPandas().pivot_table("n_rows", "household_id", "app_l1_name", "sum", fill_value=0)
+    vectors = counts.div(counts.sum(axis=1), axis=0)
+    means = vectors.groupby(found.cluster_no).mean()
+    nearest = np.linalg.norm(vectors.to_numpy()[:, None] - means.to_numpy(), axis=2).argmin(axis=1)
+    assert len(means) == 7 and (nearest == found.cluster_no).mean() >= 0.95
+    assert (found.distance**2).sum() <= 0.01 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+
+
+def test_a_feature_seen_five_times_among_thousands_gets_its_coefficient(spark, tmp_path):
+    examples = spark.range(30_000).selectExpr("id", "if(id < 5, 100, 0) AS label", "false AS held_out")
+    common = spark.range(5, 30_000).selectExpr("id", "string(id % 5000) AS feature", "1D AS value")
+    model = StoredModel(spark, str(tmp_path), Regression(fallback=0.0))
+    scored = model.learn(examples, common.union(spark.range(5).selectExpr("id", "'rare'", "1D")), ["id"])
+    assert model.index().count() == 5001
+    assert scored.where("abs(prediction - label) > 10").isEmpty()
+
+
 def test_fewer_kinds_of_usage_than_clusters(spark, tmp_path):
     usage = {"a": ["games"], "b": ["games", "games"], "c": ["games", "news", None]}
     apps = [spell(ifa, category, 1) for ifa, categories in usage.items() for category in categories]
