@@ -9,7 +9,7 @@ from hearthscope.enrichment.connections import named_cellular
 from hearthscope.functions.periods import month_index
 from hearthscope.functions.values import is_addressable, share_within
 from hearthscope.operators.sets import shared_owners
-from hearthscope.sources.workspace import materialize
+from hearthscope.sources.workspace import materialize_as_table
 
 
 def carrier_moves(main_carriers: DataFrame) -> DataFrame:
@@ -38,26 +38,30 @@ def project_shares(segment_devices: DataFrame, main_carriers: DataFrame, horizon
     A carrier from which no move was seen keeps its devices. `main_carriers` is read twice.
     """
     moves = carrier_moves(main_carriers).groupBy(F.col("from_carrier").alias("carrier"), "to_carrier").count()
-    chances = materialize(moves.select("carrier", "to_carrier", share_within("count", "carrier").alias("chance")))
+    chances = materialize_as_table(moves.withColumn("chance", share_within("count", "carrier")).drop("count"))
     customers = segment_devices.join(main_carriers.where("is_current"), "ifa").groupBy("segment", "carrier").count()
-    today = materialize(
+    today = materialize_as_table(
         customers.select(
             "segment", F.lit(0).alias("months_ahead"), "carrier", share_within("count", "segment").alias("share")
         )
     )
-    # Each step moves all months found so far on by one and puts today in front, so the plan stays a single chain.
-    timeline = today
-    for _ in range(horizon):
-        later = (
-            timeline.join(chances, "carrier", "left")
+    # A step sends the newest month's share of a carrier on by one month, and also leaves it where it is.
+    carriers = today.select("carrier").union(chances.select("to_carrier")).distinct()
+    onward = carriers.join(chances, "carrier", "left").withColumn("advance", F.lit(1))
+    steps = materialize_as_table(onward.unionByName(carriers, allowMissingColumns=True))
+    # Spark broadcasts the stored steps if they are small, and the whole chain then runs without another shuffle.
+    timeline = today.repartition("segment")
+    for month in range(horizon):
+        is_newest = (F.col("from_carrier") == F.col("carrier")) & (F.col("months_ahead") == month)
+        timeline = (
+            timeline.join(steps.withColumnRenamed("carrier", "from_carrier"), is_newest, "left")
             .groupBy(
                 "segment",
-                (F.col("months_ahead") + 1).alias("months_ahead"),
+                (F.col("months_ahead") + F.coalesce("advance", F.lit(0))).alias("months_ahead"),
                 F.coalesce("to_carrier", "carrier").alias("carrier"),
             )
             .agg(F.sum(F.col("share") * F.coalesce("chance", F.lit(1.0))).alias("share"))
         )
-        timeline = today.unionByName(later)
     return timeline.where(F.col("share") > 0)
 
 

@@ -13,6 +13,9 @@ OPT_OUT_ID = "00000000-0000-0000-0000-000000000000"
 # The text that stands for an unknown state.
 UNKNOWN_STATE = "None"
 
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS, "timeZone": "UTC"}
+
 
 def is_addressable(ifa: Column | str = "ifa") -> Column:
     """True for an id that stands for one reachable device: not null, empty or the opt-out id."""
@@ -65,9 +68,14 @@ def share_within(measure: str, *keys: str) -> Column:
     return F.col(measure) / F.sum(measure).over(Window.partitionBy(*keys))
 
 
+def row_text(columns: Sequence[str]) -> Column:
+    """Some columns as one text that tells nulls, list orders, nested values and microseconds apart."""
+    return F.to_json(F.struct(*columns), _EXACT_JSON)
+
+
 def row_digest(columns: Sequence[str]) -> Column:
-    """A SHA-256 digest of some columns that tells nulls, list orders and nested values apart."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    """A SHA-256 digest that is equal where a grouping would find the columns equal, so -0.0 counts as 0.0."""
+    return F.unhex(F.sha2(F.regexp_replace(row_text(columns), r'":-0\.0(?<=\w":-0\.0)(?=[,}])', '":0.0'), 256))
 
 
 def text_array(values: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,7 +15,18 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     leans on their partitioning. An aggregate on the join key, before or after the join, silently turns that off.
     Joining on a hash of the key as well gives the join shuffles of its own, so the split always applies. Spark still
     broadcasts a summary that it finds to be small.
+
+    A key must have the same type on both sides, except that whole numbers may differ in width.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*keys).alias("_route")
+    left, right = dict(rows.dtypes), dict(summary.dtypes)
+    route = F.xxhash64(*(_hashed_alike(key, left[key], right[key]) for key in keys)).alias("_route")
     return rows.select("*", route).join(summary.select("*", route), ["_route", *keys], how).drop("_route")
+
+
+def _hashed_alike(key: str, left_type: str, right_type: str) -> Column:
+    if left_type == right_type or "void" in (left_type, right_type):
+        return F.col(key)
+    if {left_type, right_type} <= {"tinyint", "smallint", "int", "bigint"}:
+        return F.col(key).cast("long")
+    raise TypeError(f"the join key {key} is {left_type} on one side and {right_type} on the other")

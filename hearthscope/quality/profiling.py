@@ -15,6 +15,7 @@ from hearthscope.functions.values import (
     is_addressable,
     is_blank,
     is_empty_list,
+    row_digest,
     share_within,
     total,
 )
@@ -45,9 +46,11 @@ def profile_deliveries(rows: DataFrame, source: Source) -> DataFrame:
     # One row per delivery, so bounded by countries and the calendar.
     first_arrivals = F.broadcast(rows.groupBy(*delivery).agg(F.min(arrival).alias("first_arrival")))
     is_late = arrival - F.col("first_arrival") > LATE_AFTER_HOURS * 3600 * 1_000_000
+    # A digest stands for the rest of a row, so lists and long texts aren't shuffled.
+    content = row_digest([name for name in rows.columns if name not in (*delivery, "ifa", "loaded_at")])
     distinct_rows = (
         rows.join(first_arrivals, delivery)
-        .groupBy(*(name for name in rows.columns if name != "loaded_at"))
+        .groupBy(*delivery, "ifa", has_bad_value(source).alias("is_bad"), content.alias("content"))
         .agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late_copies"))
     )
 
@@ -63,7 +66,7 @@ def profile_deliveries(rows: DataFrame, source: Source) -> DataFrame:
         F.count_distinct(F.when(is_addressable(), F.col("ifa"))).alias("n_devices"),
         F.sum(F.col("copies") - 1).alias("n_repeats"),
         F.sum("late_copies").alias("n_late"),
-        rows_where(has_bad_value(source)).alias("n_bad_value"),
+        rows_where(F.col("is_bad")).alias("n_bad_value"),
     )
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope import Market
+from hearthscope.carriers.queries import project_carrier_shares
 from hearthscope.operators.joins import lookup
+from hearthscope.quality.queries import source_quality_report
 from hearthscope.reports.pack import REPORTS, prepared
 from hearthscope.segments.assignment import segment_households
 from tests.comparing import assert_matches_sql
@@ -108,6 +110,22 @@ def test_summaries_read_only_the_columns_that_they_need(market):
     assert plan(market.app_requests).count("Exchange") == 1
 
 
+def test_the_quality_report_shuffles_no_list_or_free_text(spark, messy_data):
+    shuffled = {column for columns in shuffled_columns(source_quality_report(spark, messy_data)) for column in columns}
+    assert "ifa" in shuffled and not shuffled & {"status_quintuples", "device_model", "app_bundle", "state_only"}
+
+
+def test_projecting_carrier_shares_takes_one_shuffle_for_all_months(spark, messy_data):
+    assert len(shuffled_columns(project_carrier_shares(spark, messy_data))) == 1
+
+
+def test_lookup_matches_whole_numbers_of_any_width_and_refuses_other_mixes(spark):
+    narrow = spark.range(5).select(F.col("id").cast("int"))
+    assert lookup(narrow, spark.range(9), "id").count() == 5
+    with pytest.raises(TypeError, match="id is int on one side and string"):
+        lookup(narrow, narrow.select(F.col("id").cast("string")), "id")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_force_no_broadcast_and_use_no_python_or_window_over_ids(market, configure, name):
     configure(AS_IF_LARGE)
