@@ -60,13 +60,15 @@ def export_lists(
     """Export the reachable devices of each audience that meets the criteria, and return the lists as stored.
 
     `roles` needs `has_wifi`. `<output>/lists` gets one folder of ids per audience, and `<output>/manifest` names each
-    audience's size and folder. The manifest is published last, so whoever follows it sees one whole export.
+    audience's size and folder. An earlier manifest is emptied first, so one never describes another export's lists.
     """
     lists = StoredTable(roles.sparkSession, f"{output}/lists", partition_by=AUDIENCE)
     manifest = StoredTable(roles.sparkSession, f"{output}/manifest")
     chosen = select_cohort(roles, segment, decision_maker, has_wifi).where(is_addressable())
+    if manifest.exists():
+        manifest.replace(manifest.read().limit(0))
     lists.replace(chosen.select(*AUDIENCE, "ifa").distinct())
-    folder = F.concat_ws("/", F.lit(lists.folders()[0]), *(F.concat(F.lit(f"{key}="), key) for key in AUDIENCE))
+    folder = F.concat_ws("/", F.lit(lists.path), *(F.concat(F.lit(f"{key}="), key) for key in AUDIENCE))
     manifest.replace(lists.read().groupBy(*AUDIENCE).agg(F.count("*").alias("audience_size"), folder.alias("folder")))
     # At most four audiences per segment.
     return lists.read().join(F.broadcast(manifest.read().drop("folder")), AUDIENCE)

@@ -20,7 +20,7 @@ from hearthscope.enrichment.wifi import with_wifi
 from hearthscope.jobs.backfill import category_totals, run_backfill
 from hearthscope.jobs.refresh import refresh_segment_table
 from hearthscope.jobs.report_job import role_table, run_both_jobs, run_report_job
-from hearthscope.jobs.segment_job import read_segments, run_segment_job, segment_all_countries
+from hearthscope.jobs.segment_job import run_segment_job, segment_all_countries
 from hearthscope.jobs.snapshots import merge_snapshots
 from hearthscope.plans.market import Market
 from hearthscope.quality.validation import run_validation
@@ -30,10 +30,11 @@ from hearthscope.settings import BAND_COLUMNS, Settings
 from hearthscope.sources.layout import lay_out
 from hearthscope.sources.readers import FolderSources, Sources, open_sources
 from hearthscope.sources.schemas import ALL_SOURCES
-from hearthscope.sources.stored import StoredTable
+from hearthscope.sources.stored import StoredTable, read_segments
 from hearthscope.streaming.devices import CarrierAffluence, LatestAffluence, MultiSimDevices
 from hearthscope.streaming.households import DailySegmentUsage, HouseholdWifi, SegmentAssignments, SegmentedStreamJob
 from hearthscope.streaming.ingest import ConnectionIngest
+from hearthscope.streaming.runner import N_BUCKETS
 
 STREAMS = {
     "connections": ConnectionIngest,
@@ -84,7 +85,7 @@ def refresh(sources: Sources, settings: Settings, args: argparse.Namespace) -> N
 
 
 def snapshots(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
-    """Upsert the household snapshots that aren't applied yet."""
+    """Upsert the household snapshots that are new or changed."""
     _show(merge_snapshots(sources, f"{args.output}/households").groupBy("country", "is_active").count(), args)
 
 
@@ -109,10 +110,8 @@ def export(sources: Sources, settings: Settings, args: argparse.Namespace) -> No
 def stream(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
     """Keep a table current as deliveries arrive."""
     job_class, output = STREAMS[args.name], f"{args.output}/streams/{args.name}"
-    if issubclass(job_class, SegmentedStreamJob):
-        job = job_class(sources, output, read_segments(sources.spark, _segments_path(args)), settings)
-    else:
-        job = job_class(sources, output, settings)
+    fixed = [read_segments(sources.spark, _segments_path(args))] if issubclass(job_class, SegmentedStreamJob) else []
+    job = job_class(sources, output, *fixed, settings, n_buckets=args.buckets)
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -165,7 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
         add(handler, reads_segments=True)
     add(countries).add_argument("--redo", nargs="*", default=(), metavar="COUNTRY", help="rebuild even if finished")
     add(refresh).add_argument("--new-age-period", required=True, help="a prefix of the later run dates")
-    add(query).add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
+    querying = add(query)
+    querying.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
+    querying.add_argument("--segments", dest="stored_segments", help="a segment table for reports to start from")
     exporting = add(export, reads_segments=True)
     exporting.add_argument("--segment")
     exporting.add_argument("--decision-maker", type=int, choices=(0, 1))
@@ -173,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = add(stream, reads_segments=True)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="keep running at an interval such as '10 minutes' (default: catch up once)")
+    streaming.add_argument("--buckets", type=int, default=N_BUCKETS, help="hash buckets of a new stream's tables")
     return parser
 
 
@@ -184,7 +186,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     group.add_argument("--band-column", choices=BAND_COLUMNS)
     for source in ("telco", "affluence", "app"):
         group.add_argument(f"--{source}-months", type=lambda text: tuple(text.split(",")), metavar="yyyyMM,...")
-    group.add_argument("--as-of", type=date.fromisoformat, metavar="yyyy-MM-dd", help="the day of handset ages")
+    group.add_argument("--as-of", type=date.fromisoformat, metavar="yyyy-MM-dd", help="for handset ages; default today")
     group.add_argument("--top-k", type=lambda text: int(text) or None, help="rows per cohort in reports; 0 for all")
     group.add_argument("--rules", type=Path, metavar="FILE", help="a JSON list of segment rules")
 
@@ -193,7 +195,7 @@ def parse_settings(args: argparse.Namespace) -> Settings:
     given = {field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args}
     if "rules" in given:
         given["rules"] = RuleSet.from_config(json.loads(given["rules"].read_text(encoding="utf-8")))
-    return Settings(**given)
+    return Settings(**{"as_of": date.today(), **given})
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -35,6 +35,6 @@ def utc_hour(instant: str) -> Column:
     return F.floor(F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / 3600).cast("int")
 
 
-def folder_period(file_path: Column, parent: str, width: int) -> Column:
-    """The period that starts the name of the folder below `parent`, however deep that folder or the file lies."""
-    return F.substring(F.substring_index(file_path, f"/{parent}/", -1), 1, width)
+def folder_period(file_path: Column, parent: str, width: int, prefix: str = "") -> Column:
+    """The period after `prefix` in the name of the folder below `parent`, however deep that folder or the file lies."""
+    return F.substring(F.substring_index(file_path, f"/{parent}/{prefix}", -1), 1, width)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hearthscope.functions.periods import day_of_next_month
 from hearthscope.functions.values import total
-from hearthscope.sources.readers import Sources
+from hearthscope.sources.fingerprints import fingerprint_of
+from hearthscope.sources.readers import Delivery, Sources
 from hearthscope.sources.schemas import APPS
 from hearthscope.sources.stored import StoredTable
 from hearthscope.sources.workspace import materialize
@@ -54,25 +55,35 @@ def late_part(totals: DataFrame) -> DataFrame:
 def run_backfill(sources: Sources, path: str) -> DataFrame:
     """Bring the table at `path`, laid out by country and month, up to date and return it.
 
-    A month with new on-time rows is first stored from those alone, and late observations are then merged in. Each
-    commit records how many rows of either kind every month had, so months without news are never touched.
+    A month with new on-time rows is first stored from those alone, and late observations are then merged in. Only
+    months whose files changed are opened, and only those whose rows changed are written, so a run without news costs
+    one listing.
     """
-    apps, table = sources.read(APPS), StoredTable(sources.spark, path, partition_by=MONTH)
-    on_time, late = _delivered_rows(apps)
-    stored_on_time, stored_late = (table.note().get(kind, {}) for kind in ("on_time", "late"))
-    to_load = {month for month in on_time if on_time[month] != stored_on_time.get(month)}
-    still_merged = {month: count for month, count in stored_late.items() if month not in to_load}
-    to_merge = {month for month in late if late[month] != still_merged.get(month)}
+    table = StoredTable(sources.spark, path, partition_by=MONTH)
+    table.publish()
+    seen = {"files": None, "months": {}, "on_time": {}, "late": {}, **table.note()}
+    files = sources.file_fingerprint(APPS)
+    if files == seen["files"]:
+        return table.read()
+    months = {"/".join(delivery): state for delivery, state in sources.fingerprints(APPS).items()}
+    opened = [month for month, state in months.items() if state != seen["months"].get(month)]
+    apps = sources.read_deliveries(APPS, [Delivery(*month.split("/")) for month in opened])
+    on_time, late = _row_fingerprints(apps, opened)
+    to_load = {month for month in opened if on_time[month] != seen["on_time"].get(month)}
+    still_merged = {month: state for month, state in seen["late"].items() if month not in to_load}
+    to_merge = {month for month in opened if late[month] != still_merged.get(month)}
     totals = materialize(device_totals(_in_months(apps, to_load | to_merge)))
 
-    def store(rows: DataFrame, months: Collection[str], merged: dict[str, int]) -> None:
-        table.replace_partitions(rows, [month.split("/") for month in months], {"on_time": on_time, "late": merged})
-
-    if to_load or not table.exists():
-        store(on_time_part(_in_months(totals, to_load)), to_load, still_merged)
-    if to_merge:
-        parts = _in_months(on_time_part(table.read()).unionByName(late_part(totals)), to_merge)
-        store(parts.groupBy(*KEY).agg(*_sums("n_rows", "n_late", "sum_brq", "late_brq")), to_merge, late)
+    # Until the last commit the opened months count as unseen, so a stopped run opens them again.
+    settled = {month: state for month, state in months.items() if month not in opened}
+    loaded = {"files": None, "months": settled, "on_time": seen["on_time"] | on_time, "late": still_merged}
+    if to_load:
+        table.replace_partitions(on_time_part(_in_months(totals, to_load)), _partitions(to_load), loaded)
+    stored = table.read() if table.exists() else totals.limit(0)
+    parts = _in_months(on_time_part(stored).unionByName(late_part(totals)), to_merge)
+    merged = parts.groupBy(*KEY).agg(*_sums("n_rows", "n_late", "sum_brq", "late_brq"))
+    finished = {**loaded, "files": files, "months": months, "late": still_merged | late}
+    table.replace_partitions(merged, _partitions(to_merge), finished)
     return table.read()
 
 
@@ -82,14 +93,19 @@ def category_totals(usage: DataFrame) -> DataFrame:
     return categories.agg(*_sums("n_rows", "n_late"), F.count("ifa").alias("n_devices"), *_sums("sum_brq", "late_brq"))
 
 
-def _delivered_rows(apps: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-    """The numbers of on-time and of late rows by `country/month`."""
-    on_time, late = {}, {}
-    for country, month, is_late, count in apps.groupBy(*MONTH, arrived_late()).count().collect():
-        (late if is_late else on_time)[f"{country}/{month}"] = count
+def _row_fingerprints(apps: DataFrame, months: Collection[str]) -> tuple[dict, dict]:
+    """Fingerprints of the on-time and of the late rows by `country/month`; None where a month has no such rows."""
+    on_time, late = dict.fromkeys(months), dict.fromkeys(months)
+    groups = apps.groupBy(*MONTH, arrived_late()).agg(fingerprint_of(APPS.content_columns))
+    for country, month, is_late, fingerprint in groups.collect():
+        (late if is_late else on_time)[f"{country}/{month}"] = fingerprint
     return on_time, late
 
 
+def _partitions(months: Collection[str]) -> list[list[str]]:
+    return [month.split("/") for month in months]
+
+
 def _in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
     """The rows of some `country/month` pairs. The test on the month alone is the one that reaches the scan."""
     periods = sorted({month.partition("/")[2] for month in months})

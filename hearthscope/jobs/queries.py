@@ -24,13 +24,13 @@ from hearthscope.sources.workspace import new_run_folder
 
 def build_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The segment job: every household member with its life-stage segments, as stored."""
-    sources = delivery_folders(spark, data_dir, HOUSEHOLDS, AGES, only=settings)
+    sources = delivery_folders(spark, data_dir, settings, HOUSEHOLDS, AGES)
     return run_segment_job(sources, new_run_folder(spark, "segments"), settings)
 
 
 def build_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stored segment rows with home Wi-Fi, latest affluence and each household's decision maker."""
-    sources = delivery_folders(spark, data_dir, HOUSEHOLDS, AGES, TELCO, AFFLUENCE, only=settings)
+    sources = delivery_folders(spark, data_dir, settings, HOUSEHOLDS, AGES, TELCO, AFFLUENCE)
     segments_path = new_run_folder(spark, "segments")
     segment_stage(Market(sources, settings), segments_path).run()
     return role_table(sources, segments_path, settings)
@@ -38,7 +38,7 @@ def build_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def build_report_pack(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The report job: all eighteen reports, stored one by one and returned in long form."""
-    sources = delivery_folders(spark, data_dir, *ALL_SOURCES, only=settings)
+    sources = delivery_folders(spark, data_dir, settings, *ALL_SOURCES)
     output = new_run_folder(spark, "report-pack")
     segment_stage(Market(sources, settings), f"{output}/segments").run()
     return long_form(run_report_job(sources, f"{output}/segments", output, settings))
@@ -46,7 +46,7 @@ def build_report_pack(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def run_end_to_end(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both jobs in one resumable run, summed up in one line per segment."""
-    sources = delivery_folders(spark, data_dir, *ALL_SOURCES, only=settings)
+    sources = delivery_folders(spark, data_dir, settings, *ALL_SOURCES)
     return run_both_jobs(sources, new_run_folder(spark, "end-to-end"), settings)
 
 

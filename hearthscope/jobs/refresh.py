@@ -30,6 +30,7 @@ def refresh_segment_table(sources: Sources, output: str, age_period: str, settin
     market = Market(sources, settings)
     table = StoredTable(sources.spark, f"{output}/segments")
     changes = StoredTable(sources.spark, f"{output}/segment_changes/{age_period}")
+    table.publish()
     old = table.read()
     built_with = dict(table.note().get("parameters", {}))
     applied = built_with.pop("age_updates", {})

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from hearthscope.enrichment.roles import rank_in_household
 from hearthscope.enrichment.wifi import with_wifi
-from hearthscope.jobs.segment_job import read_segments, run_segment_job
+from hearthscope.jobs.segment_job import run_segment_job
 from hearthscope.jobs.stages import Stage, pending, run_stages
 from hearthscope.plans.market import Market
 from hearthscope.reports.pack import REPORTS, long_form, prepared
 from hearthscope.settings import DEFAULTS, Settings
-from hearthscope.sources.readers import Sources, file_fingerprint
+from hearthscope.sources.fingerprints import file_fingerprint
+from hearthscope.sources.readers import Sources
 from hearthscope.sources.schemas import AFFLUENCE, APPS, TELCO
-from hearthscope.sources.stored import StoredTable
+from hearthscope.sources.stored import StoredTable, read_segments
 
 ROLE_COLUMNS = (
     "household_id",
@@ -50,8 +51,9 @@ def run_report_job(
     """
     spark = sources.spark
     market = Market(sources, settings, read_segments(spark, segments_path))
+    market.check_inputs("telco", "affluence", "apps")
     parameters = {
-        "segments": file_fingerprint(market.segment_table),
+        "segments": file_fingerprint(spark, segments_path),
         **market.provenance(TELCO, AFFLUENCE, APPS),
         "as_of": settings.as_of.isoformat(),
         "top_k": settings.top_k,
@@ -71,7 +73,7 @@ def run_both_jobs(sources: Sources, output: str, settings: Settings = DEFAULTS)
 
     All inputs are checked before anything is written. Started again after a stop, it runs only what is unfinished.
     """
-    Market(sources, settings).check_inputs()
+    Market(sources, settings).check_inputs("households", "bands", "telco", "affluence", "apps")
     run_segment_job(sources, output, settings, resume=True)
     reports = run_report_job(sources, f"{output}/segments", output, settings, resume=True)
     sizes = StoredTable(sources.spark, f"{output}/reports/segment_sizes").read()

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.jobs.stages import Stage, run_stages
@@ -14,9 +14,8 @@ from hearthscope.plans.market import Market
 from hearthscope.reports.cohorts import distinct_devices, distinct_households
 from hearthscope.reports.households import segment_sizes, segment_totals
 from hearthscope.settings import DEFAULTS, Settings
-from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.readers import Sources
-from hearthscope.sources.schemas import AGES, HOUSEHOLDS, SEGMENT_SCHEMA, check_schema, empty_table
+from hearthscope.sources.schemas import AGES, HOUSEHOLDS, SEGMENT_SCHEMA, empty_table
 from hearthscope.sources.stored import StoredTable
 
 
@@ -33,15 +32,6 @@ def segment_stage(market: Market, path: str) -> Stage:
     return Stage(StoredTable(market.sources.spark, path), segment_parameters(market), lambda: market.segment_table)
 
 
-def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """The segment table at `path`, be it stored by this library or a plain Parquet folder, with its schema checked."""
-    table = StoredTable(spark, path)
-    is_plain = not table.is_started() and FileSystem(spark, path).exists(path)
-    rows = spark.read.parquet(path) if is_plain else table.read()
-    check_schema(rows.schema, SEGMENT_SCHEMA, path)
-    return rows.select(*SEGMENT_SCHEMA.names)
-
-
 def run_segment_job(sources: Sources, output: str, settings: Settings = DEFAULTS, resume: bool = False) -> DataFrame:
     """Store the segment table in `<output>/segments`, replacing an earlier one, and return it as stored.
 
@@ -56,7 +46,7 @@ def run_segment_job(sources: Sources, output: str, settings: Settings = DEFAULTS
         "segment_totals": partial(segment_totals, market.members, segments),
         "segment_sizes": partial(segment_sizes, segments),
     }
-    made_from = {"segments": stage.table.folders()}
+    made_from = {"segments": stage.table.last_commit().write}
     run_stages(
         [Stage(StoredTable(spark, f"{output}/reports/{name}"), made_from, build) for name, build in summaries.items()],
         resume,

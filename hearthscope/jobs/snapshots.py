@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.functions.ordering import first_by, greatest, smallest
+from hearthscope.operators.joins import lookup
 from hearthscope.sources.readers import Delivery, Sources
 from hearthscope.sources.schemas import HOUSEHOLDS, empty_table
 from hearthscope.sources.stored import StoredTable
+from hearthscope.sources.workspace import materialize_as_table
 
 KEY = ["country", "household_id"]
 LISTING = ["household_size", "home_state", "n_members", "household_members"]
@@ -34,21 +36,23 @@ def one_row_per_household(snapshot: DataFrame) -> DataFrame:
 
 
 def apply_snapshot(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """The table after one month's snapshot. A late snapshot adds history but never overwrites newer values."""
+    """The table after a snapshot. A late one adds history and renews its own month, but never newer values."""
     snapshot = snapshot.where(F.col("household_id").isNotNull())
     merged = one_row_per_household(snapshot)
     months = snapshot.select("country", "snapshot_month")
     if current is not None:
+        recency = F.struct(F.array_max("snapshots"), "is_new")
         merged = (
-            merged.unionByName(current.select(*merged.columns))
+            merged.withColumn("is_new", F.lit(True))
+            .unionByName(current.select(*merged.columns, F.lit(False).alias("is_new")))
             .groupBy(*KEY)
             .agg(
-                F.max_by(F.struct(*LISTING), F.array_max("snapshots")).alias("listing"),
+                F.max_by(F.struct(*LISTING), recency).alias("listing"),
                 F.sort_array(F.array_distinct(F.flatten(F.collect_list("snapshots")))).alias("snapshots"),
             )
             .select(*KEY, "listing.*", "snapshots")
         )
-        months = months.union(current.select("country", "last_snapshot"))
+        months = months.union(current.select("country", F.array_max("snapshots")))
     # One row per two-letter country code.
     newest = F.broadcast(months.groupBy("country").agg(F.max("snapshot_month").alias("newest")))
     return merged.join(newest, "country").select(
@@ -61,17 +65,42 @@ def apply_snapshot(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
 
 
 def merge_snapshots(sources: Sources, path: str, months: Sequence[str] | None = None) -> DataFrame:
-    """Apply the snapshots not yet in the table at `path`, one month per commit, and return the table.
+    """Apply the snapshots that are new or changed to the table at `path`, one month per commit, and return the table.
 
-    `months` limits the run to some snapshots. A country that delivers a month after the others is picked up later.
+    `months` limits the run to some snapshots. A country that delivers a month after the others is picked up later, and
+    a snapshot that gets a late or corrected file is applied again.
     """
     table = StoredTable(sources.spark, path, partition_by=["country"])
-    applied = {Delivery(*entry) for entry in table.note().get("applied", [])}
-    waiting = set(sources.deliveries(HOUSEHOLDS, periods=months)) - applied
+    table.publish()
+    applied = {Delivery(country, month): state for country, month, state in table.note().get("applied", [])}
+    delivered = sources.fingerprints(HOUSEHOLDS, periods=months)
+    waiting = [delivery for delivery, state in delivered.items() if state != applied.get(delivery)]
     for month in sorted({delivery.period for delivery in waiting}):
-        arrived = {delivery for delivery in waiting if delivery.period == month}
-        countries = sorted(delivery.country for delivery in arrived)
-        snapshot = sources.read(HOUSEHOLDS, periods=[month]).where(F.col("country").isin(countries))
-        applied |= arrived
-        table.replace(apply_snapshot(table.read() if table.exists() else None, snapshot), {"applied": sorted(applied)})
+        arrived = [delivery for delivery in waiting if delivery.period == month]
+        current = table.read() if table.exists() else None
+        snapshot = sources.read_deliveries(HOUSEHOLDS, arrived)
+        if again := [delivery.country for delivery in arrived if delivery in applied]:
+            current, snapshot = _taken_back(sources, current, snapshot, again, month)
+        applied |= {delivery: delivered[delivery] for delivery in arrived}
+        note = {"applied": [[*delivery, state] for delivery, state in sorted(applied.items())]}
+        table.replace(apply_snapshot(current, snapshot), note)
     return table.read() if table.exists() else apply_snapshot(None, empty_table(sources.spark, HOUSEHOLDS.schema))
+
+
+def _taken_back(
+    sources: Sources, current: DataFrame, snapshot: DataFrame, countries: Sequence[str], month: str
+) -> tuple[DataFrame, DataFrame]:
+    """The table without a month that was applied before, and the rows to apply in its place.
+
+    A household that had its values from that month, and is no longer listed there, gets those of its snapshot before.
+    """
+    concerned = F.col("country").isin(list(countries))
+    others = F.when(concerned, F.array_remove("snapshots", month)).otherwise(F.col("snapshots"))
+    current = current.withColumn("snapshots", others).where(F.array_size("snapshots") > 0)
+    unlisted = current.where(concerned & (F.col("last_snapshot") == month)).select(
+        *KEY, F.array_max("snapshots").alias("snapshot_month")
+    )
+    unlisted = materialize_as_table(unlisted.join(snapshot.select(KEY).distinct(), KEY, "left_anti"))
+    needed = [Delivery(*row) for row in unlisted.select("country", "snapshot_month").distinct().collect()]
+    earlier = lookup(sources.read_deliveries(HOUSEHOLDS, needed), unlisted, unlisted.columns, "left_semi")
+    return current, snapshot.select(HOUSEHOLDS.schema.names).unionByName(earlier.select(HOUSEHOLDS.schema.names))

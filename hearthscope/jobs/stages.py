@@ -24,7 +24,7 @@ class Stage:
     build: Callable[[], DataFrame]
 
     def is_finished(self) -> bool:
-        return self.table.note().get("parameters") == as_recorded(self.parameters)
+        return self.table.is_published() and self.table.note().get("parameters") == as_recorded(self.parameters)
 
     def run(self) -> None:
         """Rows, parameters and row count are published by one commit, so a half-written stage never looks finished."""

@@ -16,11 +16,12 @@ from hearthscope.enrichment.sims import current_carriers, monthly_main_carriers
 from hearthscope.enrichment.wifi import household_wifi
 from hearthscope.plans.parallel import run_together
 from hearthscope.reports.cohorts import BY_ROLE, BY_SEGMENT, cohort_devices
-from hearthscope.segments.assignment import segment_households
+from hearthscope.segments.assignment import ASSIGNMENT, segment_households
 from hearthscope.segments.members import eligible_households, explode_members, valid_bands
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.readers import Sources, open_sources
 from hearthscope.sources.schemas import AFFLUENCE, AGES, APPS, HOUSEHOLDS, TELCO, Source
+from hearthscope.sources.stored import read_segments
 from hearthscope.sources.workspace import materialize
 
 
@@ -39,7 +40,8 @@ class Market:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Market:
-        return cls(open_sources(spark, data_dir), settings)
+        stored = read_segments(spark, settings.stored_segments) if settings.stored_segments else None
+        return cls(open_sources(spark, data_dir), settings, stored)
 
     def keep(self, *tables: str) -> Market:
         """Compute the named tables now, side by side, because they will be read more than once.
@@ -50,6 +52,11 @@ class Market:
         vars(self).update(zip(tables, kept))
         return self
 
+    def keep_role_inputs(self) -> Market:
+        """Keep just the columns of `scored_members` that decide roles. A checkpoint can't be pruned later."""
+        self.scored_members = self.scored_members.select(*ASSIGNMENT, "final_score", "final_affluence")
+        return self.keep("scored_members")
+
     @contextmanager
     def partitioned_by_device(self, *tables: str) -> Iterator[Market]:
         """Within the block, hold the named tables cached and split alike by `ifa`, so that they join in place.
@@ -72,26 +79,28 @@ class Market:
             for rows in cached.values():
                 rows.unpersist()
 
-    def check_inputs(self) -> None:
-        """Open all five sources, so that a missing folder or a wrong schema stops a run before it writes."""
-        sources = ("households", "bands", "telco", "affluence", "apps")
-        run_together(self.sources.spark, [partial(getattr, self, name) for name in sources])
+    def check_inputs(self, *tables: str) -> None:
+        """Open the named tables' sources, so that a missing folder or a wrong schema stops a run before it writes."""
+        run_together(self.sources.spark, [partial(getattr, self, name) for name in tables])
 
     def read(self, source: Source) -> DataFrame:
         return self.sources.read(source, self.settings.country, self.settings.periods_of(source))
 
     def provenance(self, *sources: Source) -> dict:
         """What is read from some sources and what state it is in, for a stage to record."""
-        country, periods_of = self.settings.country, self.settings.periods_of
-        return {
-            source.name: {
+        country = self.settings.country
+
+        def describe(source: Source) -> tuple[str, dict]:
+            periods = self.settings.periods_of(source)
+            found = self.sources.fingerprints(source, country, periods)
+            return source.name, {
                 "location": self.sources.location(source),
                 "country": country,
-                "periods": periods_of(source),
-                "fingerprint": self.sources.fingerprint(source, country, periods_of(source)),
+                "periods": periods,
+                "fingerprints": {delivery.period: fingerprint for delivery, fingerprint in found.items()},
             }
-            for source in sources
-        }
+
+        return dict(run_together(self.sources.spark, [partial(describe, source) for source in sources]))
 
     @cached_property
     def snapshots(self) -> list[str]:

@@ -30,7 +30,7 @@ def segment_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def role_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Households and devices per segment, split into decision makers and other members."""
-    return households.role_counts(Market.open(spark, data_dir, settings).keep("scored_members").roles)
+    return households.role_counts(Market.open(spark, data_dir, settings).keep_role_inputs().roles)
 
 
 def avg_household_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +55,7 @@ def known_state_households(spark: SparkSession, data_dir: str, settings: Setting
 
 def mobile_carriers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The most used mobile carriers per segment and role."""
-    market = Market.open(spark, data_dir, settings).keep("scored_members")
+    market = Market.open(spark, data_dir, settings).keep_role_inputs()
     return networks.mobile_carriers(market.role_devices, market.networks, settings.top_k)
 
 
@@ -67,37 +67,37 @@ def multi_sim_households(spark: SparkSession, data_dir: str, settings: Settings
 
 def avg_device_age(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean handset age in months per segment and role."""
-    market = Market.open(spark, data_dir, settings).keep("scored_members")
+    market = Market.open(spark, data_dir, settings).keep_role_inputs()
     return handsets.avg_device_age(market.role_devices, market.handsets)
 
 
 def device_category_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Kinds of handset per segment and role."""
-    market = Market.open(spark, data_dir, settings).keep("scored_members")
+    market = Market.open(spark, data_dir, settings).keep_role_inputs()
     return handsets.device_category_mix(market.role_devices, market.handsets, settings.top_k)
 
 
 def device_vendor_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The commonest handset makers per segment and role."""
-    market = Market.open(spark, data_dir, settings).keep("scored_members")
+    market = Market.open(spark, data_dir, settings).keep_role_inputs()
     return handsets.device_vendor_mix(market.role_devices, market.handsets, settings.top_k)
 
 
 def platform_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Operating platforms per segment and role."""
-    market = Market.open(spark, data_dir, settings).keep("scored_members")
+    market = Market.open(spark, data_dir, settings).keep_role_inputs()
     return handsets.platform_mix(market.role_devices, market.handsets, settings.top_k)
 
 
 def top_app_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The app categories with the most requests per segment and role."""
-    market = Market.open(spark, data_dir, settings).keep("scored_members")
+    market = Market.open(spark, data_dir, settings).keep_role_inputs()
     return apps.top_app_categories(market.role_devices, market.app_requests, settings.top_k)
 
 
 def app_request_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All app requests per segment and role."""
-    market = Market.open(spark, data_dir, settings).keep("scored_members")
+    market = Market.open(spark, data_dir, settings).keep_role_inputs()
     return apps.app_request_totals(market.role_devices, market.app_requests)
 
 

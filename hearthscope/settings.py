@@ -25,6 +25,7 @@ class Settings:
         as_of: The day on which handset ages are measured.
         top_k: Rows kept per cohort in ranked reports, or None for all.
         rules: The segment definitions.
+        stored_segments: A segment table for analyses to start from, instead of applying the rules.
     """
 
     country: str = "MY"
@@ -37,6 +38,7 @@ class Settings:
     as_of: date = date(2021, 10, 1)
     top_k: int | None = 20
     rules: RuleSet = LIFE_STAGES
+    stored_segments: str | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch("[A-Z]{2}", self.country):

@@ -38,6 +38,24 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def folders_below(self, folder: str, depth: int) -> list[str]:
+        """The relative paths of the folders that lie `depth` levels down."""
+        if not depth:
+            return [""]
+        inner = ((name, self.folders_below(f"{folder}/{name}", depth - 1)) for name in self.names(folder))
+        return [posixpath.join(name, rest).rstrip("/") for name, below in inner for rest in below]
+
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._hadoop.globStatus(self._path(pattern)))
+
+    def move_contents(self, origin: str, target: str) -> None:
+        """Move all that is visible in one folder into another, merging subfolders of the same name."""
+        for name in self.names(origin):
+            if self.exists(f"{target}/{name}") and not self.is_file(f"{origin}/{name}"):
+                self.move_contents(f"{origin}/{name}", f"{target}/{name}")
+            else:
+                self.move(f"{origin}/{name}", f"{target}/{name}")
+
     def move(self, origin: str, target: str) -> None:
         """Rename a file or folder, never over an existing one."""
         if self.exists(target):

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthscope.plans.parallel import run_together
 from hearthscope.settings import Settings
 from hearthscope.sources.filesystem import FileSystem
-from hearthscope.sources.readers import FolderSources, Sources, open_sources
+from hearthscope.sources.readers import FolderSources, PartitionFolders, Sources, open_sources
 from hearthscope.sources.schemas import Source
 from hearthscope.sources.workspace import new_run_folder
 
@@ -30,17 +32,33 @@ def lay_out(rows: DataFrame, source: Source, root: str) -> None:
             files.move(f"{incoming}/{country_folder}/{period_folder}", target)
 
 
-def delivery_folders(spark: SparkSession, data_dir: str, *wanted: Source, only: Settings | None = None) -> Sources:
+def delivery_folders(
+    spark: SparkSession, data_dir: str, settings: Settings, *wanted: Source, also: Collection[str] = ()
+) -> Sources:
     """The wanted sources as delivery folders: those in `data_dir`, or its flat tables laid out in the workspace.
 
-    With `only`, just the country and periods of those settings are laid out.
+    Only the country and periods of `settings` are laid out, straight into their folders. Of the optional columns only
+    the chosen band column and those in `also` are copied.
     """
     sources = open_sources(spark, data_dir)
     if isinstance(sources, FolderSources):
         return sources
     root = new_run_folder(spark, "deliveries")
-    read = sources.read if only is None else lambda source: sources.read(source, only.country, only.periods_of(source))
+
+    def writer(source: Source) -> Callable[[], None]:
+        rows = sources.read(source, settings.country, settings.periods_of(source))
+        rows = _without(rows, source, set(source.optional) - {settings.band_column, *also})
+        return partial(rows.write.partitionBy("country", source.period).parquet, f"{root}/{source.name}")
+
     # All tables pass their schema check before any is written.
-    tables = run_together(spark, [partial(read, source) for source in wanted])
-    run_together(spark, [partial(lay_out, rows, source, root) for rows, source in zip(tables, wanted)])
-    return FolderSources(spark, root, missing_is_empty=True)
+    run_together(spark, run_together(spark, [partial(writer, source) for source in wanted]))
+    return PartitionFolders(spark, root)
+
+
+def _without(rows: DataFrame, source: Source, unused: Collection[str]) -> DataFrame:
+    """The source's declared columns, less some columns and some fields of its lists."""
+    rows = rows.select([name for name in source.schema.names if name in rows.columns and name not in unused])
+    for column in rows.columns:
+        if fields := [name.removeprefix(f"{column}.") for name in unused if name.startswith(f"{column}.")]:
+            rows = rows.withColumn(column, F.transform(column, lambda element: element.dropFields(*fields)))
+    return rows

@@ -18,22 +18,23 @@ from hearthscope.sources.schemas import AFFLUENCE, AGES, APPS, HOUSEHOLDS, TELCO
 
 def load_household_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The member devices of eligible households, in all snapshots or the one named in the settings."""
-    return Market(delivery_folders(spark, data_dir, HOUSEHOLDS), settings).members
+    return Market(delivery_folders(spark, data_dir, settings, HOUSEHOLDS), settings).members
 
 
 def load_age_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each device's age bands in the model runs of the age period, with how often and when they were given."""
-    return band_evidence(Market(delivery_folders(spark, data_dir, AGES), settings).bands)
+    return band_evidence(Market(delivery_folders(spark, data_dir, settings, AGES), settings).bands)
 
 
 def preview_age_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_rows: int = 5) -> DataFrame:
-    """Any few age rows, for a quick look at a delivery; the scan stops as soon as it has them."""
-    return Market.open(spark, data_dir, settings).bands.limit(n_rows)
+    """Any few age rows as delivered, faults and all, for a quick look; the scan stops as soon as it has them."""
+    return Market.open(spark, data_dir, settings).read(AGES).limit(n_rows)
 
 
 def load_connections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Telco records flattened to one row per network seen, with the handset and the record's counters."""
-    return flatten_connections(Market(delivery_folders(spark, data_dir, TELCO), settings).telco)
+    sources = delivery_folders(spark, data_dir, settings, TELCO, also=["device_model"])
+    return flatten_connections(Market(sources, settings).telco)
 
 
 def load_narrow_connections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,9 +44,9 @@ def load_narrow_connections(spark: SparkSession, data_dir: str, settings: Settin
 
 def load_latest_affluence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every device's latest affluence estimate, its month taken from the folder that it came in."""
-    return Market(delivery_folders(spark, data_dir, AFFLUENCE), settings).latest_affluence
+    return Market(delivery_folders(spark, data_dir, settings, AFFLUENCE), settings).latest_affluence
 
 
 def load_app_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """App usage totalled per device and category."""
-    return app_usage(Market(delivery_folders(spark, data_dir, APPS), settings).apps)
+    return app_usage(Market(delivery_folders(spark, data_dir, settings, APPS), settings).apps)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import operator
 import posixpath
 import re
@@ -11,7 +10,8 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from hearthscope.functions.periods import folder_period
 from hearthscope.plans.parallel import run_together
 from hearthscope.sources.filesystem import FileSystem
+from hearthscope.sources.fingerprints import FILE_STATE, file_fingerprint, file_states, fingerprint_of
 from hearthscope.sources.schemas import ALL_SOURCES, Source, check_schema, empty_table
 
 Periods = Sequence[str] | None
@@ -59,13 +60,25 @@ class Sources(ABC):
         """The chosen deliveries that exist, by country and then period."""
 
     @abstractmethod
-    def fingerprint(self, source: Source, country: str, periods: Periods) -> str:
-        """Text that changes when the chosen deliveries gain rows, as they do when a late file arrives."""
+    def fingerprints(self, source: Source, country: str | None = None, periods: Periods = None) -> dict[Delivery, str]:
+        """For each chosen delivery, a text that changes when a late or corrected file changes its rows."""
+
+    @abstractmethod
+    def file_fingerprint(self, source: Source) -> str:
+        """A text that changes with any file of a source. It costs a listing, and reads no row."""
 
     @abstractmethod
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
         """All present and future files of a source as a stream with its declared schema."""
 
+    def read_deliveries(self, source: Source, deliveries: Collection[Delivery]) -> DataFrame:
+        """Just these deliveries, which may be none."""
+        scans = [
+            self.read(source, country, sorted(found.period for found in deliveries if found.country == country))
+            for country in sorted({found.country for found in deliveries})
+        ]
+        return reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, source.schema)
+
     def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
         # By default Spark skips a file written over a week before the newest one, as a late delivery may well be.
         return self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -76,8 +89,7 @@ class TableSources(Sources):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._tables: dict[str, DataFrame] = {}
-        self._counts: dict[str, dict[Delivery, int]] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def location(self, source: Source) -> str:
         return f"{self.root}/{source.name}.parquet"
@@ -91,42 +103,51 @@ class TableSources(Sources):
         return rows
 
     def deliveries(self, source: Source, country: str | None = None, periods: Periods = None) -> list[Delivery]:
-        return sorted(delivery for delivery in self._row_counts(source) if delivery.is_chosen(country, periods))
+        found = self.read(source, country, periods).select("country", source.period).distinct().collect()
+        return sorted(Delivery(*row) for row in found)
+
+    def fingerprints(self, source: Source, country: str | None = None, periods: Periods = None) -> dict[Delivery, str]:
+        """Where periods share files, a file's state says nothing about one of them, so the rows are hashed instead."""
+        rows = self.read(source, country, periods)
+        if self._is_partitioned(source):
+            state = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+            rows = rows.select("country", source.period, *state).distinct()
+        return _by_delivery(rows, source, rows.columns)
 
-    def fingerprint(self, source: Source, country: str, periods: Periods) -> str:
-        counts = self._row_counts(source)
-        return " ".join(f"{found.period}:{counts[found]}" for found in self.deliveries(source, country, periods))
+    def file_fingerprint(self, source: Source) -> str:
+        return file_fingerprint(self.spark, self.location(source))
 
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
-        absent = set(source.schema.names) - set(self._table(source).columns)
         path = self.location(source)
-        # Spark streams a single file only through a glob, but finds partitions only below a plain folder.
-        if FileSystem(self.spark, path).is_file(path):
+        files = FileSystem(self.spark, path)
+        absent = set(source.schema.names) - set(self._table(source).columns) if files.names(path) else ()
+        # Spark streams a single or future file only through a glob, but finds partitions only below a plain folder.
+        if not files.exists(path) or files.is_file(path):
             path = f"{self.root}/{{{source.name}.parquet}}"
         return self._stream_reader(files_per_batch).schema(source.schema).parquet(path).drop(*absent)
 
     def _table(self, source: Source) -> DataFrame:
-        if source.name not in self._tables:
-            table = self.spark.read.parquet(self.location(source))
-            if _has_guessed_period_type(table, source):
-                fields = [source.schema[field.name] if field.name == source.period else field for field in table.schema]
-                table = self.spark.read.schema(StructType(fields)).parquet(self.location(source))
-            check_schema(table.schema, source.schema, self.location(source), source.optional)
-            self._tables[source.name] = table
-        return self._tables[source.name]
-
-    def _row_counts(self, source: Source) -> dict[Delivery, int]:
-        if source.name not in self._counts:
-            counts = self._table(source).groupBy("country", source.period).count().collect()
-            self._counts[source.name] = {Delivery(country, period): count for country, period, count in counts}
-        return self._counts[source.name]
+        """The table's present files, read with the schema that was checked when it was first opened."""
+        if source.name not in self._schemas:
+            schema = self.spark.read.parquet(self.location(source)).schema
+            # Spark takes partition folders such as `data_month=202104` for numbers or dates.
+            if self._is_partitioned(source):
+                schema = StructType([source.schema[f.name] if f.name == source.period else f for f in schema])
+            check_schema(schema, source.schema, self.location(source), source.optional)
+            self._schemas[source.name] = schema
+        return self.spark.read.schema(self._schemas[source.name]).parquet(self.location(source))
+
+    def _is_partitioned(self, source: Source) -> bool:
+        path = self.location(source)
+        return FileSystem(self.spark, path).has_match(f"{path}/{{{source.period}=*,*=*/{source.period}=*}}")
 
 
 class FolderSources(Sources):
     """Deliveries as `<root>/<source>/<country>/<period><any suffix>/`; only the folder names say which is which.
 
     `locations` gives, by source name, other places for the period folders, such as `s3a://feeds/{country}/age`.
-    Asking for a period that has no folder is an error, unless `missing_is_empty` says that it has no rows.
+    Asking for a period that has no folder is an error, unless `missing_is_empty` says that it has no rows. A folder
+    without files is a delivery in progress: a stream waits for it, and a batch read names it in an error.
     """
 
     def __init__(
@@ -155,6 +176,8 @@ class FolderSources(Sources):
                 raise FileNotFoundError(f"no folder matches {self._country_folder(source, country or '*')}/{prefix}*")
         if not folders:
             return empty_table(self.spark, source.schema)
+        if unfilled := sorted(set(folders) - set(self._check_folders(source, folders))):
+            raise FileNotFoundError(f"no file has arrived yet in {', '.join(unfilled)}")
         absent = self._absent_columns(source, folders)
         scans = [
             self._scan(source, code, [folder for folder, found in folders.items() if found.country == code])
@@ -165,67 +188,90 @@ class FolderSources(Sources):
     def deliveries(self, source: Source, country: str | None = None, periods: Periods = None) -> list[Delivery]:
         return sorted(set(self._folders(source, country, periods).values()))
 
-    def fingerprint(self, source: Source, country: str, periods: Periods) -> str:
-        return file_fingerprint(self.read(source, country, periods))
+    def fingerprints(self, source: Source, country: str | None = None, periods: Periods = None) -> dict[Delivery, str]:
+        if not (folders := self._folders(source, country, periods)):
+            return {}
+        files = file_states(self.spark, list(folders)).select("*", *self._delivery_of(source, "path"))
+        return _by_delivery(files, source, FILE_STATE)
+
+    def file_fingerprint(self, source: Source) -> str:
+        return file_fingerprint(self.spark, *self._folders(source, None, None))
 
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
-        folders = self._folders(source, None, None)
-        absent = self._absent_columns(source, folders) if folders else ()
+        filled = self._check_folders(source, self._folders(source, None, None))
+        absent = self._absent_columns(source, filled) if filled else ()
         reader = self._stream_reader(files_per_batch).schema(source.file_schema).option("recursiveFileLookup", True)
-        files = reader.parquet(f"{self._country_folder(source, COUNTRY_PATTERN)}/{source.period_pattern}*")
-        below_country = re.escape(self.location(source).partition("{country}")[2])
-        delivery = f".*/({COUNTRY_PATTERN}){below_country}/({source.period_pattern})[^/]*/"
-        return files.select(
-            "*",
-            F.regexp_extract("_metadata.file_path", delivery, 1).alias("country"),
-            F.regexp_extract("_metadata.file_path", delivery, 2).alias(source.period),
-        ).drop(*absent)
+        pattern = f"{self._period_prefix(source)}{source.period_pattern}*"
+        files = reader.parquet(f"{self._country_folder(source, COUNTRY_PATTERN)}/{pattern}")
+        return files.select("*", *self._delivery_of(source, "_metadata.file_path")).drop(*absent)
+
+    def _period_prefix(self, source: Source) -> str:
+        return ""
+
+    def _delivery_of(self, source: Source, path: str) -> list[Column]:
+        below_country = re.escape(f"{self.location(source).partition('{country}')[2]}/{self._period_prefix(source)}")
+        delivery = f".*[/=]({COUNTRY_PATTERN}){below_country}({source.period_pattern})[^/]*(?:/|$)"
+        return [F.regexp_extract(path, delivery, n).alias(name) for n, name in enumerate(["country", source.period], 1)]
 
     def _country_folder(self, source: Source, country: str) -> str:
         return self.location(source).replace("{country}", country)
 
     def _folders(self, source: Source, country: str | None, periods: Periods) -> dict[str, Delivery]:
-        base = self.location(source).partition("/{country}")[0]
+        base, _, country_prefix = self.location(source).partition("{country}")[0].rpartition("/")
         files = FileSystem(self.spark, base)
         found = {
             f"{self._country_folder(source, code)}/{name}": Delivery(code, period[0])
-            for code in files.names(base)
+            for code in (name.removeprefix(country_prefix) for name in files.names(base))
             if re.fullmatch(country or COUNTRY_PATTERN, code)
             for name in files.names(self._country_folder(source, code))
-            if (period := re.match(source.period_pattern, name))
+            if (period := re.match(source.period_pattern, name.removeprefix(self._period_prefix(source))))
         }
         return {folder: delivery for folder, delivery in found.items() if delivery.is_chosen(country, periods)}
 
-    def _absent_columns(self, source: Source, folders: Collection[str]) -> set[str]:
-        """Check each folder's schema, and return the optional columns that none of them has.
-
-        Those are left out, so that a job which needs one fails instead of seeing nulls.
-        """
+    def _check_folders(self, source: Source, folders: Collection[str]) -> list[str]:
+        """Check each folder's schema, and return the folders that have files."""
         unchecked = [folder for folder in folders if folder not in self._columns]
         run_together(self.spark, [partial(self._check_folder, source, folder) for folder in unchecked])
-        return set(source.file_schema.names).difference(*(self._columns[folder] for folder in folders))
+        return [folder for folder in folders if folder in self._columns]
 
     def _check_folder(self, source: Source, folder: str) -> None:
-        found = self.spark.read.option("recursiveFileLookup", True).parquet(folder).schema
+        try:
+            found = self.spark.read.option("recursiveFileLookup", True).parquet(folder).schema
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
         check_schema(found, source.file_schema, folder, source.optional)
         self._columns[folder] = found.names
 
+    def _absent_columns(self, source: Source, folders: Collection[str]) -> set[str]:
+        """The optional columns that no folder has. Left out, they make a job fail instead of seeing nulls."""
+        return set(source.file_schema.names).difference(*(self._columns[folder] for folder in folders))
+
     def _scan(self, source: Source, country: str, folders: list[str]) -> DataFrame:
         files = self.spark.read.schema(source.file_schema).option("recursiveFileLookup", True).parquet(*folders)
         parent = posixpath.basename(self._country_folder(source, country))
-        period = folder_period(F.col("_metadata.file_path"), parent, len(source.period_format))
+        path, width = F.col("_metadata.file_path"), len(source.period_format)
+        period = folder_period(path, parent, width, self._period_prefix(source))
         return files.select("*", F.lit(country).alias("country"), period.alias(source.period))
 
 
-def _has_guessed_period_type(table: DataFrame, source: Source) -> bool:
-    """Whether Spark took partition folders such as `data_month=202104` for numbers or dates."""
-    is_text = dict(table.dtypes).get(source.period) == "string"
-    return not is_text and any(f"/{source.period}=" in file for file in table.inputFiles())
+class PartitionFolders(FolderSources):
+    """Deliveries in the folders that Spark's writer makes: `<root>/<source>/country=<country>/<column>=<period>/`."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, missing_is_empty=True)
+
+    def location(self, source: Source) -> str:
+        return f"{self.root}/{source.name}/country={{country}}"
+
+    def _period_prefix(self, source: Source) -> str:
+        return f"{source.period}="
 
 
-def file_fingerprint(rows: DataFrame) -> str:
-    """A digest of the paths of all files behind a DataFrame."""
-    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+def _by_delivery(rows: DataFrame, source: Source, columns: Sequence[str]) -> dict[Delivery, str]:
+    groups = rows.groupBy("country", source.period).agg(fingerprint_of(columns)).collect()
+    return {Delivery(country, period): fingerprint for country, period, fingerprint in sorted(groups)}
 
 
 def open_sources(spark: SparkSession, root: str | Sources) -> Sources:

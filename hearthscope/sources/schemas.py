@@ -100,7 +100,7 @@ TELCO = Source(
         ),
         loaded_at=TimestampType(),
     ),
-    optional=("status_quintuples.mcc", "status_quintuples.days_seen", "loaded_at"),
+    optional=("device_model", "status_quintuples.mcc", "status_quintuples.days_seen", "loaded_at"),
     folder_suffix="_networks",
 )
 

@@ -1,32 +1,47 @@
-"""Parquet output that a stopped job can't leave half-written.
+"""Plain Parquet tables that a stopped job can't leave half-written.
 
-Spark's overwrite mode deletes the old files before it writes the new ones. Here each write goes to a new folder, and
-a small commit file then names the folders that make up the table, so readers see the old table or the new one.
-Nothing is ever deleted; `unused_folders` tells a retention job what may go. A table has one writer at a time.
+Spark's overwrite mode deletes the old files before it writes the new ones. Here a write goes to a hidden folder first,
+and a small commit file marks it as finished. Only then do the old files move out of the table's folder and the new ones
+in, so that folder holds exactly the current rows, for any Parquet reader. If a job stops during those moves, `read`
+still gives the whole new table, and the next run completes them.
+
+Nothing is deleted; `unused_folders` tells a retention job what may go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthscope.operators.joins import lookup
 from hearthscope.sources.filesystem import FileSystem
-from hearthscope.sources.schemas import empty_table
+from hearthscope.sources.schemas import SEGMENT_SCHEMA, check_schema, empty_table
+
+# The columns of a `MergedTable` that tell which write a row came from, later ones higher, and where it lies.
+VERSION, BUCKET = "version", "bucket"
 
-# The column that tells which write a row came from; later writes sort higher.
-VERSION = "version"
+# Other files in a table's folder aren't the table's, and stay where they are.
+_TABLE_DATA = re.compile(r"part-.*|.*\.parquet|.+=.*")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. `note` is the writer's own record, such as its parameters or progress."""
+    """One finished write. It `replaces` some partition folders, or everything if that is None.
+
+    `note` is the writer's own record, such as its parameters or progress.
+    """
 
-    folders: list[str]
+    write: str
+    replaces: list[str] | None
+    partition_by: list[str]
     schema: dict
     note: dict
 
@@ -39,7 +54,7 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
         self._files = FileSystem(spark, self.path)
-        self._data = f"{self.path}/data"
+        self._writes = f"{self.path}/_writes"
         self._commits = f"{self.path}/_commits"
 
     def exists(self) -> bool:
@@ -47,7 +62,12 @@ class StoredTable:
 
     def is_started(self) -> bool:
         """Whether any write has begun here, finished or not."""
-        return self._files.exists(self._data)
+        return self._files.exists(self._writes)
+
+    def is_published(self) -> bool:
+        """Whether the folder itself holds the last finished write."""
+        commit = self.last_commit()
+        return commit is not None and self._has_reached(commit, "published")
 
     def last_commit(self) -> Commit | None:
         names = self._files.names(self._commits)
@@ -58,89 +78,159 @@ class StoredTable:
         commit = self.last_commit()
         return commit.note if commit else {}
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that now make up the table, for tools that read it directly."""
-        return [f"{self._data}/{folder}" for folder in self._current_folders()]
-
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Ask only while no job is writing."""
-        used = {folder.partition("/")[0] for folder in self._current_folders()}
-        return [f"{self._data}/{name}" for name in self._files.names(self._data) if name not in used]
+        """Folders of replaced rows and unfinished writes. Ask only while no job is writing."""
+        needed = self.last_commit().write if self.exists() and not self.is_published() else None
+        return [f"{self._writes}/{name}" for name in self._files.names(self._writes) if name != needed]
 
     def read(self) -> DataFrame:
-        return self._read_versions().drop(VERSION)
+        return self._read_stored()
 
     def replace(self, rows: DataFrame, note: dict | None = None, count_rows: bool = False) -> Commit:
         """Make `rows` the whole table. With `count_rows`, the note gets the written files' row count as `n_rows`."""
-        folders = [self._write(rows)]
+        write = self._write(rows)
         if count_rows:
-            note = {**(note or {}), "n_rows": self._scan(folders, rows.schema).count()}
-        return self._commit(folders, rows.schema, note)
+            note = {**(note or {}), "n_rows": self._scan(self._new_rows(write), rows.schema).count()}
+        return self._commit(write, None, rows.schema, note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> Commit:
         """Add `rows` without touching the stored files."""
-        return self._commit([*self._current_folders(), self._write(rows)], rows.schema, note)
+        return self._commit(self._write(rows), [], rows.schema, note)
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence[Sequence[str]], note: dict | None = None) -> Commit:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[Sequence], note: dict | None = None) -> Commit:
         """Make `rows` the content of the partitions with these values, and leave all others' files as they are."""
-        names = sorted({"/".join(map("{}={}".format, self.partition_by, partition)) for partition in values})
-        kept = [folder for folder in self._current_folders() if folder.partition("/")[2] not in names]
-        if any("/" not in folder for folder in kept):
-            raise ValueError(f"{self.path} was written as a whole, so its partitions can't be replaced singly")
-        version = self._write(rows)
-        fresh = [f"{version}/{name}" for name in names if self._files.exists(f"{self._data}/{version}/{name}")]
-        return self._commit(kept + fresh, rows.schema, note)
-
-    def _current_folders(self) -> list[str]:
-        commit = self.last_commit()
-        return commit.folders if commit else []
+        return self._commit(self._write(rows), self._partition_folders(values), rows.schema, note)
 
-    def _read_versions(self) -> DataFrame:
+    def publish(self) -> None:
+        """Complete the moves of the last finished write, if a stop left any undone."""
+        if commit := self.last_commit():
+            self._publish(commit)
+
+    def _partition_folders(self, values: Iterable[Sequence]) -> list[str]:
+        return sorted({"/".join(map("{}={}".format, self.partition_by, partition)) for partition in values})
+
+    def _new_rows(self, write: str) -> str:
+        return f"{self._writes}/{write}/new"
+
+    def _has_reached(self, commit: Commit, step: str) -> bool:
+        folder = f"{self._writes}/{commit.write}"
+        return self._files.exists(f"{folder}/_{step}") or not self._files.exists(folder)
+
+    def _read_stored(self, partitions: Sequence[str] | None = None) -> DataFrame:
         commit = self.last_commit()
         if commit is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._scan(commit.folders, StructType.fromJson(commit.schema))
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        schema = StructType(list(schema)).add(VERSION, "string")
-        if not folders:
+        schema = StructType.fromJson(commit.schema)
+        rows = self._scan(self.path, schema, partitions)
+        if self._has_reached(commit, "published"):
+            return rows
+        if not self._has_reached(commit, "cleared"):
+            folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in commit.partition_by))
+            rows = rows.limit(0) if commit.replaces is None else rows.where(~folder.isin(commit.replaces))
+        return rows.union(self._scan(self._new_rows(commit.write), schema, partitions))
+
+    def _scan(self, root: str, schema: StructType, partitions: Sequence[str] | None = None) -> DataFrame:
+        folders = [root] if partitions is None else [f"{root}/{partition}" for partition in partitions]
+        if not (folders := list(filter(self._files.exists, folders))):
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
 
     def _next_number(self) -> str:
         names = self._files.names(self._commits)
         return f"{int(names[-1].removesuffix('.json')) + 1 if names else 1:010d}"
 
     def _write(self, rows: DataFrame) -> str:
-        version = f"{VERSION}={self._next_number()}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(self.partition_by).parquet(f"{self._data}/{version}")
-        return version
-
-    def _commit(self, folders: list[str], schema: StructType, note: dict | None) -> Commit:
-        commit = Commit(folders, schema.jsonValue(), note or {})
+        write = f"{self._next_number()}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(self.partition_by).parquet(self._new_rows(write))
+        return write
+
+    def _commit(self, write: str, replaces: list[str] | None, schema: StructType, note: dict | None) -> Commit:
+        self.publish()
+        earlier = self._files.names(self._commits)
+        commit = Commit(write, replaces, self.partition_by, schema.jsonValue(), note or {})
         self._files.create_text(f"{self._commits}/{self._next_number()}.json", json.dumps(asdict(commit)))
+        self._publish(commit)
+        for name in earlier:
+            self._files.move(f"{self._commits}/{name}", f"{self._writes}/{write}/{name}")
         return commit
 
+    def _publish(self, commit: Commit) -> None:
+        if self._has_reached(commit, "published"):
+            return
+        folder = f"{self._writes}/{commit.write}"
+        if not self._has_reached(commit, "cleared"):
+            outgoing = commit.replaces
+            if outgoing is None:
+                outgoing = filter(_TABLE_DATA.fullmatch, self._files.names(self.path))
+            for name in outgoing:
+                if self._files.exists(f"{self.path}/{name}"):
+                    self._files.move(f"{self.path}/{name}", f"{folder}/old/{name}")
+            self._files.create_text(f"{folder}/_cleared", "")
+        self._files.move_contents(self._new_rows(commit.write), self.path)
+        self._files.create_text(f"{folder}/_published", "")
+
 
 class MergedTable(StoredTable):
-    """A table kept current by upserts that cost as much as the change, not as the table.
+    """A table kept current by upserts, which writes and reads only the hash buckets of the keys concerned.
 
-    Changes are appended, and `merge` folds them into one row per key when the table is read. It gets the stored rows
-    with their `version` and returns the table's own columns. Every `compact_after` changes the folded rows are
-    written back, which keeps reads short.
+    The folder holds the changes, and `merge` folds them into the table's rows when they are read. It gets stored rows
+    with their `version`, never all of a `key` apart, and returns the same columns without it. A bucket is written back
+    in folded form after `compact_after` changes, which bounds its files. `within` names columns of the key, such as
+    the month, whose values each get buckets of their own.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        n_buckets: int = 16,
+        compact_after: int = 32,
+        within: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, [*within, BUCKET])
         self._merge = merge
+        self._key = list(key)
         self._compact_after = compact_after
+        # Rows must be looked for where they were put, so the first write settles the number.
+        self._n_buckets = self.note().get("n_buckets", n_buckets)
 
     def read(self) -> DataFrame:
-        return self._merge(self._read_versions())
+        return self._merge(self._read_stored().drop(BUCKET))
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in `keys`, which is read twice. No other bucket is listed or opened."""
+        keys = keys.select(*self._key)
+        touched = keys.withColumn(BUCKET, self._bucket()).select(*self.partition_by).distinct().collect()
+        stored = self._read_stored(self._partition_folders(touched)).drop(BUCKET)
+        return self._merge(lookup(stored, keys.distinct(), self._key, "left_semi").select(*stored.columns))
 
     def upsert(self, changes: DataFrame, note: dict | None = None) -> None:
-        if len(self.append(changes, note).folders) > self._compact_after:
-            self.replace(self.read(), note)
+        n_changes = Counter(self.note().get("n_changes", {}))
+        note = {**(note or {}), "n_buckets": self._n_buckets}
+        rows = self._in_buckets(changes)
+        write = self._write(rows)
+        n_changes.update(self._files.folders_below(self._new_rows(write), len(self.partition_by)))
+        self._commit(write, [], rows.schema, {**note, "n_changes": dict(n_changes)})
+
+        if crowded := [bucket for bucket, count in n_changes.items() if count > self._compact_after]:
+            folded = self._in_buckets(self._merge(self._read_stored(crowded).drop(BUCKET)))
+            n_changes = {**n_changes, **dict.fromkeys(crowded, 1)}
+            self._commit(self._write(folded), crowded, folded.schema, {**note, "n_changes": n_changes})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(self._n_buckets))
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns({VERSION: F.lit(self._next_number()), BUCKET: self._bucket()})
+        return placed.hint("rebalance", *self.partition_by)
+
+
+def read_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The segment table at `path`, be it stored by this library or a plain Parquet folder, with its schema checked."""
+    table = StoredTable(spark, path)
+    is_plain = not table.is_started() and FileSystem(spark, path).exists(path)
+    rows = spark.read.parquet(path) if is_plain else table.read()
+    check_schema(rows.schema, SEGMENT_SCHEMA, path)
+    return rows.select(*SEGMENT_SCHEMA.names)

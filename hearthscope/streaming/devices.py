@@ -11,8 +11,9 @@ from hearthscope.enrichment.connections import NARROW, flatten_connections, name
 from hearthscope.enrichment.roles import latest_affluence
 from hearthscope.functions.values import is_addressable
 from hearthscope.sources.schemas import AFFLUENCE, TELCO
-from hearthscope.sources.stored import VERSION, MergedTable
-from hearthscope.streaming.runner import StreamJob, newest_version, upsert_once
+from hearthscope.sources.stored import MergedTable
+from hearthscope.sources.workspace import materialize_as_table
+from hearthscope.streaming.runner import StreamJob, distinct_rows, newest_version, upsert_once
 
 _latest_per_country = partial(latest_affluence, keys=["country", "ifa"])
 
@@ -25,7 +26,7 @@ class LatestAffluence(StreamJob):
 
     @cached_property
     def table(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.output}/latest_affluence", _latest_per_country)
+        return self.merged_table("latest_affluence", ["ifa"], _latest_per_country)
 
     def updates(self) -> DataFrame:
         return self.arrivals(AFFLUENCE).drop("loaded_at")
@@ -46,7 +47,7 @@ class MultiSimDevices(StreamJob):
 
     @cached_property
     def table(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.output}/multi_sim_devices", newest_version(["ifa"]))
+        return self.merged_table("multi_sim_devices", ["ifa"], newest_version(["ifa"]))
 
     def updates(self) -> DataFrame:
         records = self.arrivals(TELCO, self.settings.country).where(is_addressable())
@@ -61,7 +62,10 @@ class MultiSimDevices(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful batch has to be read even when it is a repeat; it then holds nothing that isn't published yet.
-        self.table.upsert(batch.join(self.table.read(), batch.columns, "left_anti") if self.table.exists() else batch)
+        if self.table.exists():
+            batch = materialize_as_table(batch)
+            batch = batch.join(self.table.read_for(batch), batch.columns, "left_anti")
+        self.table.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -79,7 +83,7 @@ class CarrierAffluence(StreamJob):
 
     @cached_property
     def matches(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.output}/matches", lambda rows: rows.drop(VERSION).distinct())
+        return self.merged_table("matches", ["ifa"], distinct_rows)
 
     def updates(self) -> DataFrame:
         connections = flatten_connections(self.arrivals(TELCO), self.DEVICE_MONTH)

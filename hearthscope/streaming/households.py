@@ -16,48 +16,64 @@ from hearthscope.functions.periods import utc_date
 from hearthscope.functions.values import indicator, is_addressable, total
 from hearthscope.operators.joins import lookup
 from hearthscope.plans.market import Market
-from hearthscope.segments.assignment import ASSIGNMENT, assignment_changes, households_listing, segment_households
-from hearthscope.segments.members import valid_bands
+from hearthscope.segments.assignment import ASSIGNMENT, assignment_changes, segment_households
+from hearthscope.segments.members import eligible_households, explode_members, valid_bands
 from hearthscope.settings import DEFAULTS, Settings
+from hearthscope.sources.fingerprints import fingerprint_of
 from hearthscope.sources.readers import Sources
-from hearthscope.sources.schemas import AGES, APPS, TELCO
-from hearthscope.sources.stored import VERSION, MergedTable
-from hearthscope.sources.workspace import materialize, materialize_as_table
-from hearthscope.streaming.runner import StreamJob, newest_version, upsert_once
+from hearthscope.sources.schemas import AGES, APPS, HOUSEHOLDS, TELCO
+from hearthscope.sources.stored import MergedTable
+from hearthscope.sources.workspace import materialize_as_table
+from hearthscope.streaming.runner import BEFORE_BATCHES, StreamJob, distinct_rows, newest_version, upsert_once
 
 
 class SegmentAssignments(StreamJob):
     """Keeps `<output>/assignments` equal to what the rules give for all age rows so far.
 
-    A batch relabels only the households that list one of its devices, and stores the labels added and withdrawn.
+    A batch relabels only the households that list one of its devices, and stores the labels added and withdrawn. The
+    households are stored once, by device and by id, so that a batch can look them up. They must not change.
     """
 
+    @cached_property
+    def memberships(self) -> MergedTable:
+        return self.merged_table("memberships", ["ifa"], distinct_rows)
+
+    @cached_property
+    def listings(self) -> MergedTable:
+        return self.merged_table("listings", ["household_id"], distinct_rows)
+
     @cached_property
     def bands(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.output}/bands", lambda rows: rows.drop(VERSION).distinct())
+        return self.merged_table("bands", ["ifa"], distinct_rows)
 
     @cached_property
     def assignments(self) -> MergedTable:
         def in_force(changes: DataFrame) -> DataFrame:
             return newest_version(ASSIGNMENT)(changes).where(F.col("change_type") == "added")
 
-        return MergedTable(self.spark, f"{self.output}/assignments", in_force)
+        return self.merged_table("assignments", ["household_id"], in_force)
 
-    @cached_property
-    def households(self) -> DataFrame:
-        return Market(self.sources, self.settings).households
+    def fixed_inputs(self) -> dict:
+        return Market(self.sources, self.settings).provenance(HOUSEHOLDS)
+
+    def prepare(self) -> None:
+        households = Market(self.sources, self.settings).households
+        listings = eligible_households(households).select(*HOUSEHOLDS.file_schema.names)
+        memberships = explode_members(listings).select("ifa", "household_id")
+        for table, rows in ((self.listings, listings), (self.memberships, memberships)):
+            upsert_once(table, rows.distinct(), BEFORE_BATCHES)
 
     def updates(self) -> DataFrame:
         ages = self.arrivals(AGES, self.settings.country).where(F.col("run_date").startswith(self.settings.age_period))
         return valid_bands(ages, self.settings.band_column).drop("run_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
+        arrived = materialize_as_table(batch.distinct())
         upsert_once(self.bands, arrived, batch_id)
-        touched = materialize_as_table(households_listing(self.households, arrived))
-        of_touched = partial(lookup, summary=touched, on="household_id", how="left_semi")
-        new = segment_households(of_touched(self.households), self.bands.read(), self.settings.rules)
-        old = of_touched(self.assignments.read()) if self.assignments.exists() else new.limit(0)
+        touched = materialize_as_table(self.memberships.read_for(arrived).select("household_id").distinct())
+        listings = materialize_as_table(self.listings.read_for(touched))
+        new = segment_households(listings, self.bands.read_for(explode_members(listings)), self.settings.rules)
+        old = self.assignments.read_for(touched) if self.assignments.exists() else new.limit(0)
         upsert_once(self.assignments, assignment_changes(old, new), batch_id)
 
     def result(self) -> DataFrame:
@@ -65,23 +81,52 @@ class SegmentAssignments(StreamJob):
 
 
 class SegmentedStreamJob(StreamJob):
-    """A job that matches arriving rows to a fixed segment table."""
+    """A job that matches arriving rows to a fixed segment table, and refuses to go on with another one.
+
+    The distinct pairs of `ifa` and the subclass's `MATCHED_TO` column are stored once, for batches to look up.
+    """
+
+    MATCHED_TO: str
 
     def __init__(self, sources: Sources, output: str, segments: DataFrame, settings: Settings = DEFAULTS, **options):
         super().__init__(sources, output, settings, **options)
         self.segments = segments
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return materialize_as_table(self.segments.select("ifa", self.MATCHED_TO).distinct())
+
+    @cached_property
+    def devices(self) -> MergedTable:
+        return self.merged_table("devices", ["ifa"], distinct_rows)
+
+    def fixed_inputs(self) -> dict:
+        return {"segments": self.pairs.agg(fingerprint_of(self.pairs.columns)).first()[0]}
+
+    def prepare(self) -> None:
+        upsert_once(self.devices, self.pairs, BEFORE_BATCHES)
+
+    def matched(self, per_device: DataFrame) -> DataFrame:
+        """A batch's rows, already reduced per device, once for each pair of their device."""
+        per_device = materialize_as_table(per_device)
+        return lookup(self.devices.read_for(per_device), per_device, "ifa")
+
 
 class HouseholdWifi(SegmentedStreamJob):
     """Keeps every segmented household's Wi-Fi flag, first Wi-Fi month and last month seen in `<output>/wifi`."""
 
+    MATCHED_TO = "household_id"
+
     @cached_property
     def table(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.output}/wifi", _wifi_flags)
+        return self.merged_table("wifi", ["household_id"], _wifi_flags)
 
-    @cached_property
-    def members(self) -> DataFrame:
-        return materialize(self.segments.select("household_id", "ifa").distinct())
+    def prepare(self) -> None:
+        super().prepare()
+        if not self.table.exists():
+            never = F.lit(None).cast("string")
+            unobserved = self.pairs.withColumns({"first_wifi_month": never, "last_seen_month": never})
+            self.table.upsert(_wifi_flags(unobserved))
 
     def updates(self) -> DataFrame:
         return flatten_connections(self.arrivals(TELCO, self.settings.country), NARROW).select(
@@ -91,9 +136,7 @@ class HouseholdWifi(SegmentedStreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The first batch also enters the households that nothing is known about yet.
-        how = "inner" if self.table.exists() else "left"
-        upsert_once(self.table, _wifi_flags(lookup(self.members, _months_seen(batch, "ifa"), "ifa", how)), batch_id)
+        upsert_once(self.table, _wifi_flags(self.matched(_months_seen(batch, "ifa"))), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -114,13 +157,11 @@ def _wifi_flags(observations: DataFrame) -> DataFrame:
 class DailySegmentUsage(SegmentedStreamJob):
     """Keeps app rows and requests per UTC day, segment and category in `<output>/daily_usage`."""
 
-    @cached_property
-    def table(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.output}/daily_usage", partial(_daily_totals, per="segment"))
+    MATCHED_TO = "segment"
 
     @cached_property
-    def devices(self) -> DataFrame:
-        return materialize(self.segments.select("segment", "ifa").distinct())
+    def table(self) -> MergedTable:
+        return self.merged_table("daily_usage", ["usage_date"], partial(_daily_totals, per="segment"))
 
     def updates(self) -> DataFrame:
         rows = self.arrivals(APPS, self.settings.country).where(is_addressable() & F.col("seen_at").isNotNull())
@@ -133,7 +174,7 @@ class DailySegmentUsage(SegmentedStreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        usage = _daily_totals(batch, per="ifa").join(self.devices, "ifa")
+        usage = self.matched(_daily_totals(batch, per="ifa"))
         upsert_once(self.table, _daily_totals(usage, per="segment"), batch_id)
 
     def result(self) -> DataFrame:

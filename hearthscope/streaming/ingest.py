@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -13,21 +12,25 @@ from hearthscope.functions.values import is_addressable, is_empty_list, row_dige
 from hearthscope.plans.parallel import run_together
 from hearthscope.reports.cohorts import distinct_devices
 from hearthscope.sources.schemas import TELCO
-from hearthscope.sources.stored import StoredTable
-from hearthscope.sources.workspace import materialize
-from hearthscope.streaming.runner import StreamJob
+from hearthscope.sources.stored import MergedTable, StoredTable
+from hearthscope.sources.workspace import materialize_as_table
+from hearthscope.streaming.runner import StreamJob, distinct_rows, upsert_once
 
 MONTH = ["country", "data_month"]
+RECORD = [*MONTH, "record_id"]
 
 
 class ConnectionIngest(StreamJob):
     """Appends to `<output>/connections`, and sets records without a usable id or any network aside in `quarantine`.
 
-    A record may be resent at any later time, so streaming state would have to hold every record for ever. Instead each
-    stored row carries a digest of its record, and a batch is checked against the digests of the months that it
-    touches. That also makes a repeated batch harmless.
+    A record may be resent at any later time, so streaming state would have to hold every record for ever. Instead a
+    table holds one digest per record, by country, month and bucket, and a batch looks up its own.
     """
 
+    @cached_property
+    def digests(self) -> MergedTable:
+        return self.merged_table("digests", RECORD, distinct_rows, within=MONTH)
+
     @cached_property
     def connections(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/connections", partition_by=MONTH)
@@ -42,15 +45,17 @@ class ConnectionIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.groupBy(*TELCO.content_columns).agg(F.min("loaded_at").alias("loaded_at"))
         reason = F.when(~is_addressable(), "unusable_id").when(is_empty_list("status_quintuples"), "no_networks")
-        records = materialize(records.withColumns({"record_id": row_digest(TELCO.content_columns), "reason": reason}))
-        flatten = partial(flatten_connections, record_columns=["record_id", "country", *WIDE, "loaded_at"])
-        run_together(
-            self.spark,
-            [
-                partial(_append_new, self.connections, records.where(F.col("reason").isNull()), flatten),
-                partial(_append_new, self.quarantine, records.where(F.col("reason").isNotNull()), lambda rows: rows),
-            ],
-        )
+        records = records.withColumns({"record_id": row_digest(TELCO.content_columns), "reason": reason})
+        records = materialize_as_table(records)
+        if self.digests.exists():
+            unseen = records.join(self.digests.read_for(records), RECORD, "left_anti")
+            records = materialize_as_table(unseen.select(*records.columns))
+        usable, faulty = records.where(F.col("reason").isNull()), records.where(F.col("reason").isNotNull())
+        connections = flatten_connections(usable, ["record_id", "country", *WIDE, "loaded_at"])
+        additions = [(self.connections, connections), (self.quarantine, faulty)]
+        run_together(self.spark, [partial(_append_once, table, rows, batch_id) for table, rows in additions])
+        # The digests go last: until they are in, a repeated batch finds the same records new.
+        upsert_once(self.digests, records.select(*RECORD), batch_id)
 
     def result(self) -> DataFrame:
         return (
@@ -60,9 +65,7 @@ class ConnectionIngest(StreamJob):
         )
 
 
-def _append_new(table: StoredTable, records: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> None:
-    if table.exists():
-        months = [row.data_month for row in records.select("data_month").distinct().collect()]
-        stored = table.read().where(F.col("data_month").isin(months)).select("record_id").distinct()
-        records = records.join(stored, "record_id", "left_anti").select(*records.columns)
-    table.append(to_rows(records))
+def _append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    table.publish()
+    if table.note().get("batch_id") != batch_id:
+        table.append(rows, {"batch_id": batch_id})

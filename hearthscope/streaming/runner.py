@@ -15,12 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.readers import Sources
-from hearthscope.sources.schemas import Source
+from hearthscope.sources.schemas import Source, empty_table
 from hearthscope.sources.stored import VERSION, MergedTable
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+N_BUCKETS = 16
+# The id under which rows are stored before the first batch.
+BEFORE_BATCHES = -1
+
 _STARTING = threading.Lock()
 
 
@@ -28,15 +32,24 @@ class StreamJob(ABC):
     """Keeps tables in `output` current as source files arrive.
 
     The checkpoint lies in the same folder, so a job started again on that folder goes on where it stopped. No job sets
-    a watermark: deliveries come months late and must still count.
+    a watermark: deliveries come months late and must still count. Its tables are split into `n_buckets` by key, and a
+    batch opens only the buckets that it touches.
     """
 
-    def __init__(self, sources: Sources, output: str, settings: Settings = DEFAULTS, files_per_batch: int = 10_000):
+    def __init__(
+        self,
+        sources: Sources,
+        output: str,
+        settings: Settings = DEFAULTS,
+        files_per_batch: int = 10_000,
+        n_buckets: int = N_BUCKETS,
+    ) -> None:
         self.spark = sources.spark
         self.sources = sources
         self.output = str(output).rstrip("/")
         self.settings = settings
         self.files_per_batch = files_per_batch
+        self.n_buckets = n_buckets
 
     @abstractmethod
     def updates(self) -> DataFrame:
@@ -50,17 +63,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer from its stored tables, as of the last finished batch."""
 
+    def fixed_inputs(self) -> dict:
+        """Fingerprints of the tables that must stay the same for as long as the job runs on its folder."""
+        return {}
+
+    def prepare(self) -> None:
+        """Store whatever has to be there before the first batch, unless an earlier run did."""
+
+    def merged_table(
+        self, name: str, key: Sequence[str], merge: Callable[[DataFrame], DataFrame], within: Sequence[str] = ()
+    ) -> MergedTable:
+        return MergedTable(self.spark, f"{self.output}/{name}", merge, key, self.n_buckets, within=within)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as `10 minutes`, or without one, take those there are and end."""
         self._claim_output()
+        self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.updates().writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
         with _STARTING, _state_off_heap(self.spark):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
-        """Process every file that has arrived and return the result."""
+        """Process every file that has arrived, if any, and return the result."""
         self.start().awaitTermination()
+        if not FileSystem(self.spark, self.output).names(f"{self.output}/checkpoint/commits"):
+            self.store(empty_table(self.spark, self.updates().schema), BEFORE_BATCHES)
         return self.result()
 
     def arrivals(self, source: Source, country: str | None = None) -> DataFrame:
@@ -68,15 +96,17 @@ class StreamJob(ABC):
         return rows if country is None else rows.where(F.col("country") == country)
 
     def _claim_output(self) -> None:
-        """Refuse a folder begun by another job or with other settings, whose rows would mix with this run's."""
+        """Refuse a folder begun by another job, settings or fixed table, whose rows would mix with this run's."""
         settings, path = self.settings, f"{self.output}/job.json"
         choices = [settings.country, settings.snapshot, settings.age_period, settings.band_column]
-        claim = json.dumps({"job": type(self).__name__, "settings": choices, "rules": settings.rules.to_config()})
+        claim = {"job": type(self).__name__, "settings": choices, "rules": settings.rules.to_config()}
+        text = json.dumps(claim | self.fixed_inputs())
         files = FileSystem(self.spark, path)
         if not files.exists(path):
-            files.create_text(path, claim)
-        elif files.read_text(path) != claim:
-            raise ValueError(f"{self.output} was begun by another job or with other settings; see {path}")
+            files.create_text(path, text)
+        begun = json.loads(files.read_text(path))
+        if changed := [part for part, value in json.loads(text).items() if value != begun.get(part)]:
+            raise ValueError(f"{self.output} was begun with other {' and '.join(changed)}; start in a new folder")
 
 
 def upsert_once(table: MergedTable, changes: DataFrame, batch_id: int) -> None:
@@ -85,6 +115,11 @@ def upsert_once(table: MergedTable, changes: DataFrame, batch_id: int) -> None:
         table.upsert(changes, {"batch_id": batch_id})
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """A merge for `MergedTable` in which rows only accumulate."""
+    return rows.drop(VERSION).distinct()
+
+
 def newest_version(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A merge for `MergedTable` in which each key's last written row wins."""
 

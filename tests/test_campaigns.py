@@ -52,5 +52,9 @@ def test_a_new_export_replaces_the_old_one_only_when_it_is_whole(spark, tmp_path
         export_lists(roles, str(tmp_path), segment="couples", has_wifi=0)
     whole = [("couples", 1, 0, 1, ["a"]), ("couples", 1, 1, 1, ["b"]), ("singles", 0, 0, 1, ["a"])]
     assert_rows(follow_manifest(), whole)
+    with stopped_before_commit("/manifest/_commits/0000000003"):
+        export_lists(roles, str(tmp_path), segment="couples", has_wifi=0)
+    assert follow_manifest() == []
     export_lists(roles, str(tmp_path), segment="couples", has_wifi=0)
     assert_rows(follow_manifest(), whole[:1])
+    assert_rows(spark.read.parquet(str(tmp_path / "lists")), [("a", "couples", 1, 0)])

@@ -23,6 +23,21 @@ def test_options_become_settings():
     assert settings == Settings(country="ID", telco_months=("202201", "202202"), as_of=date(2022, 3, 1), top_k=None)
 
 
+def test_handset_ages_are_measured_today_unless_a_day_is_given():
+    started = date.today()
+    settings = cli.parse_settings(cli.build_parser().parse_args("run --data in --output out".split()))
+    assert started <= settings.as_of <= date.today()
+
+
+def test_one_report_runs_from_stored_segments_without_their_sources(spark, tmp_path):
+    raw = deliver(tmp_path / "raw", households=[household("h", ["a"])], ages=[age("a", "18-24")])
+    assert cli.main(["segments", "--data", raw, "--output", str(tmp_path / "out")]) == 0
+    usage = deliver(tmp_path / "usage", telco=[record("a", [("X", "WIFI", 1)])])
+    options = ["--data", usage, "--telco-months", "202104", "--output", str(tmp_path / "out")]
+    assert cli.main(["query", "home_isps", "--segments", str(tmp_path / "out/segments"), *options]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "out/home_isps")), [("singles", "X", 1, 1)])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,5 +1,6 @@
 """The batch jobs when they are stopped, repeated or given new deliveries."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,13 +10,13 @@ from hearthscope import Market, Settings, open_sources
 from hearthscope.jobs.backfill import category_totals, run_backfill
 from hearthscope.jobs.refresh import refresh_segment_table
 from hearthscope.jobs.report_job import run_both_jobs
-from hearthscope.jobs.segment_job import read_segments, run_segment_job, segment_all_countries, segment_stage
+from hearthscope.jobs.segment_job import run_segment_job, segment_all_countries, segment_stage
 from hearthscope.jobs.snapshots import merge_snapshots
 from hearthscope.quality.validation import run_validation
 from hearthscope.reports.pack import REPORTS
 from hearthscope.segments.rules import AGE_BANDS
 from hearthscope.sources.schemas import HOUSEHOLDS, SchemaError
-from hearthscope.sources.stored import StoredTable
+from hearthscope.sources.stored import StoredTable, read_segments
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.tables import age, deliver, household, spell, utc, write_tables
 
@@ -71,8 +72,18 @@ def test_a_rerun_replaces_a_finished_or_half_written_segment_table(spark, tmp_pa
         read_segments(spark, f"{output}/segments")
     run_segment_job(sources, output)
     run_segment_job(sources, output, Settings(band_column="label"))
-    assert_rows(read_segments(spark, f"{output}/segments"), [("north", "h", ["a"], 1, "a", "empty_nesters")])
-    assert_rows(StoredTable(spark, f"{output}/reports/segment_sizes").read(), [("empty_nesters", 1, 1)])
+    for table in (read_segments(spark, f"{output}/segments"), spark.read.parquet(f"{output}/segments")):
+        assert_rows(table, [("north", "h", ["a"], 1, "a", "empty_nesters")])
+    assert_rows(spark.read.parquet(f"{output}/reports/segment_sizes"), [("empty_nesters", 1, 1)])
+
+
+@pytest.mark.parametrize("write", [deliver, write_tables])
+def test_a_corrected_file_of_the_same_name_and_row_count_is_noticed(spark, tmp_path, write):
+    homes, output = [household("h", ["a"])], str(tmp_path / "out")
+    sources = open_sources(spark, write(tmp_path / "raw", households=homes, ages=[age("a", "18-24")]))
+    run_segment_job(sources, output, resume=True)
+    write(tmp_path / "raw", households=homes, ages=[age("a", "50+")])
+    assert_rows(run_segment_job(sources, output, resume=True).select("segment"), [("empty_nesters",)])
 
 
 def test_a_plain_parquet_segment_table_is_accepted_if_its_schema_fits(spark, messy_data, tmp_path):
@@ -96,6 +107,8 @@ def test_countries_are_finished_and_redone_one_by_one(spark, messy_data, tmp_pat
     counts = segment_all_countries(sources, str(tmp_path), redo=["ID"])
     assert tables_written_since(before, tmp_path) == {"ID/202110"}
     assert_matches_sql(counts, messy_data, "build_segments_all_countries")
+    plain = spark.read.parquet(str(tmp_path / "ID/202110")).groupBy("segment").count()
+    assert_rows(plain, counts.where("country = 'ID'").select("segment", "n_rows").collect())
 
 
 def test_a_refresh_equals_a_rebuild_and_survives_stops_and_repeats(
@@ -153,6 +166,47 @@ def test_snapshots_may_arrive_in_any_order(spark, messy_rows, messy_data, tmp_pa
     assert_matches_sql(merged.drop("household_members", "snapshots"), messy_data, "merge_household_snapshots")
 
 
+def test_late_and_corrected_files_of_an_applied_snapshot_equal_a_fresh_run(spark, tmp_path):
+    raw, august = tmp_path / "raw", {"snapshot_month": "202108"}
+    sources = open_sources(spark, deliver(raw, households=[household("A", ["old"], **august), household("A", ["a"])]))
+    merge_snapshots(sources, str(tmp_path / "out"))
+    for name, rows, sizes in [
+        ("late", [household("A", ["a", "b"]), household("B", ["b"])], [("A", 2, True), ("B", 1, True)]),
+        ("late", [household("C", ["c"])], [("A", 1, True), ("C", 1, True)]),
+        ("part", [household("C", ["c", "d"])], [("A", 1, False), ("C", 2, True)]),
+    ]:
+        deliver(raw, name, households=rows)
+        resumed = merge_snapshots(sources, str(tmp_path / "out"))
+        assert_rows(resumed.select("household_id", "household_size", "is_active"), sizes)
+    assert_rows(resumed, merge_snapshots(sources, str(tmp_path / "fresh")).collect())
+
+
+def spoil_unnoticed(file: Path) -> None:
+    """Made up for the test: the file looks untouched in a listing, but reading it would fail."""
+    state = file.stat()
+    file.write_bytes(bytes(state.st_size))
+    os.utime(file, ns=(state.st_atime_ns, state.st_mtime_ns))
+
+
+@pytest.mark.parametrize(("write", "file"), [(deliver, "apps/MY/202104/part.parquet"), (write_tables, "apps.parquet")])
+def test_a_backfill_without_news_opens_no_app_file(spark, tmp_path, write, file):
+    raw = write(tmp_path / "raw", apps=[spell("a", "games", 5)])
+    before = run_backfill(open_sources(spark, raw), str(tmp_path / "out")).collect()
+    spoil_unnoticed(Path(raw, file))
+    assert_rows(run_backfill(open_sources(spark, raw), str(tmp_path / "out")), before)
+
+
+def test_a_backfill_takes_in_a_correction_and_opens_no_other_month(spark, tmp_path):
+    raw, late = tmp_path / "raw", spell("b", "games", 100, loaded_at=utc("2021-06-01"))
+    deliver(raw, apps=[spell("a", "games", 5), late, spell("a", "games", 7, data_month="202105")])
+    run_backfill(open_sources(spark, raw), str(tmp_path / "out"))
+    spoil_unnoticed(raw / "apps/MY/202105/part.parquet")
+    for april, requests in ([spell("a", "games", 6), late], 106), ([spell("a", "games", 6)], 6):
+        run_backfill(open_sources(spark, deliver(raw, apps=april)), str(tmp_path / "out"))
+        plain = spark.read.parquet(str(tmp_path / "out")).groupBy("data_month").sum("sum_brq")
+        assert_rows(plain, [(202104, requests), (202105, 7)])
+
+
 def test_a_backfill_touches_only_the_months_with_news(spark, tmp_path, stopped_before_commit):
     raw, output = tmp_path / "raw", tmp_path / "out"
     april, may = spell("a", "games", 5), spell("a", "games", 7, data_month="202105")
@@ -162,15 +216,15 @@ def test_a_backfill_touches_only_the_months_with_news(spark, tmp_path, stopped_b
 
     deliver(raw, apps=[april, may])
     backfill()
-    _, may_folder = StoredTable(spark, str(output)).folders()
+    (may_file,) = output.glob("country=MY/data_month=202105/*.parquet")
     closed = {"loaded_at": utc("2021-05-08")}
     deliver(raw, "late", apps=[april | closed, spell("b", "games", 100, **closed)])
     backfill()
-    assert may_folder in StoredTable(spark, str(output)).folders()
+    assert may_file.exists()
 
     # An on-time row reloads April, and the job stops before April's late rows are merged in again.
     deliver(raw, "straggler", apps=[spell("c", "games", None, loaded_at=utc("2021-05-07T23:59:59"))])
-    with stopped_before_commit("0000000004.json"):
+    with stopped_before_commit("0000000005.json"):
         backfill()
     may_totals = ("MY", "202105", "games", 1, 0, 1, 7, 0)
     on_time_only = category_totals(StoredTable(spark, str(output)).read())
@@ -186,4 +240,4 @@ def test_accepted_and_quarantined_rows_are_the_input(spark, messy_data, tmp_path
     assert run_validation(sources, str(tmp_path)).select("reason").distinct().count() == 7
     stored = StoredTable(spark, str(tmp_path)).read()
     assert_rows(stored.drop("reason", "verdict"), sources.read(HOUSEHOLDS).collect())
-    assert {folder.name for folder in tmp_path.glob("data/*/verdict=*")} == {"verdict=accepted", "verdict=quarantine"}
+    assert {folder.name for folder in tmp_path.glob("verdict=*")} == {"verdict=accepted", "verdict=quarantine"}

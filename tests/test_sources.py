@@ -1,5 +1,7 @@
 """Reading deliveries, checking schemas and storing tables."""
 
+import re
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from hearthscope import Market, Settings, open_sources
 from hearthscope.sources import queries
-from hearthscope.sources.layout import lay_out
+from hearthscope.sources.filesystem import FileSystem
+from hearthscope.sources.layout import delivery_folders, lay_out
 from hearthscope.sources.readers import FolderSources
-from hearthscope.sources.schemas import AFFLUENCE, AGES, HOUSEHOLDS, TELCO, SchemaError, check_schema
+from hearthscope.sources.schemas import AFFLUENCE, AGES, APPS, HOUSEHOLDS, TELCO, SchemaError, check_schema
 from hearthscope.sources.stored import MergedTable, StoredTable
 from hearthscope.sources.workspace import shared_folder
 from hearthscope.streaming.queries import stream_latest_affluence
@@ -69,10 +72,26 @@ def test_one_snapshot_and_the_declared_band_can_be_chosen(spark, tmp_path):
     assert_rows(market.segments.select("household_id", "segment"), [("early", "singles")])
 
 
-def test_preview_shows_five_whole_rows(spark, messy_data):
-    preview = queries.preview_age_bands(spark, messy_data).collect()
-    assert len(preview) == 5
-    assert set(preview) <= set(Market.open(spark, messy_data).bands.collect())
+def test_preview_shows_five_whole_rows_with_their_faults(spark, tmp_path):
+    preview = queries.preview_age_bands(spark, deliver(tmp_path, ages=[age(None, "50 +", label="undisclosed")] * 9))
+    assert preview.columns == AGES.schema.names
+    assert_rows(preview.select("ifa", "prediction", "label"), [(None, "50 +", "undisclosed")] * 5)
+
+
+def test_flat_tables_are_laid_out_without_the_columns_that_no_job_reads(spark, messy_data):
+    sources = delivery_folders(spark, messy_data, Settings(), APPS, TELCO)
+    apps, telco = (spark.read.parquet(f"{sources.root}/{name}") for name in ("apps", "telco"))
+    assert apps.columns == ["ifa", "app_l1_name", "brq_count", "country", "data_month"]
+    assert not re.search("device_model|mcc|days_seen|loaded_at", telco.schema.simpleString())
+    assert list(sources.fingerprints(TELCO)) == sources.deliveries(TELCO) == [("MY", "202104"), ("MY", "202105")]
+
+
+def test_a_folder_without_files_is_named_by_a_batch_and_awaited_by_a_stream(spark, tmp_path):
+    deliver(tmp_path, affluence=[estimate("a", 1)])
+    (tmp_path / "affluence/MY/202105/_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no file has arrived yet in .*affluence/MY/202105"):
+        open_sources(spark, tmp_path).read(AFFLUENCE)
+    assert_rows(stream_latest_affluence(spark, str(tmp_path)).select("ifa"), [("a",)])
 
 
 def test_a_missing_month_is_an_error(spark, tmp_path):
@@ -115,8 +134,42 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path, stopped_before_co
         table.replace(spark.range(10, 13))
     assert_rows(table.read(), [(0,), (1,)])
     assert table.replace(spark.range(10, 13), count_rows=True).note == {"n_rows": 3}
-    assert_rows(spark.read.parquet(*table.folders()), [(10,), (11,), (12,)])
-    assert len(table.unused_folders()) == 2
+    assert_rows(spark.read.parquet(table.path), [(10,), (11,), (12,)])
+    set_aside = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    assert set_aside.parquet(*table.unused_folders()).count() == 2 + 3
+
+
+@pytest.mark.parametrize("write", ["replace", "replace_partitions", "append"])
+def test_a_stop_between_any_two_moves_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch, write):
+    old, new = [("01", 1), ("02", 2), ("03", 3)], [("02", 20), ("03", 30)]
+    after = {"replace": new, "replace_partitions": old[:1] + new, "append": old + new}[write]
+    partitions = [[["02"], ["03"]]] if write == "replace_partitions" else []
+    move = FileSystem.move
+    for n_moves in range(8):
+        table = StoredTable(spark, str(tmp_path / str(n_moves)), partition_by=["month"])
+        table.replace(frame(spark, "month string, n int", old))
+        allowed = iter(range(n_moves))
+
+        def move_or_stop(files, origin, target):
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move(files, origin, target)
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(FileSystem, "move", move_or_stop)
+            getattr(table, write)(frame(spark, "month string, n int", new), *partitions)
+        assert_rows(table.read(), after if n_moves else old)
+        table.publish()
+        plain = spark.read.schema("n int, month string").parquet(table.path)
+        assert_rows(plain.select("month", "n"), after if n_moves else old)
+
+
+def test_a_plain_table_is_replaced_but_other_files_stay(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "table"))
+    (tmp_path / "table/notes").mkdir()
+    StoredTable(spark, str(tmp_path / "table")).replace(spark.range(7, 8))
+    assert_rows(spark.read.parquet(str(tmp_path / "table")), [(7,)])
+    assert (tmp_path / "table/notes").exists()
 
 
 def test_partitions_are_replaced_singly_and_keep_their_types(spark, tmp_path):
@@ -127,13 +180,19 @@ def test_partitions_are_replaced_singly_and_keep_their_types(spark, tmp_path):
     assert_rows(table.read(), [("01", 1), ("02", 20)])
 
 
-def test_compaction_keeps_the_merged_rows_and_the_note(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), newest_version(["id"]), compact_after=2)
-    for change in range(3):
-        table.upsert(spark.range(change, 3).withColumn("change", F.lit(change)), {"last": change})
-    assert len(table.folders()) == 1 and table.note() == {"last": 2}
-    table.upsert(spark.range(1).withColumn("change", F.lit(9)))
-    assert_rows(table.read(), [(0, 9), (1, 1), (2, 2)])
+def test_compaction_bounds_a_buckets_files_and_leaves_other_buckets_alone(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), newest_version(["id"]), ["id"], n_buckets=4, compact_after=2)
+    table.upsert(spark.range(40).withColumn("change", F.lit(0)))
+    first_files = set(table.read().inputFiles())
+    for change in range(1, 8):
+        table.upsert(spark.range(1).withColumn("change", F.lit(change)), {"last": change})
+        assert len(table.read().inputFiles()) <= 5 and table.note()["last"] == change
+    assert len(first_files & set(table.read().inputFiles())) == 3
+    assert len(list(tmp_path.glob("_commits/[0-9]*"))) == 1
+    assert_rows(table.read(), [(0, 7), *((key, 0) for key in range(1, 40))])
+
+    reopened = MergedTable(spark, str(tmp_path), newest_version(["id"]), ["id"], n_buckets=99)
+    assert_rows(reopened.read_for(spark.range(2)), [(0, 7), (1, 0)])
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

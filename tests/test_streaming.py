@@ -72,7 +72,9 @@ def test_a_family_label_is_withdrawn_when_a_stronger_one_applies(spark, tmp_path
     with stopped_before_commit("out/assignments"):
         job.catch_up()
     assert_rows(job.catch_up(), [("h", ifa, "nuclear_family") for ifa in members])
-    job.assignments.replace(job.assignments.read())
+    job.assignments._compact_after = 1
+    job.assignments.upsert(job.assignments.read().limit(0))
+    assert spark.read.parquet(job.assignments.path).count() == len(members)
     assert_rows(job.result(), [("h", ifa, "nuclear_family") for ifa in members])
 
 
@@ -86,7 +88,8 @@ def test_only_new_and_changed_multi_sim_devices_are_published(spark, tmp_path):
     assert_rows(job.catch_up(), [("a", 2, "202106"), ("b", 2, "202106")])
     deliver(raw, "late", telco=[seen("a", "Y", "202103"), seen("b", "X", "202105")])
     assert_rows(job.catch_up(), [("a", 2, "202104"), ("b", 2, "202106")])
-    assert_rows(spark.read.parquet(job.table.folders()[-1]), [("a", 2, "202104")])
+    published = spark.read.parquet(job.table.path).select("ifa", "since_month")
+    assert_rows(published, [("a", "202106"), ("b", "202106"), ("a", "202104")])
 
 
 def test_a_file_written_long_ago_still_counts_but_an_older_month_never_wins(spark, tmp_path):
@@ -119,6 +122,57 @@ def test_a_stream_is_not_resumed_with_other_settings(spark, tmp_path):
         LatestAffluence(sources, str(tmp_path / "out"), Settings(country="ID")).catch_up()
 
 
+@pytest.mark.parametrize("job_class", [HouseholdWifi, DailySegmentUsage])
+def test_a_stream_is_not_resumed_on_other_segments(spark, segments, tmp_path, job_class):
+    sources, output = open_sources(spark, tmp_path / "raw"), str(tmp_path / "out")
+    job_class(sources, output, segments).catch_up()
+    with pytest.raises(ValueError, match="other segments"):
+        job_class(sources, output, segments.where("ifa != 'd1'")).catch_up()
+
+
+def test_assignments_are_not_resumed_on_other_households(spark, tmp_path):
+    sources = open_sources(spark, deliver(tmp_path / "raw", households=[household("h", ["a"])]))
+    assert SegmentAssignments(sources, str(tmp_path / "out")).catch_up().isEmpty()
+    deliver(tmp_path / "raw", "late", households=[household("new", ["b"])])
+    with pytest.raises(ValueError, match="other households"):
+        SegmentAssignments(sources, str(tmp_path / "out")).catch_up()
+
+
+def test_households_count_as_having_wifi_before_any_telco_file_arrives(spark, tmp_path):
+    raw = deliver(tmp_path / "raw", households=[household("h", ["a"])], ages=[age("a", "18-24")])
+    job = HouseholdWifi(open_sources(spark, raw), str(tmp_path / "out"), Market.open(spark, raw).segments)
+    assert_rows(job.catch_up(), [("h", 1, None, None)])
+    deliver(tmp_path / "raw", telco=[record("a", [("X", "CELLULAR", 1)])])
+    assert_rows(job.catch_up(), [("h", 0, None, "202104")])
+
+
+@pytest.mark.parametrize("job_class", [SegmentAssignments, MultiSimDevices, ConnectionIngest])
+def test_a_batch_of_one_device_opens_one_bucket_of_each_table(spark, tmp_path, monkeypatch, job_class):
+    def arrive(name, devices, band, carriers):
+        telco = [record(ifa, [(carrier, "CELLULAR", 1) for carrier in carriers]) for ifa in devices]
+        deliver(tmp_path / "raw", name, ages=[age(ifa, band) for ifa in devices], telco=telco)
+
+    devices = [f"d{number}" for number in range(100)]
+    raw = deliver(tmp_path / "raw", households=[household(f"home of {ifa}", [ifa]) for ifa in devices])
+    arrive("first", devices, "18-24", "XY")
+    job = job_class(open_sources(spark, raw), str(tmp_path / "out"))
+    before = job.catch_up().collect()
+
+    scan, opened = StoredTable._scan, []
+
+    def recorded_scan(table, *arguments):
+        rows = scan(table, *arguments)
+        opened.append({os.path.dirname(file) for file in rows.inputFiles()})
+        return rows
+
+    arrive("second", ["d7"], "50+", "Z")
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", recorded_scan)
+        job.start().awaitTermination()
+    assert opened and all(len(folders) == 1 for folders in opened)
+    assert len(set(job.result().collect()) - set(before)) == 1
+
+
 def test_a_running_stream_finds_new_month_folders_and_keeps_its_state_off_the_heap(spark, tmp_path):
     raw, output = tmp_path / "raw", tmp_path / "out"
     job = MultiSimDevices(open_sources(spark, deliver(raw, telco=[record("a", [("X", "CELLULAR", 1)])])), str(output))
