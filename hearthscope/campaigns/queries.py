@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscope.campaigns import audiences, interests, prospects
+from hearthscope.campaigns import audiences, coverage, interests, prospects
 from hearthscope.enrichment.connections import newest_handsets
 from hearthscope.enrichment.wifi import with_wifi
 from hearthscope.plans.market import Market
@@ -72,3 +72,9 @@ def app_category_rules(spark: SparkSession, data_dir: str, settings: Settings =
     """App categories that go together within households, for cross-promotion."""
     market = Market.open(spark, data_dir, settings)
     return interests.category_rules(market.members, market.categories_used)
+
+
+def plan_app_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_picks: int = 20) -> DataFrame:
+    """For each segment, the apps that one after another add the most households not yet reached."""
+    market = Market.open(spark, data_dir, settings).keep("segments")
+    return coverage.plan_reach(market.segments, market.apps, n_picks)

@@ -1,5 +1,6 @@
-"""Control groups and audience exports."""
+"""Control groups, audience exports and media plans."""
 
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from hearthscope.campaigns import queries
 from hearthscope.campaigns.audiences import control_split, export_lists
+from hearthscope.functions.values import OPT_OUT_ID
 from hearthscope.sources.stored import StoredTable
 from tests.comparing import assert_rows, sql_rows
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 
 @pytest.fixture
@@ -58,3 +60,27 @@ def test_a_new_export_replaces_the_old_one_only_when_it_is_whole(spark, tmp_path
     export_lists(roles, str(tmp_path), segment="couples", has_wifi=0)
     assert_rows(follow_manifest(), whole[:1])
     assert_rows(spark.read.parquet(str(tmp_path / "lists")), [("a", "couples", 1, 0)])
+
+
+def test_each_pick_adds_the_most_households(spark, messy_rows, messy_data):
+    apps_of, homes = defaultdict(set), defaultdict(lambda: defaultdict(set))
+    for row in messy_rows["apps"]:
+        if row["country"] == "MY" and "202104" <= row["data_month"] <= "202106" and row["ifa"] not in ("", OPT_OUT_ID):
+            apps_of[row["ifa"]] |= {row["app_bundle"]} - {None}
+    for _, home, _, _, ifa, segment in sql_rows(messy_data, "build_segments"):
+        homes[segment][home] |= apps_of[ifa]
+    expected = []
+    for segment, own in homes.items():
+        unreached = list(own.values())
+        for place in range(1, 21):
+            if gains := Counter(app for apps in unreached for app in apps):
+                app = min(gains, key=lambda name: (-gains[name], name))
+                unreached = [apps for apps in unreached if app not in apps]
+                alone, reached = sum(app in apps for apps in own.values()), len(own) - len(unreached)
+                expected.append((segment, place, app, alone, gains[app], reached, reached / len(own)))
+    assert_rows(queries.plan_app_reach(spark, messy_data), expected)
+    assert_rows(queries.plan_app_reach(spark, messy_data, n_picks=2), [row for row in expected if row[1] <= 2])
+
+
+def test_no_app_usage_gives_no_plan(spark, tmp_path):
+    assert queries.plan_app_reach(spark, write_tables(tmp_path)).collect() == []
