@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthscope.enrichment.connections import connected_records
 from hearthscope.plans.market import Market
 from hearthscope.quality import profiling
+from hearthscope.quality.reliability import expected_segments
 from hearthscope.quality.validation import LISTING_KEY, run_validation
+from hearthscope.segments.members import valid_bands
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.readers import open_sources
 from hearthscope.sources.schemas import AFFLUENCE, AGES, APPS, TELCO
@@ -46,6 +48,13 @@ def age_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.age_confusion(open_sources(spark, data_dir).read(AGES))
 
 
+def segment_reliability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many households truly belong in each segment, and how many assigned ones do, given the age model's errors."""
+    market = Market.open(spark, data_dir, settings)
+    declared = valid_bands(market.sources.read(AGES, settings.country), "label")
+    return expected_segments(market.members, market.segments, market.bands, declared, settings.rules)
+
+
 def device_id_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How fast advertising ids go stale, which limits how far apart the periods of joined sources may lie."""
     sources = open_sources(spark, data_dir)
