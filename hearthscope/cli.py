@@ -18,6 +18,7 @@ from hearthscope.campaigns.audiences import export_lists
 from hearthscope.catalog import named_queries
 from hearthscope.enrichment.wifi import with_wifi
 from hearthscope.jobs.backfill import category_totals, run_backfill
+from hearthscope.jobs.erasure import DeviceStore, erase_devices
 from hearthscope.jobs.refresh import refresh_segment_table
 from hearthscope.jobs.report_job import role_table, run_both_jobs, run_report_job
 from hearthscope.jobs.segment_job import run_segment_job, segment_all_countries
@@ -99,6 +100,19 @@ def validate(sources: Sources, settings: Settings, args: argparse.Namespace) ->
     _show(run_validation(sources, f"{args.output}/validated_households").groupBy("reason").count(), args)
 
 
+def store(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
+    """Copy all sources into tables from which devices can be erased, and build their segment table."""
+    DeviceStore(sources.spark, args.output, settings).load(sources)
+
+
+def erase(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
+    """Erase devices from the tables that `store` made, and name the folders that must then be deleted."""
+    tables, audit = DeviceStore(sources.spark, args.data, settings), StoredTable(sources.spark, f"{args.output}/audit")
+    audit.replace(erase_devices(tables, sources.spark.read.parquet(args.devices)))
+    _show(audit.read(), args)
+    print("Erased ids remain in earlier versions until you delete:", *tables.superseded_folders(), sep="\n")
+
+
 def export(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
     """Export device lists for campaigns from a stored segment table."""
     market = Market(sources, settings, read_segments(sources.spark, _segments_path(args))).keep("scored_members")
@@ -158,12 +172,13 @@ def build_parser() -> argparse.ArgumentParser:
         _add_settings(command)
         return command
 
-    for handler in (segments, run, snapshots, backfill, validate, unpack):
+    for handler in (segments, run, snapshots, backfill, validate, unpack, store):
         add(handler)
     for handler in (roles, reports):
         add(handler, reads_segments=True)
     add(countries).add_argument("--redo", nargs="*", default=(), metavar="COUNTRY", help="rebuild even if finished")
     add(refresh).add_argument("--new-age-period", required=True, help="a prefix of the later run dates")
+    add(erase).add_argument("--devices", required=True, help="Parquet with the opted-out devices in a column ifa")
     querying = add(query)
     querying.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     querying.add_argument("--segments", dest="stored_segments", help="a segment table for reports to start from")

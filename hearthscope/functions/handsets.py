@@ -30,4 +30,4 @@ def release_date(text: str = "device_year_released") -> Column:
 
 def months_since(day: Column, as_of: date | None = None) -> Column:
     """Months from `day` to `as_of` (today if left out); negative for later days."""
-    return F.months_between(F.current_date() if as_of is None else F.lit(as_of), day)
+    return F.months_between(F.current_date() if as_of is None else F.lit(as_of), day, roundOff=False)

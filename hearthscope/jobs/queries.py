@@ -6,19 +6,27 @@ what it stored. The command line runs the same jobs against a lasting output fol
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthscope.jobs.backfill import category_totals, run_backfill
+from hearthscope.jobs.erasure import DeviceStore, erase_devices
 from hearthscope.jobs.refresh import refresh_segment_table
-from hearthscope.jobs.report_job import role_table, run_both_jobs, run_report_job
+from hearthscope.jobs.report_job import one_report, role_table, run_both_jobs, run_report_job
 from hearthscope.jobs.segment_job import run_segment_job, segment_all_countries, segment_stage
 from hearthscope.jobs.snapshots import merge_snapshots
 from hearthscope.plans.market import Market
+from hearthscope.reports.cohorts import BY_ROLE
 from hearthscope.reports.pack import long_form
 from hearthscope.settings import DEFAULTS, Settings
+from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.layout import delivery_folders
 from hearthscope.sources.readers import open_sources
 from hearthscope.sources.schemas import AFFLUENCE, AGES, ALL_SOURCES, HOUSEHOLDS, TELCO
+from hearthscope.sources.stored import StoredTable
 from hearthscope.sources.workspace import new_run_folder
 
 
@@ -44,6 +52,23 @@ def build_report_pack(spark: SparkSession, data_dir: str, settings: Settings = D
     return long_form(run_report_job(sources, f"{output}/segments", output, settings))
 
 
+def report_from_stored_segments(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    report: str = "avg_device_age",
+    snapshot: str = "202108",
+    as_of: date = date(2021, 10, 19),
+) -> DataFrame:
+    """One report from a published segment folder, after one snapshot's segments have replaced the table there."""
+    sources, path = open_sources(spark, data_dir), new_run_folder(spark, "segments")
+    for choice in (settings, replace(settings, snapshot=snapshot)):
+        StoredTable(spark, path).replace(Market(sources, choice).segment_table)
+    rows = one_report(sources, path, report, settings, as_of)
+    cohort = [name for name in rows.columns if name in BY_ROLE]
+    return rows.select(*cohort, F.lit(as_of).alias("as_of"), *rows.drop(*cohort).columns)
+
+
 def run_end_to_end(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both jobs in one resumable run, summed up in one line per segment."""
     sources = delivery_folders(spark, data_dir, settings, *ALL_SOURCES)
@@ -73,3 +98,14 @@ def merge_household_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_app_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly app usage per category after resent rows are dropped and late ones merged in."""
     return category_totals(run_backfill(open_sources(spark, data_dir), new_run_folder(spark, "app-months")))
+
+
+def erase_opted_out_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """An audit of erasing, from stored copies of all tables, the devices whose owners declined to give their age."""
+    sources, store = open_sources(spark, data_dir), DeviceStore(spark, new_run_folder(spark, "erasure"), settings)
+    store.load(sources)
+    audit = erase_devices(store, sources.read(AGES).where(F.col("label") == "undisclosed"))
+    # This run made the whole store, so the earlier versions in it are its own to delete.
+    for folder in store.superseded_folders():
+        FileSystem(spark, folder).remove_own(folder)
+    return audit

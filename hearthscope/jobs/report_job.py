@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from hearthscope.enrichment.wifi import with_wifi
 from hearthscope.jobs.segment_job import run_segment_job
 from hearthscope.jobs.stages import Stage, pending, run_stages
 from hearthscope.plans.market import Market
+from hearthscope.reports import queries as single_reports
 from hearthscope.reports.pack import REPORTS, long_form, prepared
 from hearthscope.settings import DEFAULTS, Settings
 from hearthscope.sources.fingerprints import file_fingerprint
@@ -68,6 +71,19 @@ def run_report_job(
     return {name: stage.table.read() for name, stage in stages.items()}
 
 
+def one_report(
+    sources: Sources, segments_path: str, name: str, settings: Settings = DEFAULTS, as_of: date | None = None
+) -> DataFrame:
+    """One of the eighteen reports from any Parquet segment table, with handset ages on `as_of`, by default today.
+
+    Only the sources that this report needs are opened, and never households or ages.
+    """
+    if name not in REPORTS:
+        raise ValueError(f"there is no report {name!r}; choose from {', '.join(REPORTS)}")
+    settings = replace(settings, as_of=as_of or date.today(), stored_segments=segments_path)
+    return getattr(single_reports, name)(sources.spark, sources, settings)
+
+
 def run_both_jobs(sources: Sources, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Go from raw sources to stored segments and reports, and return one summary line per segment.
 

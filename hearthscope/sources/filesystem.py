@@ -1,4 +1,4 @@
-"""Folder listings and small text files on any file system that Spark can read."""
+"""Folder listings and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -64,13 +64,24 @@ class FileSystem:
         if not self._hadoop.rename(self._path(origin), self._path(target)):
             raise OSError(f"could not move {origin} to {target}")
 
-    def read_text(self, path: str) -> str:
+    def remove_own(self, folder: str) -> None:
+        """Delete a folder with all that is in it. Only for one that the caller itself made in the present run."""
+        if not self._hadoop.delete(self._path(folder), True):
+            raise OSError(f"could not remove {folder}")
+
+    def read_bytes(self, path: str) -> bytes:
         with closing(self._hadoop.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def create_text(self, path: str, text: str) -> None:
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         with closing(self._hadoop.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
+
+    def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())

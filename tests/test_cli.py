@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -90,6 +91,16 @@ def test_the_maintenance_commands_each_store_their_table(spark, tmp_path):
         assert StoredTable(spark, f"{output}/{table}").read().count() == n_rows
 
 
+def test_an_erasure_names_the_earlier_versions_and_deletes_none(spark, tmp_path, capsys):
+    flat = write_tables(tmp_path / "flat", households=[household("h", ["a", "b"])], ages=[age("a", "18-24")])
+    store = str(tmp_path / "store")
+    assert cli.main(["store", "--data", flat, "--output", store]) == 0
+    assert cli.main(["erase", "--data", store, "--devices", f"{flat}/ages.parquet", "--output", str(tmp_path)]) == 0
+    assert_rows(spark.read.parquet(f"{store}/households.parquet").select("household_members"), [(["b"],)])
+    folders = capsys.readouterr().out.partition("until you delete:\n")[2].split()
+    assert folders and all(map(os.path.isdir, folders))
+
+
 def test_a_named_query_is_stored_under_its_name(spark, tmp_path):
     raw = deliver(tmp_path / "raw", households=[household("h", ["a"], country="ID")])
     options = ["--data", raw, "--country", "ID", "--output", str(tmp_path)]

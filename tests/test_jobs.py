@@ -2,12 +2,14 @@
 
 import os
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from hearthscope import Market, Settings, open_sources
 from hearthscope.jobs.backfill import category_totals, run_backfill
+from hearthscope.jobs.queries import report_from_stored_segments
 from hearthscope.jobs.refresh import refresh_segment_table
 from hearthscope.jobs.report_job import run_both_jobs
 from hearthscope.jobs.segment_job import run_segment_job, segment_all_countries, segment_stage
@@ -17,7 +19,7 @@ from hearthscope.reports.pack import REPORTS
 from hearthscope.segments.rules import AGE_BANDS
 from hearthscope.sources.schemas import HOUSEHOLDS, SchemaError
 from hearthscope.sources.stored import StoredTable, read_segments
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, sql_rows
 from tests.tables import age, deliver, household, spell, utc, write_tables
 
 
@@ -96,6 +98,16 @@ def test_a_plain_parquet_segment_table_is_accepted_if_its_schema_fits(spark, mes
         read_segments(spark, str(tmp_path / "unlabelled"))
 
 
+def test_one_report_counts_only_the_table_that_replaced_an_earlier_one(spark, messy_rows, messy_data, tmp_path):
+    july = [row for row in messy_rows["households"] if row["snapshot_month"] == "202107"]
+    on_the_first = sql_rows(write_tables(tmp_path, **{**messy_rows, "households": july}), "avg_device_age")
+    expected = [
+        (segment, role, date(2021, 10, 19), *(None if mean is None else mean + 18 / 31 for mean in means))
+        for segment, role, *means in on_the_first
+    ]
+    assert_rows(report_from_stored_segments(spark, messy_data, snapshot="202107"), expected)
+
+
 def test_countries_are_finished_and_redone_one_by_one(spark, messy_data, tmp_path, stopped_before_commit):
     sources = open_sources(spark, messy_data)
     with stopped_before_commit("/MY/"):
