@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from hearthscope.equivalents import equivalent_sql
-from hearthscope.sources.schemas import ALL_SOURCES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,11 +26,9 @@ SPARK_TYPES = {
 def duck(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with the flat tables in `data_dir` as views."""
     connection = duckdb.connect()
-    for source in ALL_SOURCES:
-        table = Path(data_dir) / f"{source.name}.parquet"
-        if table.exists():
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {source.name} AS SELECT * FROM read_parquet('{files}')")
+    for table in Path(data_dir).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
