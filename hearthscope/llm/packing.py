@@ -8,7 +8,7 @@ The result is as tight as best-fit-decreasing over the whole corpus, and the pla
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import offsets_of
 from hearthscope.llm.frames import id_of, text_of
-from hearthscope.llm.tokens import Vocabulary, as_binary
+from hearthscope.llm.tokens import Vocabulary, as_binary, map_token_ids
 from hearthscope.operators.ranking import number_rows
 from hearthscope.sources.workspace import materialize_as_table
 
@@ -52,26 +52,25 @@ def cut_pieces(
     empty table gives no rows.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids, offsets in vocabulary.encode_documents(batches, end_id):
-            n_pieces = -(-np.diff(offsets) // capacity)
-            owner = np.repeat(np.arange(batch.num_rows), n_pieces)
-            piece = np.arange(len(owner)) - offsets_of(n_pieces)[owner]
-            cuts = np.append(offsets[owner] + piece * capacity, len(ids))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owner),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": np.diff(cuts),
-                    "ids": as_binary(ids, cuts, ID_BYTES),
-                }
-            )
+    def cut(batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        n_pieces = -(-np.diff(offsets) // capacity)
+        owner = np.repeat(np.arange(batch.num_rows), n_pieces)
+        piece = np.arange(len(owner)) - offsets_of(n_pieces)[owner]
+        cuts = np.append(offsets[owner] + piece * capacity, len(ids))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owner),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": np.diff(cuts),
+                "ids": as_binary(ids, cuts, ID_BYTES),
+            }
+        )
 
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     texts = documents.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_token_ids(texts, vocabulary, end_id, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Run]:

@@ -26,7 +26,7 @@ from hearthscope.llm.arrays import BLOCK_BYTES, group_offsets, offsets_of, small
 from hearthscope.llm.frames import id_of, text_of
 from hearthscope.llm.permutation import FeistelPermutation
 from hearthscope.llm.taskfiles import claim_folder, open_file, whole_file
-from hearthscope.llm.tokens import Vocabulary, as_binary
+from hearthscope.llm.tokens import Vocabulary, as_binary, map_token_ids
 from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.workspace import materialize_as_table, releasing_shuffles
 
@@ -108,9 +108,8 @@ def cut_sequences(texts: DataFrame, vocabulary: Vocabulary, end_id: int, length:
     Documents are dealt into streams by hash, and each stream is cut on its own. Only its last sequence may be short.
     """
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids, offsets in vocabulary.encode_documents(batches, end_id):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_binary(ids, offsets, id_bytes)})
+    def as_rows(batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": as_binary(ids, offsets, id_bytes)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in small_batches(batches, "ids") for row in batch.to_pylist())
@@ -126,7 +125,7 @@ def cut_sequences(texts: DataFrame, vocabulary: Vocabulary, end_id: int, length:
         raise ValueError("a sequence must hold at least one token")
     n_streams = min(MAX_STREAMS, 1 + texts.count() // DOCUMENTS_PER_STREAM)
     streams = (
-        texts.mapInArrow(tokenize, "doc_id long, ids binary")
+        map_token_ids(texts, vocabulary, end_id, as_rows, "doc_id long, ids binary")
         .withColumn("stream", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_streams)))
         .repartition("stream")
         .sortWithinPartitions("stream", "doc_id", "ids")

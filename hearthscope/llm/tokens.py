@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hearthscope.llm.arrays import offsets_of, small_batches
@@ -18,7 +19,7 @@ from hearthscope.llm.arrays import offsets_of, small_batches
 DEFAULT_FILE = "word_bpe_49k.json"
 
 _IDS = pa.large_list(pa.uint32())
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 200
 _CLOSING_MARKS = ".,;:!?#$%&*)]\""
 # Latin, Greek and Cyrillic letters that normalising doesn't split into a letter and a mark.
@@ -40,16 +41,29 @@ class Vocabulary:
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
         return cls(definition, Tokenizer.from_str(definition).get_vocab_size())
 
-    def encode_documents(
-        self, batches: Iterator[pa.RecordBatch], end_id: int
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """For slices of rows with a `text`: the slice, all its ids with `end_id` after each text, and the offsets."""
-        encoder = None
+
+def map_token_ids(
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    to_rows: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply `to_rows` to slices of rows, all the ids of their `text` with `end_id` after each, and the offsets."""
+    # A Python worker keeps a broadcast value between tasks, and with it the words that its encoder remembers.
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    end = np.array([end_id], np.uint32)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            encoder = encoder or Encoder(self.definition)
-            ids = encoder.encode(batch["text"])
-            lengths = ids.value_lengths().to_numpy()
-            yield batch, np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id), offsets_of(lengths + 1)
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["definition"])
+            encoded = shared.value["encoder"].encode(batch["text"])
+            ids, lengths = encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
+            ended = [part for start, stop in pairwise(offsets_of(lengths).tolist()) for part in (ids[start:stop], end)]
+            yield to_rows(batch, np.concatenate(ended), offsets_of(lengths + 1))
+
+    return texts.mapInArrow(encode, schema)
 
 
 class Encoder:
@@ -100,7 +114,10 @@ class Encoder:
         return _concatenated(halves, np.arange(0, len(cuts), 2), self._recall)
 
     def _recall(self, words: pa.Array) -> pa.LargeListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument anew in each call, so that has to be the shorter one.
+        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         plain, others = np.flatnonzero((places < 0) & is_letters), np.flatnonzero((places < 0) & ~is_letters)
         new = np.concatenate([plain, others])
