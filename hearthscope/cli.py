@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from hearthscope.campaigns.audiences import export_lists
 from hearthscope.catalog import named_queries
 from hearthscope.enrichment.wifi import with_wifi
+from hearthscope.jobs import queries as job_queries
 from hearthscope.jobs.backfill import category_totals, run_backfill
 from hearthscope.jobs.erasure import DeviceStore, erase_devices
 from hearthscope.jobs.refresh import refresh_segment_table
@@ -141,6 +142,8 @@ def unpack(sources: Sources, settings: Settings, args: argparse.Namespace) -> No
 def query(sources: Sources, settings: Settings, args: argparse.Namespace) -> None:
     """Run a named query, and store its result if an output folder is given."""
     function = named_queries()[args.name]
+    if settings.stored_segments and function.__module__ == job_queries.__name__:
+        raise ValueError(f"{args.name} builds its own tables; give --segments to the job's own command instead")
     options = {"settings": settings} if "settings" in inspect.signature(function).parameters else {}
     result = function(sources.spark, sources, **options)
     if args.output:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscope.plans.market import Market
+from hearthscope.reports.cohorts import select_cohort
 from hearthscope.segments import analysis
 from hearthscope.segments.assignment import assignment_changes, segment_households, single_segment
 from hearthscope.segments.rules import WIDER_LIFE_STAGES, RuleSet
@@ -72,5 +73,8 @@ def segment_migration(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def _members_of(segment: str, market: Market) -> DataFrame:
-    rows = single_segment(market.households, market.bands, segment, market.settings.rules)
+    if market.settings.stored_segments:
+        rows = select_cohort(market.segments, segment)
+    else:
+        rows = single_segment(market.households, market.bands, segment, market.settings.rules)
     return rows.select("household_id", "ifa").distinct()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Options that can only be set before the session starts.
 AT_START = {
     "spark.ui.enabled": "false",
@@ -25,6 +28,9 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# Joins on hot keys stay balanced only while these are on, as they are by default.
+SKEW_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Leave `master` out under spark-submit, which supplies it."""
@@ -33,4 +39,7 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     for option, value in TUNING.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
+    for option in SKEW_SPLITTING:
+        if spark.conf.get(option).lower() != "true":
+            log.warning("%s is off, so a join will send all rows of a hot key to one task", option)
     return spark

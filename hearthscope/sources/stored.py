@@ -173,8 +173,8 @@ class StoredTable:
 class MergedTable(StoredTable):
     """A table kept current by upserts, which writes and reads only the hash buckets of the keys concerned.
 
-    The folder holds the changes, and `merge` folds them into the table's rows when they are read. It gets stored rows
-    with their `version`, never all of a `key` apart, and returns the same columns without it. A bucket is written back
+    The folder holds the changes, and `merge` folds them into the table's rows when they are read. It gets all stored
+    rows of some values of `key` with their `version`, and returns the same columns without it. A bucket is written back
     in folded form after `compact_after` changes, which bounds its files. `within` names columns of the key, such as
     the month, whose values each get buckets of their own.
     """

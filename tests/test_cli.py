@@ -35,8 +35,11 @@ def test_one_report_runs_from_stored_segments_without_their_sources(spark, tmp_p
     assert cli.main(["segments", "--data", raw, "--output", str(tmp_path / "out")]) == 0
     usage = deliver(tmp_path / "usage", telco=[record("a", [("X", "WIFI", 1)])])
     options = ["--data", usage, "--telco-months", "202104", "--output", str(tmp_path / "out")]
-    assert cli.main(["query", "home_isps", "--segments", str(tmp_path / "out/segments"), *options]) == 0
-    assert_rows(spark.read.parquet(str(tmp_path / "out/home_isps")), [("singles", "X", 1, 1)])
+    options += ["--segments", str(tmp_path / "out/segments")]
+    for name, rows in [("home_isps", [("singles", "X", 1, 1)]), ("singles", [("h", "a")])]:
+        assert cli.main(["query", name, *options]) == 0
+        assert_rows(spark.read.parquet(str(tmp_path / "out" / name)), rows)
+    assert cli.main(["query", "build_roles", *options]) == 1
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
