@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import offsets_of, small_batches
 from hearthscope.llm.bilstm import BiLstm, Example
-from hearthscope.llm.frames import bounded_sample, id_of, text_of
+from hearthscope.llm.frames import bounded_sample, id_of, map_batches, text_of
 from hearthscope.llm.html_blocks import N_FEATURES, PART_NAMES, Block, block_vectors, leaf_blocks, path_bits
 from hearthscope.llm.layouts import Composer
 
@@ -88,7 +88,7 @@ def extract_main_text(
     rows = pages.select(
         id_of(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), text_of(html_col).alias("html")
     )
-    return rows.mapInArrow(extract, "page_id long, url string, text string, n_blocks long, n_main_blocks long")
+    return map_batches(rows, extract, "page_id long, url string, text string, n_blocks long, n_main_blocks long")
 
 
 def main_blocks(pages: Sequence[Sequence[Block]], labeller: BiLstm) -> list[list[Block]]:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hearthscope.llm.arrays import BLOCK_BYTES
 from hearthscope.operators.joins import lookup
 from hearthscope.sources.workspace import materialize_as_table
 
 # Tables of ids, digests and numbers up to this length, some 50 MB, are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def id_of(column: str) -> Column:
     return F.col(column).cast("long")
@@ -37,6 +42,28 @@ def uniform_draw(*values: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12).cast("double") + 0.5) / float(1 << 52)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few MB at a time, unless the session chose a size itself.
+
+    Both sides buffer a batch outside the heap, several times over, and the default is sixteen times as large.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` on small batches, after which the Python worker gives its memory back instead of idling with it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    limit_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def attach(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", n_rows: int | None = None
 ) -> DataFrame:

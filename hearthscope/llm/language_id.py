@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import offsets_of, scramble, small_batches
-from hearthscope.llm.frames import bounded_sample, id_of, text_of
+from hearthscope.llm.frames import bounded_sample, id_of, limit_arrow_batches, map_batches, text_of
 from hearthscope.operators.ranking import top_k
 from hearthscope.sources.workspace import materialize_as_table
 
@@ -86,7 +86,7 @@ def train_filters(
     labelled = documents.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     sample = bounded_sample(labelled, texts_per_language, per="lang")
-    counts = sample.mapInArrow(_count_ngrams, "lang string, ngram long, n long")
+    counts = map_batches(sample, _count_ngrams, "lang string, ngram long, n long")
     counts = materialize_as_table(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
 
     totals = dict(counts.groupBy("lang").agg(F.sum("n")).take(MAX_LANGUAGES + 1))
@@ -118,8 +118,7 @@ def identify_languages(
     letter, is `und` with score 0, as is every text if the filters know no language. Ties go to the language with most
     training text. Repeated rows and null ids are passed through, and an empty table gives no rows.
     """
-    guesses = documents.select(id_of(id_col).alias("doc_id"), _guess(filters, text_col).alias("guess"))
-    return guesses.select("doc_id", "guess.*")
+    return _with_guess(documents, id_of(id_col).alias("doc_id"), filters, text_col).select("doc_id", "guess.*")
 
 
 def keep_identified(
@@ -137,7 +136,7 @@ def keep_identified(
     lettered = documents.where(_has_letter(text_of(text_col)))
     if not filters.languages:
         return lettered
-    guessed = lettered.select(F.struct("*").alias("row"), _guess(filters, text_col).alias("guess"))
+    guessed = _with_guess(lettered, F.struct("*").alias("row"), filters, text_col)
     wanted = F.col("guess.language").isin(*(filters.languages if languages is None else languages))
     return guessed.where(wanted & (F.col("guess.score") >= min_score)).select("row.*")
 
@@ -146,7 +145,7 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _guess(filters: LanguageFilters, text_col: str) -> Column:
+def _with_guess(documents: DataFrame, carried: Column, filters: LanguageFilters, text_col: str) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         some_texts = small_batches([pa.record_batch({"text": texts})], "text")
         languages, scores = zip(*(filters.predict(batch["text"].to_pylist()) for batch in some_texts))
@@ -154,7 +153,9 @@ def _guess(filters: LanguageFilters, text_col: str) -> Column:
         return pa.StructArray.from_arrays(columns, ["language", "score"])
 
     # The mark keeps the optimizer from evaluating it once for a filter and again for the result.
-    return F.arrow_udf(predict, "language string, score double").asNondeterministic()(text_of(text_col))
+    guess = F.arrow_udf(predict, "language string, score double").asNondeterministic()
+    limit_arrow_batches(documents.sparkSession)
+    return documents.select(carried, guess(text_of(text_col)).alias("guess"))
 
 
 def _side_by_side(slices: dict[str, bytes], n_cells: int) -> LanguageFilters:

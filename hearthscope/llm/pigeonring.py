@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import group_offsets, whole_groups
-from hearthscope.llm.frames import attach
+from hearthscope.llm.frames import attach, map_batches
 from hearthscope.sources.workspace import materialize_as_table
 
 # Comparing within a larger bucket costs more than splitting it.
@@ -74,7 +74,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int
 
     buckets = (part.select(*_TILE, "fingerprint") for part in _bounded_buckets(fingerprints, ring, bucket_rows))
     entries = reduce(DataFrame.union, buckets).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return entries.mapInArrow(link, "fingerprint long, root long")
+    return map_batches(entries, link, "fingerprint long, root long")
 
 
 def _bounded_buckets(fingerprints: DataFrame, ring: Ring, bucket_rows: int) -> Iterator[DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import small_batches
-from hearthscope.llm.frames import bounded_sample, id_of, text_of
+from hearthscope.llm.frames import bounded_sample, id_of, map_batches, text_of
 from hearthscope.llm.secret_candidates import MAX_WORD_LETTERS, MIN_WORD_LETTERS, Candidate, Featurizer, find_in
 from hearthscope.sources.filesystem import FileSystem
 from hearthscope.sources.workspace import materialize_as_table
@@ -46,7 +47,7 @@ def find_candidates(
     documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
     """All that looks like a secret, for labelling: `doc_id`, `path`, `start`, `kind`, `value`, `before` and `after`."""
-    return _texts(documents, id_col, text_col, path_col).mapInArrow(_findings, _FINDINGS)
+    return map_batches(_texts(documents, id_col, text_col, path_col), _findings, _FINDINGS)
 
 
 def train_classifier(
@@ -77,9 +78,8 @@ def train_classifier(
 
     # Bagging draws by position, so the bounded sample is put into one fixed order.
     examples = sample.coalesce(1).sortWithinPartitions(*sample.columns)
-    examples = examples.mapInArrow(
-        lambda batches: _with_features(batches, dictionary), f"{sample.schema.toDDL()}, features array<double>"
-    )
+    describe = partial(_with_features, dictionary=dictionary)
+    examples = map_batches(examples, describe, f"{sample.schema.toDDL()}, features array<double>")
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
     examples = examples.select(array_to_vector("features").alias("features"), "label").cache()
     try:
@@ -104,8 +104,10 @@ def scan_secrets(
     and a null id stays null. Repeated rows repeat their findings, and an empty table gives no rows.
     """
     dictionary = classifier.dictionary
-    candidates = _texts(documents, id_col, text_col, path_col).mapInArrow(
-        lambda batches: _with_features(_findings(batches), dictionary), f"{_FINDINGS}, features array<double>"
+    candidates = map_batches(
+        _texts(documents, id_col, text_col, path_col),
+        lambda batches: _with_features(_findings(batches), dictionary),
+        f"{_FINDINGS}, features array<double>",
     )
     voted = classifier.forest.transform(candidates.withColumn("features", array_to_vector("features")))
     length, score = F.length("value").cast("long").alias("length"), vector_to_array("probability")[1].alias("score")

@@ -14,6 +14,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
@@ -21,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthscope.llm.arrays import BLOCK_BYTES, group_offsets, offsets_of, small_batches
-from hearthscope.llm.frames import id_of, text_of
+from hearthscope.llm.frames import id_of, map_batches, text_of
 from hearthscope.llm.permutation import FeistelPermutation
 from hearthscope.llm.taskfiles import claim_folder, open_file, whole_file
 from hearthscope.llm.tokens import Vocabulary, as_binary, map_token_ids
@@ -129,10 +131,9 @@ def cut_sequences(texts: DataFrame, vocabulary: Vocabulary, end_id: int, length:
         .withColumn("stream", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_streams)))
         .repartition("stream")
         .sortWithinPartitions("stream", "doc_id", "ids")
-        .mapInArrow(cut, "stream long, place long, doc_ids array<long>, doc_tokens array<int>, ids binary")
     )
     with releasing_shuffles(texts.sparkSession):
-        sequences = materialize_as_table(streams, compression="zstd")
+        sequences = materialize_as_table(map_batches(streams, cut, from_arrow_schema(_SEQUENCES)), compression="zstd")
     counts = sequences.groupBy("stream").count().toArrow().sort_by("stream")
     firsts = pa.table({"stream": counts["stream"], "first": offsets_of(counts["count"].to_numpy())[:-1]})
     numbered = sequences.join(F.broadcast(texts.sparkSession.createDataFrame(firsts)), "stream")
@@ -156,15 +157,14 @@ def write_shards(sequences: DataFrame, path: str, layout: ShardLayout, waves: in
             "n_tokens": F.expr(f"octet_length(ids) div {layout.id_bytes}"),
         }
     )
+    write = partial(_write_ranges, folder=folder, layout=layout)
     n_ranges = max(1, layout.n_shards)
     per_wave = math.ceil(n_ranges / waves)
     for first in range(0, n_ranges, per_wave):
         # Slots are dense, so the range borders are known and need no sampling.
         own_range = (F.col("shard") - first).cast("int")
         ranges = slotted.where(own_range.between(0, per_wave - 1)).repartitionById(per_wave, own_range)
-        index = ranges.sortWithinPartitions("slot").mapInArrow(
-            lambda batches: _write_ranges(batches, folder, layout), slotted.drop("ids").schema
-        )
+        index = map_batches(ranges.sortWithinPartitions("slot"), write, slotted.drop("ids").schema)
         with releasing_shuffles(spark):
             index.write.mode("append").parquet(f"{folder}/_index/slots")
     if read_index(spark, folder).count() != layout.n_sequences:
@@ -196,7 +196,7 @@ def read_shards(spark: SparkSession, path: str, start_slot: int = 0) -> DataFram
                 yield pa.record_batch({"slot": np.arange(first, first + len(ids)), "ids": rows})
 
     shards = range(start_slot // layout.slots_per_shard, layout.n_shards)
-    return spark.range(shards.start, shards.stop, 1, max(1, len(shards))).mapInArrow(read, "slot long, ids binary")
+    return map_batches(spark.range(shards.start, shards.stop, 1, max(1, len(shards))), read, "slot long, ids binary")
 
 
 def iter_slots(folder: str, layout: ShardLayout, start: int, stop: int) -> Iterator[tuple[int, np.ndarray]]:

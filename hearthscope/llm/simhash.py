@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import small_batches
-from hearthscope.llm.frames import attach, bytes_of, id_of, keep_winners
+from hearthscope.llm.frames import attach, bytes_of, id_of, keep_winners, map_batches
 from hearthscope.llm.pigeonring import BUCKET_ROWS, spanning_links
 from hearthscope.operators.components import connected_components
 from hearthscope.sources.workspace import materialize_as_table
@@ -84,7 +84,7 @@ def _groups(
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     texts = documents.select(key.alias("key"), bytes_of(text_col).alias("text"))
-    signed = materialize_as_table(texts.mapInArrow(sign, texts.select("key").schema.add("fingerprint", "long")))
+    signed = materialize_as_table(map_batches(texts, sign, texts.select("key").schema.add("fingerprint", "long")))
     distinct = materialize_as_table(signed.select("fingerprint").distinct())
     components = connected_components(spanning_links(distinct, max_distance, bucket_rows))
 

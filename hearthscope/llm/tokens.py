@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hearthscope.llm.arrays import offsets_of, small_batches
+from hearthscope.llm.frames import map_batches
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -63,7 +64,7 @@ def map_token_ids(
             ended = [part for start, stop in pairwise(offsets_of(lengths).tolist()) for part in (ids[start:stop], end)]
             yield to_rows(batch, np.concatenate(ended), offsets_of(lengths + 1))
 
-    return texts.mapInArrow(encode, schema)
+    return map_batches(texts, encode, schema)
 
 
 class Encoder:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthscope.llm.arrays import BLOCK_BYTES, small_batches
-from hearthscope.llm.frames import attach, bytes_of, id_of, sha256
+from hearthscope.llm.frames import attach, bytes_of, id_of, map_batches, sha256
 from hearthscope.llm.taskfiles import claim_folder, open_file, whole_file
 from hearthscope.llm.warc_records import Gap, Record, encode_record, salvage
 from hearthscope.operators.joins import lookup
@@ -87,7 +87,7 @@ def write_archives(
         .where(F.col("n_rows") > 1)
         .drop("n_rows")
     )
-    written = attach(captures, materialize_as_table(originals), "digest", "left").mapInArrow(write, "n_records long")
+    written = map_batches(attach(captures, materialize_as_table(originals), "digest", "left"), write, "n_records long")
     n_records = written.agg(F.sum("n_records")).first()[0] or 0
     FileSystem(spark, folder).create_text(f"{folder}/_SUCCESS", "")
     return n_records
@@ -117,7 +117,7 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 1 <
 
     # Spark lists the files and deals them out by size. Without the content column it doesn't open them.
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("path").mapInArrow(read, from_arrow_schema(_ENTRIES))
+    return map_batches(files.select("path"), read, from_arrow_schema(_ENTRIES))
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
