@@ -4,7 +4,7 @@ The index has one slot per distinct text of the history, holding its SHA-256 and
 is a repeat of history if the slot that its digest hashes to holds the same 32 bytes, and the located document has the
 same bytes as the text. Texts that aren't in the history are grouped among themselves.
 
-Only digests are shuffled, once per distinct text and task. The texts are read again just for the repeats.
+Lookups shuffle only digests, each once per task that saw it. The byte check reads the texts a second time.
 """
 
 from __future__ import annotations
@@ -51,13 +51,16 @@ def mark_repeats(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    check_texts: bool = True,
     shard_keys: int = SHARD_KEYS,
 ) -> DataFrame:
     """For every row: `doc_id`, `digest`, `keep_id`, `group_size` among these rows, `kept` and `in_history`.
 
-    A text that the history holds keeps the history's winner. Any other keeps its largest id, and so does one whose
-    winner was since removed or edited. Without a history, the upper half of the id range serves as one: the largest id
-    then wins everywhere.
+    A text that the history holds keeps the history's winner, and its other rows are marked `in_history`. Any other
+    keeps its largest id, and so does one whose winner was since removed or edited. Without a history, the upper half of
+    the id range serves as one, and all rows are looked up in it: the largest id then wins everywhere.
+
+    Turning `check_texts` off trusts the 32 bytes in the slot, which saves reading and joining the texts again.
 
     Whole texts compare byte for byte, and null counts as empty. A null id wins only where all ids of a text are null.
     A row that is repeated, id and all, is reported and counted each time. An empty table gives no rows.
@@ -67,7 +70,7 @@ def mark_repeats(
     n_rows, least_id, greatest_id = digests.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
     if history is None:
         upper_half = digests.where(F.col("doc_id") >= ((least_id or 0) + (greatest_id or 0) + 1) // 2)
-        archive, index = texts, materialize_as_table(_build_index(upper_half, shard_keys))
+        archive, index = None, materialize_as_table(_build_index(upper_half, shard_keys))
     else:
         archive, index = _texts(history.documents, id_col, text_col), history.index
 
@@ -75,9 +78,10 @@ def mark_repeats(
     probed = _look_up(groups, n_rows, index, shard_keys)
     # Most texts stand alone or find just themselves in the history, and need no more work.
     contested = (F.col("group_size") > 1) | ~F.col("own_winner").eqNullSafe(F.coalesce("winner", "own_winner"))
-    repeated = materialize_as_table(probed.where(contested))
-    claims = repeated.where(F.col("winner").isNotNull()).select("digest", "winner")
-    verdicts = materialize_as_table(repeated.drop("winner").join(_confirmed(claims, texts, archive), "digest", "left"))
+    verdicts = materialize_as_table(probed.where(contested))
+    if check_texts:
+        confirmed = _confirmed(verdicts.dropna(subset="winner").select("digest", "winner"), texts, archive)
+        verdicts = materialize_as_table(verdicts.drop("winner").join(confirmed, "digest", "left"))
 
     keep_id = F.coalesce("winner", "own_winner", "doc_id")
     return attach(digests, verdicts, "digest", "left").select(
@@ -91,10 +95,15 @@ def mark_repeats(
 
 
 def drop_repeats(
-    documents: DataFrame, history: History | None = None, *, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    history: History | None = None,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    check_texts: bool = True,
 ) -> DataFrame:
     """The whole rows that `mark_repeats` keeps. No text stays twice, even where ids are null or repeated."""
-    marked = mark_repeats(documents, history, id_col=id_col, text_col=text_col)
+    marked = mark_repeats(documents, history, id_col=id_col, text_col=text_col, check_texts=check_texts)
     key = F.struct(id_of(id_col).alias("doc_id"), sha256(bytes_of(text_col)).alias("digest"))
     return keep_winners(documents, key, marked.select(F.struct("doc_id", "digest").alias("key"), "kept"))
 
@@ -156,13 +165,16 @@ def _look_up(groups: DataFrame, max_groups: int, index: DataFrame, shard_keys: i
     return paired.applyInArrow(probe, "digest binary, own_winner long, group_size long, winner long")
 
 
-def _confirmed(claims: DataFrame, texts: DataFrame, archive: DataFrame) -> DataFrame:
-    """The claims (`digest`, `winner`) whose located document has the very bytes of the repeats."""
+def _confirmed(claims: DataFrame, texts: DataFrame, archive: DataFrame | None) -> DataFrame:
+    """The claims (`digest`, `winner`) whose located document, here or in the archive, has the bytes of every repeat."""
     n_claims = claims.count()
-    repeats = attach(texts.select(sha256(F.col("text")).alias("digest"), "text"), claims, "digest", n_rows=n_claims)
-    originals = attach(archive.toDF("winner", "text"), claims, "winner", n_rows=n_claims)
+    rows = attach(texts.withColumn("digest", sha256(F.col("text"))), claims, "digest", n_rows=n_claims)
+    if archive is not None:
+        rows = rows.unionByName(attach(archive.withColumn("winner", archive.doc_id), claims, "winner", n_rows=n_claims))
     # Copies collapse within each task, so a text with millions of them is shuffled once per task.
-    return repeats.distinct().join(originals.distinct(), ["digest", "winner", "text"]).select("digest", "winner")
+    is_winner = F.bool_or(F.col("doc_id").eqNullSafe(F.col("winner"))).alias("is_winner")
+    variants = rows.groupBy("digest", "winner", "text").agg(is_winner)
+    return variants.groupBy("digest", "winner").agg(F.bool_and("is_winner").alias("same")).where("same").drop("same")
 
 
 def _as_keys(digests: list[bytes]) -> np.ndarray:

@@ -61,6 +61,7 @@ def test_a_text_is_not_dropped_for_a_winner_that_was_edited_or_removed(spark):
     history = History(texts(spark, [(1, "now something else"), (3, "intact")]), index)
     arrivals = texts(spark, [(11, "edited"), (12, "removed"), (13, "intact")])
     assert in_order(drop_repeats(arrivals, history).select("doc_id")) == [(11,), (12,)]
+    assert mark_repeats(arrivals, history, check_texts=False).where("kept").isEmpty()
 
 
 def test_no_text_stays_twice_even_with_repeated_rows(spark):
