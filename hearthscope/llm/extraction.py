@@ -8,7 +8,7 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import offsets_of, small_batches
@@ -16,6 +16,7 @@ from hearthscope.llm.bilstm import BiLstm, Example
 from hearthscope.llm.frames import bounded_sample, id_of, map_batches, text_of
 from hearthscope.llm.html_blocks import N_FEATURES, PART_NAMES, Block, block_vectors, leaf_blocks, path_bits
 from hearthscope.llm.layouts import Composer
+from hearthscope.llm.models import load_arrays, save_arrays
 
 _BLOCKS_AT_ONCE = 2048
 _TRAINING_WINDOW = 80
@@ -61,6 +62,16 @@ def train_labeller(
     return labeller
 
 
+def save_labeller(spark: SparkSession, path: str, labeller: BiLstm) -> None:
+    save_arrays(spark, path, **labeller.weights)
+
+
+def load_labeller(spark: SparkSession, path: str) -> BiLstm:
+    labeller = BiLstm(N_FEATURES)
+    labeller.weights = load_arrays(spark, path)
+    return labeller
+
+
 def extract_main_text(
     pages: DataFrame, labeller: BiLstm, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:

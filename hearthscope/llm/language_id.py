@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthscope.llm.arrays import offsets_of, scramble, small_batches
 from hearthscope.llm.frames import bounded_sample, id_of, limit_arrow_batches, map_batches, text_of
+from hearthscope.llm.models import load_arrays, save_arrays
 from hearthscope.operators.ranking import top_k
 from hearthscope.sources.workspace import materialize_as_table
 
@@ -109,6 +110,16 @@ def train_filters(
     return _side_by_side({lang: slices[lang] for lang in sorted(slices, key=lambda x: (-totals[x], x))}, n_cells)
 
 
+def save_filters(spark: SparkSession, path: str, filters: LanguageFilters) -> None:
+    languages = np.array(filters.languages, str)
+    save_arrays(spark, path, languages=languages, cells=filters.cells, rates=filters.false_positive_rates)
+
+
+def load_filters(spark: SparkSession, path: str) -> LanguageFilters:
+    stored = load_arrays(spark, path)
+    return LanguageFilters(tuple(stored["languages"].tolist()), stored["cells"], stored["rates"])
+
+
 def identify_languages(
     documents: DataFrame, filters: LanguageFilters, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

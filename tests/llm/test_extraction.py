@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hearthscope.llm.bilstm import BiLstm
-from hearthscope.llm.extraction import extract_main_text, main_blocks, train_labeller
+from hearthscope.llm.extraction import extract_main_text, load_labeller, main_blocks, save_labeller, train_labeller
 from hearthscope.llm.html_blocks import leaf_blocks
 from hearthscope.llm.layouts import Composer
 from tests.llm.corpora import in_order, prose, with_clashes
@@ -42,8 +42,10 @@ def main_text(page, labeller):
 
 
 @pytest.fixture(scope="module")
-def labeller(spark, sample_data):
-    return train_labeller(spark.read.parquet(str(sample_data / "sf0.001/pages.parquet")))
+def labeller(spark, sample_data, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("models") / "labeller.npz")
+    save_labeller(spark, path, train_labeller(spark.read.parquet(str(sample_data / "sf0.001/pages.parquet"))))
+    return load_labeller(spark, path)
 
 
 @pytest.mark.parametrize(
@@ -55,7 +57,7 @@ def labeller(spark, sample_data):
         ('<p title="a > b" class=x>a</p><p hidden>b</p><div style="display: none"><p>c</div>d', ["a", "d"]),
         ("<svg><g><text>a</svg><svg/>b</i></div>c<a href='", ["b", "c"]),
         ("a<!-- never closed <p>b", ["a"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div><b>" * 50_000 + "deep", ["deep"]),
     ],
     ids=range(8),
@@ -122,6 +124,11 @@ def test_odd_rows_have_defined_texts(spark, labeller):
     assert extract_main_text(pages(spark, []), labeller).collect() == []
 
 
+def test_an_empty_table_still_trains_a_usable_labeller(spark):
+    untaught = train_labeller(pages(spark, []), n_layouts=600)
+    assert main_text(SITES[0], untaught) == f"Flood in the valley {FIRST} {SECOND}"
+
+
 def test_known_main_texts_teach_a_sites_own_names(spark):
     def page(seed):
         parts = [f'<div class="zx">{prose(seed, 20)}</div>', f'<div class="qq">{prose(-seed - 1000, 20)}</div>']

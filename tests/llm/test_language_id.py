@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from hearthscope.llm import language_id
 from hearthscope.llm.language_id import LanguageFilters, identify_languages, keep_identified, train_filters
 from tests.llm.corpora import SYLLABLES, documents, in_order, prose, texts
 
@@ -26,7 +27,7 @@ def test_unseen_short_and_very_long_texts_are_identified(spark, filters):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, filters):
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀 Ⅷ"), (4, "́"), (None, "_"), (None, "_")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 😀 Ⅷ"), (4, "\u0301"), (None, "_"), (None, "_")]
     assert in_order(identify_languages(texts(spark, rows), filters)) == in_order((n, "und", 0.0) for n, _ in rows)
 
 
@@ -58,6 +59,13 @@ def test_masks_hold_more_than_eight_languages_from_bounded_samples(spark):
     assert many.languages == again.languages and (many.cells == again.cells).all()
 
 
+def test_stored_filters_predict_alike(spark, filters, tmp_path):
+    language_id.save_filters(spark, str(tmp_path / "filters.npz"), filters)
+    some = [prose(0, 9, language) for language in LANGUAGES]
+    loaded = language_id.load_filters(spark, str(tmp_path / "filters.npz"))
+    np.testing.assert_equal(loaded.predict(some), filters.predict(some))
+
+
 def test_only_texts_in_a_wanted_language_stay(spark, filters):
     table = texts(spark, [(1, prose(1, 30)), (2, prose(2, 30, "ou")), (3, "日本語"), (4, None), (5, "42")])
     assert keep_identified(table, filters).columns == table.columns
