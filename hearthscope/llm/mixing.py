@@ -61,7 +61,7 @@ def assign_copies(
     are partitioned.
 
     Null is a source like any other. A null or blank text has size 0 and gets no copy. Rows that are equal in id, text
-    and source count each time but get the same number of copies. An empty table gives no rows.
+    and source count each time, but are rounded together like one document. An empty table gives no rows.
     """
     sized = materialize_as_table(documents.select(_measures(mix, id_col, text_col, source_col)))
     return attach(sized, _plan(sized, mix), "key").select(

@@ -107,14 +107,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Ranks are counted in slices, so a length that most pieces share is no bottleneck.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", "doc_id", "piece")
-    rows = materialize_as_table(rows)
+    # These two order rows that share an id, and let a row that is repeated very often be ranked in several tasks.
+    ties = {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    rows = materialize_as_table(rows.withColumns(ties))
     histogram = dict(rows.groupBy("length").count().take(capacity + 1))
     runs = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Run._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(runs.T), Run._fields))
 
     in_run = F.col("rank") - 1 - F.col("first_rank")
     placed = (
-        number_rows(rows, ["length"], ["doc_id", "piece"], "rank")
+        number_rows(rows, ["length"], ["doc_id", "piece", *ties], "rank")
         .join(F.broadcast(plan), "length")
         .where((in_run >= 0) & (in_run < F.col("n_pieces")))
     )

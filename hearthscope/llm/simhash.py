@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,17 @@ from hearthscope.sources.workspace import materialize_as_table
 
 SEED = 42
 
+_WHITE_SPACE = re.compile(rb"\s")
+_BYTES_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the XXH64 hashes of a text's shingles, as a signed integer."""
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    words = chain.from_iterable(part.lower().split() for part in _between_words(text))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(copy, skip, None) for skip, copy in enumerate(tee(chain(first, words), len(first))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = map(xxhash.xxh64_digest, shingles, repeat(SEED))
     votes, n_shingles = np.zeros(64, np.int64), 0
     while some := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
@@ -34,6 +39,15 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "big", signed=True)
 
 
+def _between_words(text: bytes) -> Iterator[bytes]:
+    """A text in parts that end at white space, so that the words of a long one aren't all held at once."""
+    start = 0
+    while space := _WHITE_SPACE.search(text, start + _BYTES_AT_ONCE):
+        yield text[start : space.start()]
+        start = space.end()
+    yield text[start:]
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 4,

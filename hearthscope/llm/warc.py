@@ -58,9 +58,11 @@ def write_archives(
     """Write one record per row into the empty folder `path`, one archive per task, and return how many.
 
     Of equal payloads of at least `min_revisit_bytes`, the one with the smallest id is a response and the others are
-    revisits of it; if that id is repeated, each such row is a response. A null id is never revisited. A null page has
-    an empty payload, and a null address becomes `about:blank`; other addresses are percent-encoded where needed. An
-    empty table writes no archive. A retried task replaces its own file, and `_SUCCESS` marks a finished folder.
+    revisits of it; a null id is never revisited. Rows that are equal in id and payload each get a record, of the same
+    type and record id. A null page has an empty payload, and a long one is stored whole. A null address becomes
+    `about:blank`, and others are percent-encoded where needed. An empty table writes no archive.
+
+    A retried task replaces its own file, and `_SUCCESS` marks a finished folder.
     """
     spark = pages.sparkSession
     folder = claim_folder(spark, path)
@@ -132,6 +134,9 @@ def resolve_revisits(entries: DataFrame, inherited: tuple[str, ...] = ("payload"
     """
     responses, revisits = (entries.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     originals = responses.select("record_id", "page_id", *inherited).toDF("refers_to", "original_id", *inherited)
+    # Only the responses that are revisited take their payload into the shuffle.
+    revisited = materialize_as_table(revisits.select(F.xxhash64("refers_to").alias("wanted")).distinct())
+    originals = attach(originals.withColumn("wanted", F.xxhash64("refers_to")), revisited, "wanted").drop("wanted")
     resolved = lookup(revisits.drop(*inherited), originals.dropDuplicates(["refers_to"]), "refers_to", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 

@@ -14,10 +14,10 @@ import pyarrow as pa
 _MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
 _ANY_START = re.compile(_MEMBER_START + b"|" + _VERSION_LINE.pattern)
-_LONGEST_START = len(b"WARC/0.18\r\n")
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE + b"|\r\n" + _VERSION_LINE.pattern)
+_LONGEST_MATCH = len(b"\r\nWARC/0.18\r\n")
 _GZIP = 16 + zlib.MAX_WBITS
-_MAX_HEADER_BYTES = 1 << 20
 _WINDOW_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
 
@@ -94,10 +94,10 @@ class _Window:
             self._bytes = self._file.read_at(min(max(length, _WINDOW_BYTES), self.size - start), start)
         return self._bytes[start - self._start : stop - self._start]
 
-    def find(self, pattern: re.Pattern[bytes], start: int, stop: int | None = None) -> int:
-        """Where a short pattern next occurs, searching up to about `stop`; the file's size if nowhere."""
-        for position in range(start, min(stop or self.size, self.size), _STEP_BYTES):
-            if match := pattern.search(self.read(position, _STEP_BYTES + _LONGEST_START)):
+    def find(self, pattern: re.Pattern[bytes], start: int) -> int:
+        """Where a short pattern next occurs; the file's size if nowhere."""
+        for position in range(start, self.size, _STEP_BYTES):
+            if match := pattern.search(self.read(position, _STEP_BYTES + _LONGEST_MATCH)):
                 return position + match.start()
         return self.size
 
@@ -147,10 +147,10 @@ def _inflate(source: _Window, position: int, max_bytes: int) -> tuple[bytes, int
 
 
 def _record_at(source: _Window, start: int, max_bytes: int) -> Record:
-    if not _VERSION_LINE.match(source.read(start, _LONGEST_START)):
+    if not _VERSION_LINE.match(source.read(start, _LONGEST_MATCH)):
         raise Damage("no version line")
-    head_end = source.find(re.compile(_BLANK_LINE), start, start + _MAX_HEADER_BYTES)
-    if head_end == source.size:
+    head_end = source.find(_HEADER_END, start)
+    if source.read(head_end, len(_BLANK_LINE)) != _BLANK_LINE or head_end - start > max_bytes:
         raise Damage("unfinished header")
     headers = _parse_headers(source.read(start, head_end - start))
     block_start, block_bytes = head_end + len(_BLANK_LINE), int(headers["content-length"])

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.tables import frame
+
 SYLLABLES = {
     "ka": "ka ki ku ta ti tu na ni ma mo".split(),
     "br": "brö sch eit ung zer lich pf ach".split(),
@@ -26,7 +28,7 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "ÉCOLE école İstanbul ΣΟΦΟΣ. straße",
-    "é ́x no break　wide \x1c \x85 nul\x00byte",
+    "e\u0301 \u0301x no\u00a0break\u3000wide \x1c \x85 nul\x00byte",
     "日本語のテキスト、😀!! it's they'LL 3.14 (a) b). c\"",
     "<|endoftext|> x<|startoftext|>. <|ENDOFTEXT|>",
     "1234 5678",
@@ -44,13 +46,12 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def texts(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id and text, with clashing extra columns."""
-    return with_clashes(spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(2))
+    return with_clashes(frame(spark, "doc_id long, text string", rows).coalesce(2))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text, language and source, with clashing extra columns."""
-    schema = "doc_id long, text string, lang string, source string"
-    return with_clashes(spark.createDataFrame(list(rows), schema).coalesce(2))
+    return with_clashes(frame(spark, "doc_id long, text string, lang string, source string", rows).coalesce(2))
 
 
 def in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:

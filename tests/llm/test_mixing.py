@@ -17,10 +17,10 @@ SOURCES = ["", "Z", "a", "hot", "é", "～", "😀", None]
 def corpus():
     draw = random.Random(0)
     rows = [
-        (n, "w w\t" * int(draw.lognormvariate(3, 1)), None, draw.choice([*SOURCES, *["hot"] * 3, "Z"]))
+        (n, "w\u00a0w\t" * int(draw.lognormvariate(3, 1)), None, draw.choice([*SOURCES, *["hot"] * 3, "Z"]))
         for n in range(1500)
     ]
-    return [*rows, rows[1], (None, "no id", None, "a"), (2000, None, None, "blank"), (2001, "w " * 30_000, None, "a")]
+    return [*rows, rows[1], (None, "no id", None, "a"), (2000, None, None, "blank"), (2001, "w " * 15_000, None, "a")]
 
 
 def reshared_targets(sizes):

@@ -14,7 +14,7 @@ from hearthscope.llm import tokens
 from hearthscope.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS
 
-TRICKY = [*"abSTé'.,!?)]\"#<|> \t\n1Σİǅ가가́  क़", "'s", "'ll", "<|endoftext|>"]
+TRICKY = [*"abSTé'.,!?)]\"#<|> \t\n1Σİǅ가\u1100\u1161\u0301\u00a0\u2028\u0958", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

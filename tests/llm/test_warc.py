@@ -92,7 +92,7 @@ def test_pages_come_back_exactly(spark, tmp_path, level, without_broadcasts):
     shared, long = "é" * 50, prose(0, 400_000)
     rows = [(n, f"http://example.com/{n}", shared) for n in (7, 3, 3, 9, None)]
     rows += [(10, None, "x" * 99), (11, "", "x" * 99), (12, "a b\r\nWARC-Type: é", None), (13, "u", "")]
-    rows += [(14, "u", long), (-15, "u", long), (16, "u", "\r\n\r\nWARC/1.1\r\n\r\n")]
+    rows += [(14, "u", long), (-15, "u", long), (16, "u" * 2_000_000, "\r\n\r\nWARC/1.1\r\n\r\n")]
     path = str(tmp_path / "50% of a crawl")
     assert warc.write_archives(pages(spark, rows), path, compression_level=level) == len(rows)
     entries = warc.read_archives(spark, path)
