@@ -47,11 +47,13 @@ PART_NAMES = {
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo promoted sponsor sponsored",
     "form": "button fieldset form label login newsletter search select signup subscribe",
-    "comments": "comment comments discussion replies reply respond responses",
+    "comments": "comment comments discussion disqus replies reply respond responses",
     "sharing": "follow share sharing social",
 }
 _PLACES = {name: place for place, name in enumerate([*(f"<{tag}>" for tag in _TAGS), *PART_NAMES])}
 _PART_OF = {word: part for part, words in PART_NAMES.items() for word in words.split()}
+# The longer of those words also count inside a compound, such as `commentlist` or `leftsidebar`.
+_LONG_PART_WORD = re.compile("|".join(word for word in _PART_OF if len(word) >= 6))
 
 # Any other name is hashed into the rest of the vector.
 PATH_BITS = 96
@@ -67,6 +69,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A name such as `has-sidebar` or `tag-social` tells of the page, not of the element that bears it.
+_STATE_NAME = re.compile(r"(?<![\w-])(?:category|has|hide|is|no|show|tag|with|without)[-_][\w-]+", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -214,8 +218,16 @@ def _describe(tag: str, attributes: str) -> tuple[int, bool, bool]:
     if not attributes:
         return own, tag in _UNSEEN, False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    for word in map(str.lower, _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))):
-        hashed = len(_PLACES) + zlib.crc32(word.encode()) % (PATH_BITS - len(_PLACES))
-        own |= 1 << (_PLACES[_PART_OF[word]] if word in _PART_OF else hashed)
+    names = _STATE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    for word in _NAME_WORD.findall(names):
+        own |= 1 << _place_of(word.lower())
     hidden = tag in _UNSEEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return own, hidden, tag == "a" and "href" in values
+
+
+def _place_of(word: str) -> int:
+    if word not in _PART_OF and (inside := _LONG_PART_WORD.search(word)):
+        word = inside[0]
+    if word in _PART_OF:
+        return _PLACES[_PART_OF[word]]
+    return len(_PLACES) + zlib.crc32(word.encode()) % (PATH_BITS - len(_PLACES))

@@ -44,8 +44,17 @@ class Composer:
         before = self._some({"notice": 0.3, "header": 0.6, "menu": 0.7, "form": 0.15, "advert": 0.4, "sidebar": 0.2})
         after = self._some({"sharing": 0.2, "comments": 0.4, "sidebar": 0.5, "advert": 0.3, "form": 0.2, "menu": 0.2})
         end = self._some({"footer": 0.85}) + self._some({"notice": 0.2})
-        article = self._article() if self._chance(0.96) else ""
-        page = article if self._chance(0.06) else self._wrapped(before + self._wrapped(article + after) + end)
+        tag = self._pick("article article article main div div section")
+        article = self._article(tag) if self._chance(0.96) else ""
+        # Where a page names its article, unmarked text outside isn't part of it. Only the context tells that.
+        if article and tag in ("article", "main"):
+            strays = [self._element("div", self._passage()) * self._chance(0.2) for _ in range(3)]
+            article, after = strays[0] + article + strays[1], after + strays[2]
+        page = self._wrapped(before + self._wrapped(article + after) + end)
+        if self._chance(0.1):
+            page = self._random.choice([article, self._passage(_MAIN), f"<p>{_MAIN}{self._text(3, 20)}"])
+        elif self._chance(0.07):
+            page = self._element("form", page)
         blocks = leaf_blocks(page)
         labels = [_MAIN in block.text for block in blocks]
         return [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks], labels
@@ -93,6 +102,8 @@ class Composer:
         text = mark + self._text(4, 25, 120, 120)
         if self._chance(0.2):
             text += f' <a href="/">{self._text(4)}</a> {self._text(20)} {self._text(20)}'
+        elif self._chance(0.04):
+            return f'<p><a href="/">{text}</a></p>'
         return self._element(self._pick("p p p p p p p div div blockquote pre"), text)
 
     def _part(self, part: str) -> str:
@@ -103,7 +114,7 @@ class Composer:
             return self._element("div", stock + self._links(part) * (not stock or self._chance(0.5)))
         if part == "form":
             inside = "".join(self._element(tag, self._text(5)) for tag in ("label", "option", "button"))
-            inside = self._passage() * self._chance(0.5) + inside
+            inside = self._random.choice([inside, self._passage() + inside, self._passage()])
         elif part in ("menu", "sharing") and self._chance(0.85):
             inside = self._links(part)
         elif self._chance(0.35):
@@ -125,8 +136,7 @@ class Composer:
             self._random.shuffle(parts)
         return "".join(parts)
 
-    def _article(self) -> str:
-        tag = self._pick("article article article main div div section")
+    def _article(self, tag: str) -> str:
         inserts = dict.fromkeys(("advert", "sidebar", "sharing", "form", "notice", "menu"), 0.025)
         n_passages = self._random.randint(1, self._random.choice((2, 6, 12, 30)))
         body = "".join(self._passage(_MAIN) + self._some(inserts) for _ in range(n_passages))
@@ -137,11 +147,12 @@ class Composer:
         headline = self._element(self._pick("h1 h1 h1 h2"), _MAIN + self._text(12)) * self._chance(0.85)
         if tag in ("article", "main") and self._chance(0.3):
             headline = self._element("header", headline)
-        closing = self._some({"sharing": 0.15, "footer": 0.1, "comments": 0.15})
+        closing = self._some({"sharing": 0.15, "footer": 0.1, "comments": 0.15, "form": 0.08})
         article = self._element(tag, headline + body + closing, "content" if self._chance(0.5) else None)
         if tag == "article" and self._chance(0.3):
-            article = self._element("main", self._some({"menu": 0.2}) + article + self._some({"comments": 0.4}))
-        # Wrappers are often named after what stands beside the article, and some sites put it all into one form.
+            after = self._some({"comments": 0.4, "form": 0.2})
+            article = self._element("main", self._some({"menu": 0.2}) + article + after)
+        # Wrappers are often named after what stands beside the article.
         if tag in ("article", "main") and n_passages > 3 and self._chance(0.15):
-            article = self._element(self._pick("div div form"), article, self._pick("sidebar advert menu header"))
+            article = self._element("div", article, self._pick("sidebar advert menu header"))
         return article

@@ -27,6 +27,9 @@ SITES = [
     '<div id="footer">Example Ltd, 1 High Street</div>',
     f'<article><header><h1>Flood in the valley</h1></header><p>{FIRST}</p><div class="ad-slot">Boots on sale.</div>'
     f'<p>{SECOND}</p><form><label>Get our letter</label><input></form><div class="comments">{COMMENT}</div></article>',
+    f'<div class="with-sidebar"><article class="has-comments">{STORY}<ol id="commentlist"><li>{COMMENT}</ol></article>',
+    f'<form id="page"><div class="header">Daily</div><div class="content">{STORY}</div><div class="footer">End</div>',
+    f"<article>{STORY}</article><div>{COMMENT}</div>",
     f"<table><tr><td>{MENU}<td>{STORY}</table>",
     f"<div>{MENU}</div><div>{STORY}</div>",
     STORY,
