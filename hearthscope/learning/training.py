@@ -28,7 +28,7 @@ from hearthscope.sources.workspace import materialize, materialize_as_table
 
 log = logging.getLogger(__name__)
 
-# Every feature gets a coefficient, however rare. This penalty keeps the rare ones from being memorized.
+# Every feature gets a coefficient, however rare. This penalty damps those that few rows support.
 RIDGE_PENALTY = 0.05
 
 
