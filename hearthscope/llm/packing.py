@@ -120,10 +120,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .join(F.broadcast(plan), "length")
         .where((in_run >= 0) & (in_run < F.col("n_pieces")))
     )
+    # Ranks go round the run's sequences, which keeps the copies of a document apart.
+    n_sequences = F.expr("n_pieces div per_sequence")
     return placed.select(
         "row.*",
-        (F.col("first_sequence") + F.call_function("div", in_run, F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("first_offset") + in_run % F.col("per_sequence") * F.col("length")).alias("offset"),
+        (F.col("first_sequence") + in_run % n_sequences).alias("sequence_id"),
+        (F.col("first_offset") + F.call_function("div", in_run, n_sequences) * F.col("length")).alias("offset"),
     )
 
 

@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -108,6 +108,7 @@ def cut_sequences(texts: DataFrame, vocabulary: Vocabulary, end_id: int, length:
     """From `doc_id` and `text`: `sequence_id` from 0, `doc_ids`, the `doc_tokens` of each, and the `ids` as bytes.
 
     Documents are dealt into streams by hash, and each stream is cut on its own. Only its last sequence may be short.
+    Further copies of a document come later in its stream, not right after the first.
     """
 
     def as_rows(batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
@@ -130,7 +131,8 @@ def cut_sequences(texts: DataFrame, vocabulary: Vocabulary, end_id: int, length:
         map_token_ids(texts, vocabulary, end_id, as_rows, "doc_id long, ids binary")
         .withColumn("stream", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_streams)))
         .repartition("stream")
-        .sortWithinPartitions("stream", "doc_id", "ids")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("stream", "doc_id").orderBy("ids")))
+        .sortWithinPartitions("stream", "copy", "doc_id")
     )
     with releasing_shuffles(texts.sparkSession):
         sequences = materialize_as_table(map_batches(streams, cut, from_arrow_schema(_SEQUENCES)), compression="zstd")

@@ -73,5 +73,10 @@ def test_odd_documents_are_cut_and_packed_whole(spark, vocabulary, plain_ids, co
     assert loads == best_fit_loads([row[3] for row in expected], 48)
 
 
+def test_the_copies_of_a_document_are_packed_apart(spark):
+    pieces = spark.range(400).selectExpr("id div 2 AS doc_id", "0 AS piece", "10L AS length")
+    assert pack_pieces(pieces, 100).select("doc_id", "sequence_id").distinct().count() == 400
+
+
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert pack_pieces(cut_pieces(texts(spark, []), vocabulary, 48, 1), 48).collect() == []

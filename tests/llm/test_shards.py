@@ -79,6 +79,12 @@ def test_every_document_comes_back_from_the_files(spark, written, plain_ids):
     assert found == Counter((doc_id, *plain_ids(text), END) for doc_id, text in ROWS)
 
 
+def test_the_copies_of_a_document_land_in_different_sequences(spark, vocabulary):
+    rows = texts(spark, [(seed, prose(seed, 12)) for seed in range(15)] * 2).select("doc_id", "text")
+    sequences = shards.cut_sequences(rows, vocabulary, END, 64, 2).collect()
+    assert sequences and all(len(set(row.doc_ids)) == len(row.doc_ids) for row in sequences)
+
+
 def test_all_shards_but_the_last_are_full(written):
     path, layout = written
     sizes = list(map(len, contents(path).values()))
