@@ -2,7 +2,7 @@
 
 The index has one slot per distinct text of the history, holding its SHA-256 and the id that locates its winner. A text
 is a repeat of history if the slot that its digest hashes to holds the same 32 bytes, and the located document has the
-same bytes as the text. Texts that aren't in the history are grouped among themselves.
+same bytes as the text. Texts that aren't in the history are grouped among themselves by digest.
 
 Lookups shuffle only digests, each once per task that saw it. The byte check reads the texts a second time.
 """
@@ -62,7 +62,7 @@ def mark_repeats(
 
     Turning `check_texts` off trusts the 32 bytes in the slot, which saves reading and joining the texts again.
 
-    Whole texts compare byte for byte, and null counts as empty. A null id wins only where all ids of a text are null.
+    Whole texts count, unchanged, and null counts as empty. A null id wins only where all ids of a text are null.
     A row that is repeated, id and all, is reported and counted each time. An empty table gives no rows.
     """
     texts = _texts(documents, id_col, text_col)

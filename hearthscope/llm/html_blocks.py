@@ -196,10 +196,9 @@ class _OpenElements:
     def close(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_block()
+        depths = self._depths[tag]
         # A stray inline end tag can't end the block that it stands in.
-        if (depths := self._depths[tag]) and (tag not in _INLINE or depths[-1] > self._stack[-1].block_depth):
-            self._close_from(depths[-1])
-        elif depths and tag in _UNSEEN:
+        if depths and (tag not in _INLINE or tag in _UNSEEN or depths[-1] > self._stack[-1].block_depth):
             self._close_from(depths[-1])
 
     def _close_from(self, depth: int) -> None:

@@ -101,8 +101,8 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 1 <
     Each row has its `file`, `offset` and `length`, and together they cover all bytes. A gap has a `damage`, the first
     check that failed; a record has none, but `record_type`, `record_id`, `refers_to`, `page_id`, `url`, `date` and the
     `payload` without HTTP headers. Checked are the gzip CRC, the version line, the mandatory fields, the length and
-    the digest. A record or member over `max_record_bytes` is logged as a gap too. Files are streamed, so memory
-    depends on the largest record only.
+    the digest. A record or member over `max_record_bytes` is logged as a gap too. Files are streamed, one to a
+    task. A gzip member is held and lost as a whole, so archives should have one per record, as the standard advises.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -107,8 +107,6 @@ def _entries_at(source: _Window, start: int, max_bytes: int) -> tuple[list[Recor
         record = _record_at(source, start, max_bytes)
         return [record], start + record.length
     content, end = _inflate(source, start, max_bytes)
-    if content.startswith(_MEMBER_START):
-        raise Damage("compressed twice")
     # A member may hold several records, and may have been damaged before it was compressed.
     inside = [entry._replace(offset=start, length=end - start) for entry in _plain_entries(content, max_bytes)]
     return inside or [Gap(start, end - start, "empty gzip member")], end
