@@ -5,7 +5,8 @@ while each source's words add up to its target and no rate exceeds the limit. Th
 rate = min(limit, exp(tilt · size)), with one dual variable per source. Newton's method finds the tilts, and the rates
 are then rounded into whole copies. The tilt moves long documents further from one copy than short ones.
 
-All that a document needs to know is one row per source, so the texts themselves are never shuffled.
+All that a document needs to know is one row per source, so texts stay where they are. The one exception is a repeated
+row whose repeats get different numbers of copies, of which a source has at most one.
 """
 
 from __future__ import annotations
@@ -61,11 +62,12 @@ def assign_copies(
     are partitioned.
 
     Null is a source like any other. A null or blank text has size 0 and gets no copy. Rows that are equal in id, text
-    and source count each time, but are rounded together like one document. An empty table gives no rows.
+    and source count each time, and get equal copies unless the target needs just some of them rounded up. An empty
+    table gives no rows.
     """
     sized = materialize_as_table(documents.select(_measures(mix, id_col, text_col, source_col)))
-    return attach(sized, _plan(sized, mix), "key").select(
-        "doc_id", "source", "size", "source_size", "target", _rate(mix).alias("rate"), _copies(mix).alias("copies")
+    return _with_copies(sized, _plan(sized, mix), mix).select(
+        "doc_id", "source", "size", "source_size", "target", _rate(mix).alias("rate"), "copies"
     )
 
 
@@ -75,8 +77,8 @@ def mix_documents(
     """The whole rows of `documents`, each as many times as `assign_copies` says. Copies keep their id."""
     measures = _measures(mix, id_col, text_col, source_col)
     plan = _plan(materialize_as_table(documents.select(measures)), mix)
-    planned = attach(documents.select(F.struct("*").alias("row"), *measures), plan, "key")
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies(mix)))).select("row.*")
+    planned = _with_copies(documents.select(F.struct("*").alias("row"), *measures), plan, mix)
+    return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def _measures(mix: Mix, id_col: str, text_col: str, source_col: str) -> list[Column]:
@@ -102,9 +104,24 @@ def _turn(mix: Mix) -> Column:
     return F.when(fraction > 0, F.log(F.col("draw") / (1 - F.col("draw"))) + F.log1p(-fraction) - F.log(fraction))
 
 
-def _copies(mix: Mix) -> Column:
-    rounded_up = (_turn(mix) <= F.col("last_turn")) | (_turn(mix) == F.col("filler_turn"))
-    return (F.floor(_rate(mix)) + F.when(rounded_up, 1).otherwise(0)).cast("int")
+def _with_copies(rows: DataFrame, plan: DataFrame, mix: Mix) -> DataFrame:
+    """Add the plan and `copies`. Equal rows share a turn, so they are numbered where only some of them fill a gap."""
+
+    def rounded(some: DataFrame, is_up: Column) -> DataFrame:
+        copies = (F.floor(_rate(mix)) + F.when(is_up, 1).otherwise(0)).cast("int")
+        return some.select(*planned.columns, copies.alias("copies"))
+
+    n_sources, n_parted = plan.agg(F.count("*"), F.count("n_fillers")).first()
+    planned = attach(rows, plan, "key", n_rows=n_sources)
+    is_filler = _turn(mix) == F.col("filler_turn")
+    is_up = (_turn(mix) <= F.col("last_turn")) | is_filler
+    if not n_parted:
+        return rounded(planned, is_up)
+    is_parted = F.col("n_fillers").isNotNull() & is_filler.eqNullSafe(True)
+    # These two order rows that differ in other columns, and let a very large group be numbered in several tasks.
+    ties = {"content": F.xxhash64(F.to_json(F.struct(*rows.columns))), "serial": F.monotonically_increasing_id()}
+    parted = number_rows(materialize_as_table(planned.where(is_parted).withColumns(ties)), ["key"], list(ties), "place")
+    return rounded(planned.where(~is_parted), is_up).union(rounded(parted, F.col("place") <= F.col("n_fillers")))
 
 
 def _exact_sum(value: Column) -> Column:
@@ -113,7 +130,7 @@ def _exact_sum(value: Column) -> Column:
 
 
 def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
-    """One stored row per source: `key`, `source_size`, `target`, `tilt`, `last_turn` and `filler_turn`."""
+    """One stored row per source: `key`, `source_size`, `target`, `tilt`, `last_turn`, `filler_turn` and `n_fillers`."""
     sources = materialize_as_table(sized.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
     n_sources = sources.count()
     # Documents of one source and size have one rate, so the iterations run on their counts.
@@ -184,20 +201,28 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, n_sources: int, mix:
 
 
 def _plan_rounding(sized: DataFrame, tilts: DataFrame, n_sources: int, mix: Mix) -> DataFrame:
-    """Round documents up in turn while they fit the shortfall, then let the best-fitting other one fill the gap."""
+    """Round documents up in turn while they fit the shortfall, then let the best-fitting other one fill the gap.
+
+    If that one is a repeated row and not all of its repeats are needed, `n_fillers` says how many are.
+    """
     waiting = attach(sized, tilts, "key", n_rows=n_sources).withColumn("turn", _turn(mix)).dropna(subset="turn")
-    turns = materialize_as_table(waiting.groupBy("key", "shortfall", "turn").agg(F.sum("size").alias("words")))
+    turns = waiting.groupBy("key", "shortfall", "turn").agg(F.sum("size").alias("words"), F.count("*").alias("n_rows"))
+    turns = materialize_as_table(turns)
     reached = running_total(turns, ["key"], ["turn"], F.col("words"), "reached")
     fitting = reached.where(F.col("reached") <= F.col("shortfall")).groupBy("key")
     cuts = tilts.join(fitting.agg(F.max("turn").alias("last_turn"), F.max("reached").alias("reached")), "key", "left")
     cuts = materialize_as_table(cuts.withColumn("gap", F.col("shortfall") - F.coalesce("reached", F.lit(0))))
 
-    miss = F.abs(F.col("gap") - F.col("words"))
+    size = F.col("words") / F.col("n_rows")
+    n_needed = F.least(F.floor(F.col("gap") / size + 0.5), F.col("n_rows"))
+    miss = F.abs(F.col("gap") - n_needed * size)
+    n_fillers = F.when(n_needed < F.col("n_rows"), n_needed).alias("n_fillers")
     fillers = (
         attach(turns, cuts.select("key", "last_turn", "gap"), "key", n_rows=n_sources)
         .where((F.col("last_turn").isNull() | (F.col("turn") > F.col("last_turn"))) & (miss < F.col("gap")))
         .groupBy("key")
-        .agg(F.min(F.struct(miss, "turn"))["turn"].alias("filler_turn"))
+        .agg(F.min(F.struct(miss, n_fillers, F.col("turn").alias("filler_turn"))).alias("best"))
+        .select("key", "best.filler_turn", "best.n_fillers")
     )
     plan = cuts.select("key", "source_size", "target", "tilt", "last_turn").join(fillers, "key", "left")
     return materialize_as_table(plan)

@@ -84,6 +84,17 @@ def test_the_mixed_rows_are_the_assigned_copies_under_any_partitioning(spark, as
     assert in_order(mixed.select("doc_id")) == in_order((row.doc_id,) for row in assigned for _ in range(row.copies))
 
 
+def test_a_source_of_repeated_rows_still_meets_its_target(spark):
+    # The repeats differ only in a column that the mix doesn't look at.
+    rows = [(7, "w " * 10, f"l{n}", "a") for n in range(300)] + [(None, "w " * 10, f"l{n}", None) for n in range(300)]
+    mix = Mix({"a": 7, None: 3})
+    assigned = assign_copies(documents(spark, rows), mix).groupBy("source", "copies").count()
+    assert in_order(assigned) == in_order([("a", 1, 180), ("a", 2, 120), (None, 0, 120), (None, 1, 180)])
+    mixed = in_order(mix_documents(documents(spark, rows), mix))
+    assert Counter(row[3] for row in mixed) == {"a": 420, None: 180}
+    assert in_order(mix_documents(documents(spark, rows[::-1]).repartition(5), mix)) == mixed
+
+
 def test_named_weights_leave_other_sources_out(spark):
     rows = [(n, "w " * 10, None, source) for n, source in enumerate(["a"] * 10 + [None] * 10 + ["other"] * 20)]
     assigned = assign_copies(documents(spark, rows), Mix({"a": 7, None: 1, "absent": 9}, max_copies=3))
