@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby, islice, pairwise
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthscope.llm.arrays import BLOCK_BYTES, group_offsets, offsets_of, small_batches
-from hearthscope.llm.frames import id_of, map_batches, text_of
+from hearthscope.llm.frames import attach, id_of, map_batches, text_of
 from hearthscope.llm.permutation import FeistelPermutation
 from hearthscope.llm.taskfiles import claim_folder, open_file, whole_file
 from hearthscope.llm.tokens import Vocabulary, as_binary, map_token_ids
@@ -108,7 +108,8 @@ def cut_sequences(texts: DataFrame, vocabulary: Vocabulary, end_id: int, length:
     """From `doc_id` and `text`: `sequence_id` from 0, `doc_ids`, the `doc_tokens` of each, and the `ids` as bytes.
 
     Documents are dealt into streams by hash, and each stream is cut on its own. Only its last sequence may be short.
-    Further copies of a document come later in its stream, not right after the first.
+    Further copies of a document come later in its stream, not right after the first, and a row that is repeated more
+    often than a stream has documents is dealt over all streams.
     """
 
     def as_rows(batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
@@ -128,8 +129,8 @@ def cut_sequences(texts: DataFrame, vocabulary: Vocabulary, end_id: int, length:
         raise ValueError("a sequence must hold at least one token")
     n_streams = min(MAX_STREAMS, 1 + texts.count() // DOCUMENTS_PER_STREAM)
     streams = (
-        map_token_ids(texts, vocabulary, end_id, as_rows, "doc_id long, ids binary")
-        .withColumn("stream", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_streams)))
+        _salted(texts, lambda some: map_token_ids(some, vocabulary, end_id, as_rows, "doc_id long, ids binary"))
+        .select("doc_id", "ids", F.pmod(F.xxhash64("doc_id", "ids", "salt"), F.lit(n_streams)).alias("stream"))
         .repartition("stream")
         .withColumn("copy", F.row_number().over(Window.partitionBy("stream", "doc_id").orderBy("ids")))
         .sortWithinPartitions("stream", "copy", "doc_id")
@@ -216,6 +217,27 @@ def iter_slots(folder: str, layout: ShardLayout, start: int, stop: int) -> Itera
                 start += n_slots
 
 
+def _salted(texts: DataFrame, tokenize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each row's `doc_id` and `ids`, with a `salt` that numbers equal rows of a very common id and is null otherwise.
+
+    Such rows are counted and then made again, so their numbers don't depend on where they lay.
+    """
+    no_salt = F.lit(None).cast("long")
+    keyed = texts.withColumn("key", F.xxhash64("doc_id"))
+    common = materialize_as_table(keyed.groupBy("key").count().where(F.col("count") > DOCUMENTS_PER_STREAM))
+    if not (n_common := common.count()):
+        return tokenize(texts).withColumn("salt", no_salt)
+    marked = attach(keyed, common, "key", "left", n_common)
+    ordinary = tokenize(marked.where(F.col("count").isNull())).withColumn("salt", no_salt)
+    counted = tokenize(marked.where(F.col("count").isNotNull())).groupBy("doc_id", "ids").count()
+    # Two steps with a shuffle between them, so that a row yields at most the square root of its repeats in either.
+    step, last = F.ceil(F.sqrt("count")), F.col("count") - 1
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
+    salt = F.explode(F.sequence("first", F.least(F.col("first") + step - 1, last))).alias("salt")
+    return ordinary.union(runs.repartition(n_partitions, "doc_id", "ids", "first").select("doc_id", "ids", salt))
+
+
 def _cut_stream(documents: Iterable[dict], stride: int, id_bytes: int) -> Iterator[dict]:
     doc_ids, doc_tokens, ids = [], [], bytearray()
     for document in documents:

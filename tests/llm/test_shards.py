@@ -7,7 +7,7 @@ import pytest
 
 from hearthscope.llm import packing, shards
 from hearthscope.llm.permutation import FeistelPermutation
-from tests.llm.corpora import ODD_TEXTS, prose, texts
+from tests.llm.corpora import ODD_TEXTS, in_order, prose, texts
 
 END = 7
 ROWS = [
@@ -132,3 +132,21 @@ def test_packed_sequences_can_be_stored(spark, vocabulary, plain_ids, tmp_path):
     for slot in slots:
         ids = [token for doc_id in slot.doc_ids for token in (*plain_ids(rows[doc_id]), END)]
         assert np.frombuffer(slot.ids, "<u4").tolist() == ids + [0] * (64 - len(ids))
+
+
+def test_a_very_often_repeated_row_is_dealt_over_all_streams(spark, vocabulary, plain_ids, monkeypatch):
+    monkeypatch.setattr(shards, "DOCUMENTS_PER_STREAM", 50)
+    rows = [(7, "same")] * 501 + [(None, "no id")] * 300 + [(7, "other")] + [(n, "one") for n in range(100, 298)]
+
+    def cut(table):
+        return shards.cut_sequences(table.select("doc_id", "text"), vocabulary, 1, 4096, 2).collect()
+
+    streams = cut(texts(spark, rows))
+    assert len(streams) == 21 and max(len(stream.doc_ids) for stream in streams) < 100
+    found = (
+        (doc_id, ids.tolist())
+        for row in streams
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u2"), np.cumsum(row.doc_tokens)))
+    )
+    assert in_order(found) == in_order((doc_id, [*plain_ids(text), 1]) for doc_id, text in rows)
+    assert in_order(cut(texts(spark, rows[::-1]).repartition(3))) == in_order(streams)
