@@ -95,7 +95,9 @@ def write_archives(
     return n_records
 
 
-def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, *, max_record_bytes: int = 1 << 30, split_bytes: int | None = None
+) -> DataFrame:
     """Every sound record, and every damaged stretch, of the `.warc` and `.warc.gz` files under `path`.
 
     Each row has its `file`, `offset` and `length`, and together they cover all bytes. A gap has a `damage`, the first
@@ -103,14 +105,17 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 1 <
     `payload` without HTTP headers. Checked are the gzip CRC, the version line, the mandatory fields, the length and
     the digest. A record or member over `max_record_bytes` is logged as a gap too. Files are streamed, one to a
     task. A gzip member is held and lost as a whole, so archives should have one per record, as the standard advises.
+
+    For very large archives, `split_bytes` deals each out in ranges of that size and gives the same rows. The read
+    stops with an error if a range would begin inside a payload that is itself an archive, stored byte for byte.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for address in (address for batch in batches for address in batch["path"].to_pylist()):
-            with open_file(address) as file:
-                for entry in salvage(file, max_record_bytes):
-                    rows.append({"file": address, **_columns(entry)})
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with open_file(part["path"]) as file:
+                for entry in salvage(file, max_record_bytes, part["start"], part["stop"]):
+                    rows.append({"file": part["path"], **_columns(entry)})
                     n_bytes += 512 + len(rows[-1].get("payload", b""))
                     if n_bytes >= BLOCK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
@@ -119,7 +124,7 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 1 <
 
     # Spark lists the files and deals them out by size. Without the content column it doesn't open them.
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return map_batches(files.select("path"), read, from_arrow_schema(_ENTRIES))
+    return map_batches(_byte_ranges(files, split_bytes), read, from_arrow_schema(_ENTRIES))
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
@@ -141,6 +146,17 @@ def resolve_revisits(entries: DataFrame, inherited: tuple[str, ...] = ("payload"
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _byte_ranges(files: DataFrame, split_bytes: int | None) -> DataFrame:
+    """`path`, `start` and `stop`: whole files, or ranges in as many tasks as their bytes fill."""
+    if split_bytes is None:
+        return files.select("path", F.lit(0).alias("start"), F.col("length").alias("stop"))
+    if split_bytes < 1:
+        raise ValueError("a range must hold at least one byte")
+    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes)))
+    ranges = files.select("path", start.alias("start")).withColumn("stop", F.col("start") + split_bytes)
+    return ranges.repartition(1 + (files.agg(F.sum("length")).first()[0] or 0) // split_bytes, "path", "start")
+
+
 def _record_id(page_id: int | None, digest: bytes) -> str:
     """Derived from the content, so that a revisit can name its response without waiting for it."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest.hex()}').urn}>"

@@ -55,15 +55,23 @@ def encode_record(headers: Mapping[str, object], block: bytes, compression_level
     return deflater.compress(record) + deflater.flush()
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, max_record_bytes: int, start: int = 0, stop: int | None = None
+) -> Iterator[Record | Gap]:
     """Every sound record of a plain or gzipped archive in file order, and the gaps between them.
 
     After a failed check the scan looks for the next gzip member or version line, from the byte after the failed start.
     A start only ends the gap if all its own checks pass.
+
+    `start` and `stop` each move on to the next sound record, so consecutive ranges together give just what one scan
+    does. That fails only if a border finds a record inside another one's payload, which raises a ValueError.
     """
     source = _Window(file)
-    position, gap = 0, None
-    while position < source.size:
+    position, gap = _sound_start(source, start, max_record_bytes, stop) if start else 0, None
+    if stop is not None and position >= stop:
+        return
+    stop = source.size if stop is None else _sound_start(source, stop, max_record_bytes)
+    while position < stop:
         try:
             found, end = _entries_at(source, position, max_record_bytes)
         except Damage as damage:
@@ -74,8 +82,10 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
             yield gap._replace(length=position - gap.offset)
         yield from found
         position, gap = end, None
+    if position > stop:
+        raise ValueError(f"the record at byte {stop} lies inside another, so this archive can't be read in ranges")
     if gap:
-        yield gap._replace(length=source.size - gap.offset)
+        yield gap._replace(length=stop - gap.offset)
 
 
 class _Window:
@@ -94,14 +104,26 @@ class _Window:
             self._bytes = self._file.read_at(min(max(length, _WINDOW_BYTES), self.size - start), start)
         return self._bytes[start - self._start : stop - self._start]
 
-    def find(self, pattern: re.Pattern[bytes], start: int) -> int:
-        """Where a short pattern next occurs; the file's size if nowhere."""
-        for position in range(start, self.size, _STEP_BYTES):
+    def find(self, pattern: re.Pattern[bytes], start: int, stop: int | None = None) -> int:
+        """Where a short pattern next occurs; the file's size if nowhere. The search may end once it passes `stop`."""
+        for position in range(start, self.size if stop is None else stop, _STEP_BYTES):
             if match := pattern.search(self.read(position, _STEP_BYTES + _LONGEST_MATCH)):
                 return position + match.start()
         return self.size
 
 
+def _sound_start(source: _Window, start: int, max_bytes: int, stop: int | None = None) -> int:
+    """The first place from `start` on where a member or record passes its checks; the end of the search if none."""
+    stop = source.size if stop is None else min(stop, source.size)
+    while (start := source.find(_ANY_START, start, stop)) < stop:
+        try:
+            _entries_at(source, start, max_bytes)
+            return start
+        except Damage:
+            start += 1
+    return stop
+
+
 def _entries_at(source: _Window, start: int, max_bytes: int) -> tuple[list[Record | Gap], int]:
     if source.read(start, len(_MEMBER_START)) != _MEMBER_START:
         record = _record_at(source, start, max_bytes)

@@ -66,6 +66,37 @@ def test_a_record_inside_a_sound_payload_is_only_payload():
     assert scan(record(0, None, record(8, None) + record(9, 6)) + record(1, None)) == ([0, 1], [])
 
 
+def damaged_archive(seed):
+    draw = random.Random(seed)
+    parts = [record(number, draw.choice([None, 6])) for number in range(30)]
+    harms = [bytes, bytes, bytes, lambda part: part[:-40], lambda part: part[9:], lambda part: part + bytes(9000)]
+    return b"".join(draw.choice(harms)(part) for part in parts)
+
+
+def scan_in_ranges(content, n_bytes):
+    starts = range(0, len(content), n_bytes)
+    return [entry for start in starts for entry in salvage(pa.BufferReader(content), 1 << 20, start, start + n_bytes)]
+
+
+@pytest.mark.parametrize("n_bytes", [97, len(record(0, None)), 20_000, 1 << 20])
+def test_ranges_together_give_the_records_and_gaps_of_one_scan(n_bytes):
+    for content in map(damaged_archive, range(12)):
+        assert scan_in_ranges(content, n_bytes) == list(salvage(pa.BufferReader(content), 1 << 20))
+
+
+def test_a_range_that_would_begin_in_an_archived_archive_is_refused():
+    with pytest.raises(ValueError, match="inside another"):
+        scan_in_ranges(record(0, None, record(8, None) + record(9, 6)) + record(1, None), 1000)
+
+
+def test_a_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.warc").write_bytes(damaged_archive(0))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    split = warc.read_archives(spark, str(tmp_path), split_bytes=10_000)
+    assert in_order(split) == in_order(warc.read_archives(spark, str(tmp_path)))
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_member_may_hold_several_records_and_damage():
     numbers, gaps = scan(gzip.compress(record(0, None) + record(1, None).replace(b"ka", b"xx") + record(2, None)))
     assert numbers == [0, 2] and [gap.damage for gap in gaps] == ["wrong digest"]
